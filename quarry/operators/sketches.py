@@ -1,0 +1,75 @@
+"""Frequent items in one pass: a mergeable Misra-Gries summary.
+
+Each task reads its rows once and keeps at most ``capacity`` counters: after
+each Arrow batch it adds the batch's value counts and, when more than
+``capacity`` items are tracked, subtracts the ``capacity + 1``-th largest
+count from all of them and drops the rest.  Task summaries are then added
+per item (one shuffle of at most ``capacity`` rows per task) and reduced the
+same way.  Every estimate is at most the true count and at least the true
+count minus ``N / (capacity + 1)``, where ``N`` is the number of rows read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summaries(item_col: str, capacity: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            values = batch[item_col]
+            rows += len(values)
+            batch_counts = values.value_counts(dropna=True)
+            counts = counts.add(batch_counts, fill_value=0).astype("int64")
+            counts = _reduce(counts, capacity)
+        out = pd.DataFrame({"item": counts.index.to_numpy(), "count": counts.to_numpy(dtype="int64"),
+                            "is_total": False})
+        total = pd.DataFrame({"item": [None], "count": [rows], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return summarise
+
+
+def frequent_items(df: DataFrame, item_col: str, *, k: int, epsilon: float = 0.001) -> DataFrame:
+    """The up-to-``k`` most frequent values of ``item_col`` with count estimates.
+
+    Columns: ``item_col``, ``count_estimate``.  With ``N`` rows read and
+    ``c`` an item's true count, each estimate lies in ``[c - epsilon * N, c]``;
+    every item with ``c > N / k`` is returned and no item with
+    ``c < N / (2 * k)`` is (requires ``epsilon <= 1 / (2 * k)``).  Ties in
+    the estimate go to the smaller item.
+    """
+    if epsilon > 1.0 / (2 * k):
+        raise ValueError("epsilon must be at most 1 / (2 * k)")
+    capacity = int(1.0 / epsilon)
+    item_type = df.schema[item_col].dataType.simpleString()
+    schema = f"item {item_type}, count bigint, is_total boolean"
+    partial = df.select(item_col).mapInPandas(_summaries(item_col, capacity), schema)
+    merged = partial.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
+    # Merged summaries hold at most capacity rows per task; store them once so
+    # the input is read in a single pass however often they are used below.
+    merged = merged.checkpoint(eager=True)
+    total = merged.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
+    items = merged.where("NOT is_total")
+    cut = (
+        items.orderBy(F.desc("count"), F.asc("item")).offset(capacity).limit(1).agg(F.coalesce(F.max("count"), F.lit(0)))
+    ).scalar()
+    estimates = items.select("item", (F.col("count") - cut).alias("count_estimate")).where("count_estimate > 0")
+    kept = estimates.where(F.col("count_estimate") * F.lit(2 * k) >= total)
+    return kept.orderBy(F.desc("count_estimate"), F.asc("item")).limit(k).select(
+        F.col("item").alias(item_col), F.col("count_estimate").cast("bigint")
+    )
