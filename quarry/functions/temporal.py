@@ -27,7 +27,7 @@ def text_to_date(c: Column | str, fmt: str = "yyyy-MM-dd", *, lenient: bool = Fa
     Malformed text raises unless ``lenient``, in which case it reads as null.
     """
     c = _col(c)
-    return F.try_to_date(c, F.lit(fmt)) if lenient else F.to_date(c, fmt)
+    return F.try_to_date(c, fmt) if lenient else F.to_date(c, fmt)
 
 
 def month_start(ts: Column | str) -> Column:
