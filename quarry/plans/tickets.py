@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import column_profile, drop_copies, table_profile, top_k
+from quarry.sources.catalog import create_table, merge_new_keys
 from quarry.sources.tables import SCHEMAS, read_table
 
 MONEY = "decimal(22,2)"
@@ -342,6 +343,26 @@ def buyers_per_event_estimate(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     return sales.groupBy("event_id").agg(F.approx_count_distinct("buyer_id", rsd).alias("buyers_estimate"))
 
 
+SALES_TABLE_DDL = (
+    "sale_id BIGINT NOT NULL, list_id BIGINT, seller_id BIGINT, buyer_id BIGINT, event_id BIGINT, qty_sold INT, "
+    "price_paid DECIMAL(12,2), commission DECIMAL(12,2), sale_time TIMESTAMP_NTZ"
+)
+
+
+def merge_sales(spark: SparkSession, table: str, loads: list[DataFrame]) -> DataFrame:
+    """Merge each load of sales into table ``table`` keyed on ``sale_id``.
+
+    Creates the table with declared column types when absent.  Each load
+    inserts the sale ids not yet in the table and leaves existing ones
+    unchanged, so reloads and repeated rows never duplicate a sale.
+    Returns the table.
+    """
+    create_table(spark, table, SALES_TABLE_DDL)
+    for load in loads:
+        merge_new_keys(load, table, ["sale_id"])
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quarry.functions import percent, ratio
 from quarry.operators import drop_copies
 from quarry.sources.catalog import quote_name
-from quarry.sources.tables import read_table
+from quarry.sources.delimited import read_delimited
+from quarry.sources.tables import SCHEMAS, read_table
 
 HOURLY_VIEW = "votes_hourly"
 
@@ -29,7 +30,14 @@ def hourly_share(votes: DataFrame) -> DataFrame:
     apart).  Sums ignore nulls; each percentage is ``part / votes_sum * 100``
     rounded half away from zero, null when ``votes_sum`` is 0 or null.
     """
-    batches = drop_copies(votes, ["batch_id"], _BATCH_COLUMNS)
+    return hourly_share_of_batches(drop_copies(votes, ["batch_id"], _BATCH_COLUMNS))
+
+
+def hourly_share_of_batches(batches: DataFrame) -> DataFrame:
+    """:func:`hourly_share` over batches that are already distinct.
+
+    Works on batch and streaming DataFrames alike.
+    """
     totals = batches.groupBy(
         F.dayofmonth("timestamp").alias("day"), F.hour("timestamp").alias("hour"), "state"
     ).agg(
@@ -113,6 +121,15 @@ def late_batches(votes: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     )
 
 
+def read_vote_export(spark: SparkSession, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSS") -> DataFrame:
+    """Read vote batches exported as headed CSV with the declared schema.
+
+    Timestamps in ``timestamp_format`` read as exact zone-less times,
+    whatever the session time zone; empty fields read as null.
+    """
+    return read_delimited(spark, path, SCHEMAS["vote_batches"], timestamp_format=timestamp_format)
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 
