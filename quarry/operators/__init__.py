@@ -2,7 +2,7 @@
 
 from quarry.operators.constraints import constraint_report, flag_violations
 from quarry.operators.dedup import drop_copies
-from quarry.operators.encoding import dense_index, equal_width_bins, surrogate_key
+from quarry.operators.encoding import dense_index, equal_width_bins, equal_width_labels, surrogate_key
 from quarry.operators.ordering import first_row, head_and_tail, top_k
 from quarry.operators.profiling import column_profile, table_profile
 from quarry.operators.sketches import frequent_items
@@ -13,6 +13,7 @@ __all__ = [
     "dense_index",
     "drop_copies",
     "equal_width_bins",
+    "equal_width_labels",
     "first_row",
     "flag_violations",
     "frequent_items",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import epoch_seconds_to_timestamp, month_start, nan_to_null
-from quarry.operators import column_profile, equal_width_bins, first_row, frequent_items, head_and_tail
+from quarry.operators import column_profile, equal_width_labels, first_row, frequent_items, head_and_tail
 from quarry.sources.tables import read_table
 
 MEAN_LABELS = ["bad", "fine", "good"]
@@ -51,8 +51,9 @@ def rating_profile(movies: DataFrame, ratings: DataFrame, min_count: int = 10) -
         .join(rating_stats(ratings), "movieId", "inner")
         .where(F.col("rating_count") >= F.lit(min_count))
     )
-    binned = equal_width_bins(kept, "rating_mean", MEAN_LABELS, "rating_group")
-    return equal_width_bins(binned, "rating_std", SPREAD_LABELS, "rating_agreement")
+    return equal_width_labels(
+        kept, {"rating_mean": (MEAN_LABELS, "rating_group"), "rating_std": (SPREAD_LABELS, "rating_agreement")}
+    )
 
 
 def controversial(profile: DataFrame, min_count: int = 100) -> DataFrame:
