@@ -247,10 +247,18 @@ def judge_profiles(cases: DataFrame) -> DataFrame:
     )
 
 
-def judges_per_casetype_estimate(cases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per case type: exact distinct cases and estimated distinct judge names."""
-    return cases.groupBy("casetype_id", "casetype_name").agg(
-        F.count_distinct("case_id").alias("cases"),
+def judges_per_casetype_estimate(cases: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per case type: exact distinct cases and estimated distinct judge names.
+
+    Copies are removed first, so the exact case count is a plain count and
+    the only sketch kept is one HyperLogLog++ buffer per case type and task
+    (``rsd`` 0.02 gives 4096 registers, about 1.6% standard error).  An exact
+    distinct count beside the estimate would instead make Spark keep a
+    sketch per case type and case id.
+    """
+    distinct = distinct_cases(cases, ["case_id", "casetype_id", "casetype_name", "judge_name"])
+    return distinct.groupBy("casetype_id", "casetype_name").agg(
+        F.count(F.lit(1)).alias("cases"),
         F.approx_count_distinct("judge_name", rsd).alias("judges_estimate"),
     )
 

@@ -337,9 +337,13 @@ def catalog_column_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def buyers_per_event_estimate(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null buyers per event (HyperLogLog++ sketches,
-    merged across tasks); 0 when an event has no known buyer."""
+def buyers_per_event_estimate(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct non-null buyers per event; 0 when an event has no known buyer.
+
+    One HyperLogLog++ sketch per event and task, merged across tasks; no
+    de-duplication or buyer shuffle is needed.  ``rsd`` 0.02 gives 4096
+    registers (about 1.6% standard error, exact-like for small counts).
+    """
     return sales.groupBy("event_id").agg(F.approx_count_distinct("buyer_id", rsd).alias("buyers_estimate"))
 
 

@@ -72,3 +72,20 @@ def test_rollup_rounds_half_to_even_and_drops_null_party(spark):
     assert set(got) == {"P", "Q"}
     assert got["P"].percent_liberal == 12.0  # 1/8 = 12.5% rounds to even
     assert (got["Q"].total_cases, got["Q"].num_lib_decisions, got["Q"].percent_liberal) == (0, 0, None)
+
+
+def test_judge_estimates_within_tolerance(spark, sf01, odd):
+    for base in (sf01, odd):
+        cases = court.read_table(spark, base, "case_records")
+        exact = cases.groupBy("casetype_id", "casetype_name").agg(
+            F.count_distinct("case_id").alias("c"), F.count_distinct("judge_name").alias("j"))
+        est = court.approx_judges_per_casetype(spark, base)
+        rows = est.join(exact, ["casetype_id", "casetype_name"], "full").collect()
+        assert rows
+        errs = []
+        for r in rows:
+            assert r.cases == r.c
+            err = abs(r.judges_estimate - r.j) / r.j
+            assert err <= 0.15
+            errs.append(err)
+        assert sum(errs) / len(errs) <= 0.05
