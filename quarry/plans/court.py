@@ -90,13 +90,19 @@ class StarSchema:
 def star_schema(cases: DataFrame) -> StarSchema:
     """Split the flat export into the three star tables (not yet checked).
 
-    ``judges`` holds every distinct combination of id, name, party, gender
-    and race, so a judge recorded under two parties gives two rows with one
-    id: the conflict stays visible for the key check.
+    Exact copies collapse, but rows that share a ``case_id`` with different
+    values all stay, so the key check sees them.  ``judges`` holds every
+    distinct combination of id, name, party, gender and race, so a judge
+    recorded under two parties gives two rows with one id.
+
+    The judge-key table (one row per distinct judge name) feeds two tables,
+    so it is computed once and checkpointed to the session's shared
+    checkpoint folder.
     """
-    keys = judge_keys(cases)
+    keys = judge_keys(cases).checkpoint(eager=True)
     fact = (
-        distinct_cases(cases, ["case_id", "casetype_id", "case_year", "judge_name", "category_id", "category_name"])
+        cases.select("case_id", "casetype_id", "case_year", "judge_name", "category_id", "category_name")
+        .distinct()
         .join(keys, "judge_name", "left")
         .select("case_id", "casetype_id", "case_year", "judge_id", "category_id", "category_name")
     )
@@ -129,6 +135,8 @@ def _checked(rules: TableRules, df: DataFrame, limit: int) -> tuple[DataFrame, D
     flagged = flag_violations(
         df, key=rules.key, not_null=list(rules.not_null), max_length=list(rules.max_length), limit=limit
     )
+    # Both the table and the rejects are written from one checked copy.
+    flagged = flagged.checkpoint(eager=True)
     good = flagged.where(F.size("violations") == 0).select(*rules.columns)
     bad = flagged.where(F.size("violations") > 0).select(
         F.lit(rules.name).alias("table_name"), "violations", F.to_json(F.struct(*rules.columns)).alias("row_json")
