@@ -1,7 +1,7 @@
 """Reusable table operators built from Spark DataFrame operations."""
 
 from quarry.operators.constraints import constraint_report, flag_violations
-from quarry.operators.dedup import drop_copies
+from quarry.operators.dedup import drop_copies, stack_by_name
 from quarry.operators.encoding import dense_index, equal_width_bins, equal_width_labels, surrogate_key
 from quarry.operators.ordering import first_row, head_and_tail, top_k
 from quarry.operators.profiling import column_profile, table_profile
@@ -18,6 +18,7 @@ __all__ = [
     "flag_violations",
     "frequent_items",
     "head_and_tail",
+    "stack_by_name",
     "surrogate_key",
     "table_profile",
     "top_k",

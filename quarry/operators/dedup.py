@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 
@@ -17,3 +19,19 @@ def drop_copies(df: DataFrame, key: list[str], columns: list[str] | None = None)
         missing = [k for k in key if k not in columns]
         df = df.select(*columns, *missing)
     return df.dropDuplicates(key)
+
+
+def stack_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack DataFrames by column name, keeping every row (``UNION ALL``).
+
+    Columns missing from a frame are filled with nulls; the result has the
+    union of all columns, in first-seen order.  One plan for all frames,
+    never one union per row.
+    """
+    frames = list(frames)
+    if not frames:
+        raise ValueError("nothing to stack")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
