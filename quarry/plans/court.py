@@ -255,6 +255,24 @@ def judge_profiles(cases: DataFrame) -> DataFrame:
     )
 
 
+def judge_casetype_mix(cases: DataFrame) -> DataFrame:
+    """Per judge id and case type: cases heard and the liberal share among
+    those with a known outcome (null when none is known).
+
+    Figures are aggregated per judge name and case type first; only the
+    small per-judge key table is joined to them.
+    """
+    c = distinct_cases(cases, ["case_id", "judge_name", "casetype_id", "libcon_id"])
+    per_pair = c.groupBy("judge_name", "casetype_id").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.sum("libcon_id").alias("__liberal"),
+        F.count("libcon_id").alias("__known"),
+    )
+    return per_pair.join(judge_keys(cases), "judge_name", "inner").select(
+        "judge_id", "casetype_id", "cases", ratio("__liberal", "__known").alias("liberal_share")
+    )
+
+
 def judges_per_casetype_estimate(cases: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per case type: exact distinct cases and estimated distinct judge names.
 
@@ -335,6 +353,11 @@ def judge_outcome_profile(spark: SparkSession, base: str) -> DataFrame:
     return judge_profiles(_cases(spark, base))
 
 
+def judge_casetype_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Per judge and case type: cases and liberal share."""
+    return judge_casetype_mix(_cases(spark, base))
+
+
 def approx_judges_per_casetype(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct judges per case type."""
     return judges_per_casetype_estimate(_cases(spark, base))
@@ -428,3 +451,10 @@ SELECT CAST(row_number() OVER (ORDER BY first_case) - 1 AS BIGINT) AS judge_id,
        CAST(liberal AS DOUBLE) / NULLIF(known, 0) AS liberal_share, parties
 FROM a
 """
+
+JUDGE_CASETYPE_OUTCOMES_SQL = f"""
+WITH c AS (SELECT DISTINCT case_id, judge_name, casetype_id, libcon_id FROM case_records)
+SELECT k.judge_id, c.casetype_id, COUNT(*) AS cases,
+       CAST(SUM(c.libcon_id) AS DOUBLE) / NULLIF(COUNT(c.libcon_id), 0) AS liberal_share
+FROM c JOIN ({_JUDGE_KEYS_SQL}) k USING (judge_name) GROUP BY 1, 2
+"""

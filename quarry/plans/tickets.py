@@ -14,6 +14,7 @@ import decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import month_start
 from quarry.operators import column_profile, drop_copies, table_profile, top_k
 from quarry.sources.catalog import create_table, merge_new_keys
 from quarry.sources.tables import SCHEMAS, read_table
@@ -104,6 +105,17 @@ def sellers_over(sales: DataFrame, threshold: float = 4000) -> DataFrame:
     return seller_commission(sales).where(F.col("total_com") > _money(threshold))
 
 
+def seller_months(sales: DataFrame) -> DataFrame:
+    """Per seller and calendar month of the sale (as its first day): distinct
+    sales, tickets and total known commission."""
+    s = distinct_sales(sales, ["sale_id", "seller_id", "qty_sold", "commission", "sale_time"])
+    return s.groupBy("seller_id", month_start("sale_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("qty_sold").cast("bigint").alias("tickets"),
+        F.sum("commission").alias("total_com"),
+    )
+
+
 def event_gross(sales: DataFrame) -> DataFrame:
     """``event_id, gross``: the sum of known ``price_paid`` over each event's distinct sales."""
     return distinct_sales(sales, ["sale_id", "event_id", "price_paid"]).groupBy("event_id").agg(
@@ -414,6 +426,11 @@ def sellers_over_commission(spark: SparkSession, base: str, threshold: float = 4
     return sellers_over(_t(spark, base, "ticket_sales"), threshold)
 
 
+def seller_monthly_commission(spark: SparkSession, base: str) -> DataFrame:
+    """Per seller and month: sales, tickets and commission."""
+    return seller_months(_t(spark, base, "ticket_sales"))
+
+
 def busy_venue_ids(spark: SparkSession, base: str, threshold: int = 60) -> DataFrame:
     """Ids of venues that hosted more than ``threshold`` events."""
     return busy_venues(_t(spark, base, "ticket_events"), threshold)
@@ -516,6 +533,12 @@ TOP_SELLERS_BY_COMMISSION_SQL = (
 
 SELLERS_OVER_COMMISSION_SQL = f"SELECT * FROM ({_SELLER_COMMISSION_SQL}) WHERE total_com > 4000"
 
+SELLER_MONTHLY_COMMISSION_SQL = """
+SELECT seller_id, CAST(date_trunc('month', sale_time) AS DATE) AS month, COUNT(*) AS sales,
+       CAST(SUM(qty_sold) AS BIGINT) AS tickets, CAST(SUM(commission) AS DECIMAL(22,2)) AS total_com
+FROM (SELECT DISTINCT sale_id, seller_id, qty_sold, commission, sale_time FROM ticket_sales) GROUP BY 1, 2
+"""
+
 BUSY_VENUE_IDS_SQL = """
 SELECT venue_id FROM ticket_events WHERE venue_id IS NOT NULL GROUP BY venue_id HAVING COUNT(event_id) > 60
 """

@@ -8,7 +8,7 @@ count with their sign.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import percent, ratio
@@ -38,9 +38,17 @@ def hourly_share_of_batches(batches: DataFrame) -> DataFrame:
 
     Works on batch and streaming DataFrames alike.
     """
-    totals = batches.groupBy(
-        F.dayofmonth("timestamp").alias("day"), F.hour("timestamp").alias("hour"), "state"
-    ).agg(
+    return _hourly_shares(batches, F.dayofmonth("timestamp").alias("day"))
+
+
+def hourly_share_by_date(votes: DataFrame) -> DataFrame:
+    """Like :func:`hourly_share`, but keyed by calendar ``date`` and hour, so
+    the same day number in different months stays apart."""
+    return _hourly_shares(drop_copies(votes, ["batch_id"], _BATCH_COLUMNS), F.to_date("timestamp").alias("date"))
+
+
+def _hourly_shares(batches: DataFrame, day: Column) -> DataFrame:
+    totals = batches.groupBy(day, F.hour("timestamp").alias("hour"), "state").agg(
         F.sum("new_votes").alias("votes_sum"),
         F.sum("votes_cand_a").alias("cand_a_sum"),
         F.sum("votes_cand_b").alias("cand_b_sum"),
@@ -152,6 +160,11 @@ def votes_daily_share(spark: SparkSession, base: str) -> DataFrame:
     return daily_share(spark, view)
 
 
+def votes_hourly_share_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly totals and shares per state keyed by calendar date."""
+    return hourly_share_by_date(read_table(spark, base, "vote_batches"))
+
+
 def votes_state_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-state batch counts, totals, shares and last report time."""
     return state_totals(read_table(spark, base, "vote_batches"))
@@ -199,3 +212,15 @@ SELECT state, COUNT(*) AS late_batches, CAST(SUM(new_votes) AS BIGINT) AS late_v
        CAST(MAX(floor(date_diff('microsecond', "timestamp", received_at) / 1000000.0)) AS BIGINT) AS max_delay_seconds
 FROM b WHERE received_at > "timestamp" + INTERVAL 1 HOUR GROUP BY state
 """
+
+VOTES_HOURLY_SHARE_BY_DATE_SQL = """
+WITH b AS (SELECT DISTINCT batch_id, state, "timestamp", new_votes, votes_cand_a, votes_cand_b FROM vote_batches),
+h AS (
+  SELECT CAST("timestamp" AS DATE) AS date, CAST(hour("timestamp") AS INTEGER) AS hour, state,
+         CAST(SUM(new_votes) AS BIGINT) AS votes_sum, CAST(SUM(votes_cand_a) AS BIGINT) AS cand_a_sum,
+         CAST(SUM(votes_cand_b) AS BIGINT) AS cand_b_sum
+  FROM b GROUP BY 1, 2, 3)
+SELECT *, round(CAST(cand_a_sum AS DOUBLE) / NULLIF(votes_sum, 0) * 100) AS percent_cand_a,
+          round(CAST(cand_b_sum AS DOUBLE) / NULLIF(votes_sum, 0) * 100) AS percent_cand_b
+FROM h
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("judge_party_conflicts", "JUDGE_PARTY_CONFLICTS_SQL"),
     ("liberal_share_by_year", "LIBERAL_SHARE_BY_YEAR_SQL"),
     ("judge_outcome_profile", "JUDGE_OUTCOME_PROFILE_SQL"),
+    ("judge_casetype_outcomes", "JUDGE_CASETYPE_OUTCOMES_SQL"),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     ("ticket_sales_quality_report", "TICKET_SALES_QUALITY_REPORT_SQL"),
     ("ticket_table_profile", "TICKET_TABLE_PROFILE_SQL"),
     ("ticket_column_profile", "TICKET_COLUMN_PROFILE_SQL"),
+    ("seller_monthly_commission", "SELLER_MONTHLY_COMMISSION_SQL"),
 ]
 
 

@@ -16,6 +16,11 @@ def test_state_hourly_and_daily_share(spark, sf01, odd):
         assert_same(votes.votes_daily_share(spark, base), con, votes.VOTES_DAILY_SHARE_SQL)
 
 
+def test_hourly_share_by_date_matches_reference(spark, sf01, odd):
+    for base in (sf01, odd):
+        assert_same(votes.votes_hourly_share_by_date(spark, base), duck(base), votes.VOTES_HOURLY_SHARE_BY_DATE_SQL)
+
+
 def test_state_totals_and_late_batches(spark, sf01, odd):
     for base in (sf01, odd):
         con = duck(base)
