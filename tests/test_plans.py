@@ -1,25 +1,19 @@
 """Plan checks: no row-at-a-time Python, no Cartesian products, and
 order-dependent operators that give the same answer under any partitioning."""
 
-import inspect
-
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import head_and_tail
-from quarry.plans import businesses, court, movies, shows, stocks, tickets, votes
+from quarry.jobs import all_jobs
+from quarry.plans import businesses, court, tickets
 from quarry.sources.tables import read_table
 
 _WRITES = {"court_star_load", "court_outcome_rollup", "show_episodes_flatten"}
 
 
 def _jobs():
-    for module in (businesses, court, movies, shows, stocks, tickets, votes):
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            public = not name.startswith("_")
-            if public and fn.__module__ == module.__name__ and params[:2] == ["spark", "base"] and name not in _WRITES:
-                yield pytest.param(fn, id=f"{module.__name__.rsplit('.', 1)[1]}.{name}")
+    return [pytest.param(fn, id=name) for name, fn in sorted(all_jobs().items()) if name not in _WRITES]
 
 
 @pytest.mark.parametrize("job", list(_jobs()))
