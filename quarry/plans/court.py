@@ -95,11 +95,11 @@ def star_schema(cases: DataFrame) -> StarSchema:
     distinct combination of id, name, party, gender and race, so a judge
     recorded under two parties gives two rows with one id.
 
-    The judge-key table (one row per distinct judge name) feeds two tables,
-    so it is computed once and checkpointed to the session's shared
-    checkpoint folder.
+    The judge-key table (one row per distinct judge name) is numbered once
+    and stored in the session's shared checkpoint folder (see
+    :func:`quarry.operators.dense_index`); both tables read it from there.
     """
-    keys = judge_keys(cases).checkpoint(eager=True)
+    keys = judge_keys(cases)
     fact = (
         cases.select("case_id", "casetype_id", "case_year", "judge_name", "category_id", "category_name")
         .distinct()
