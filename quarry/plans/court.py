@@ -10,12 +10,13 @@ generated ``judge_id``) and ``casetype`` dimensions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import percent, ratio
-from quarry.operators import constraint_report, dense_index, drop_copies, flag_violations, surrogate_key
+from quarry.operators import constraint_report, dense_index, drop_copies, flag_violations
 from quarry.session import new_database
 from quarry.sources.catalog import create_table, overwrite_table
 from quarry.sources.delimited import read_delimited
@@ -74,46 +75,81 @@ def distinct_cases(cases: DataFrame, columns: list[str] | None = None) -> DataFr
     return drop_copies(cases, ["case_id"], columns)
 
 
+def judge_combinations(cases: DataFrame) -> DataFrame:
+    """Distinct judge name, party, gender and race combinations with the
+    smallest case id of each.  One aggregate over the cases, map-side reduced;
+    the result is as small as the judge list."""
+    return cases.groupBy("judge_name", "party_name", "gender_name", "race_name").agg(
+        F.min("case_id").alias("first_case_id")
+    )
+
+
+def judge_keys_of(combinations: DataFrame) -> DataFrame:
+    """``judge_name, judge_id`` from :func:`judge_combinations`: distinct names
+    numbered 0, 1, 2, ... by the smallest case id carrying each name."""
+    firsts = (
+        combinations.where(F.col("judge_name").isNotNull())
+        .groupBy("judge_name")
+        .agg(F.min("first_case_id").alias("first_case_id"))
+    )
+    return dense_index(firsts, "first_case_id", "judge_id").select("judge_name", "judge_id")
+
+
 def judge_keys(cases: DataFrame) -> DataFrame:
     """``judge_name, judge_id``: distinct names as stored, numbered 0, 1, 2, ...
     by the smallest ``case_id`` carrying each name."""
-    return surrogate_key(cases, "judge_name", "case_id", "judge_id").select("judge_name", "judge_id")
+    return judge_keys_of(judge_combinations(cases))
 
 
-@dataclass(frozen=True)
 class StarSchema:
-    cases: DataFrame
-    judges: DataFrame
-    casetype: DataFrame
+    """The three star tables of a flat case export, built on first use.
+
+    ``cases``: one row per distinct case row with its ``judge_id``.  Exact
+    copies collapse, but rows that share a ``case_id`` with different values
+    all stay, so the key check sees them.  ``judges``: every distinct
+    combination of id, name, party, gender and race, so a judge recorded
+    under two parties gives two rows with one id.  ``casetype``: distinct id
+    and name pairs.
+
+    The judge combinations are read from the export once and stored in the
+    session's shared checkpoint folder; the judge keys and the judges table
+    both come from that small table.
+    """
 
+    def __init__(self, source: DataFrame) -> None:
+        self.source = source
 
-def star_schema(cases: DataFrame) -> StarSchema:
-    """Split the flat export into the three star tables (not yet checked).
+    @cached_property
+    def combinations(self) -> DataFrame:
+        return judge_combinations(self.source).checkpoint(eager=True)
 
-    Exact copies collapse, but rows that share a ``case_id`` with different
-    values all stay, so the key check sees them.  ``judges`` holds every
-    distinct combination of id, name, party, gender and race, so a judge
-    recorded under two parties gives two rows with one id.
+    @cached_property
+    def keys(self) -> DataFrame:
+        return judge_keys_of(self.combinations)
 
-    The judge-key table (one row per distinct judge name) is numbered once
-    and stored in the session's shared checkpoint folder (see
-    :func:`quarry.operators.dense_index`); both tables read it from there.
-    """
-    keys = judge_keys(cases)
-    fact = (
-        cases.select("case_id", "casetype_id", "case_year", "judge_name", "category_id", "category_name")
-        .distinct()
-        .join(keys, "judge_name", "left")
-        .select("case_id", "casetype_id", "case_year", "judge_id", "category_id", "category_name")
-    )
-    judges = (
-        cases.select("judge_name", "party_name", "gender_name", "race_name")
-        .distinct()
-        .join(keys, "judge_name", "inner")
-        .select("judge_id", "judge_name", "party_name", "gender_name", "race_name")
-    )
-    casetype = cases.select("casetype_id", "casetype_name").distinct()
-    return StarSchema(fact, judges, casetype)
+    @cached_property
+    def cases(self) -> DataFrame:
+        return (
+            self.source.select("case_id", "casetype_id", "case_year", "judge_name", "category_id", "category_name")
+            .distinct()
+            .join(self.keys, "judge_name", "left")
+            .select("case_id", "casetype_id", "case_year", "judge_id", "category_id", "category_name")
+        )
+
+    @cached_property
+    def judges(self) -> DataFrame:
+        return self.combinations.join(self.keys, "judge_name", "inner").select(
+            "judge_id", "judge_name", "party_name", "gender_name", "race_name"
+        )
+
+    @cached_property
+    def casetype(self) -> DataFrame:
+        return self.source.select("casetype_id", "casetype_name").distinct()
+
+
+def star_schema(cases: DataFrame) -> StarSchema:
+    """Split the flat export into the three star tables (not yet checked)."""
+    return StarSchema(cases)
 
 
 def _rules_for(rules: TableRules, df: DataFrame, limit: int) -> DataFrame:
