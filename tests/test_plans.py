@@ -49,3 +49,12 @@ def test_keys_and_latest_rows_ignore_partitioning(spark, sf01):
             businesses.latest_listings(businesses.search_listings(searches.repartition(n))),
             businesses.latest_listings(businesses.search_listings(searches)),
         )
+
+
+def test_top_one_breaks_ties_by_smaller_key(spark):
+    rows = [(i, v) for i, v in enumerate(["a"] * 3 + ["b"] * 3 + ["c"])]
+    ids = {"a": 1, "b": 2, "c": 3}
+    events = spark.createDataFrame([(i, ids[v]) for i, v in rows], "event_id long, venue_id long")
+    for n in (1, 3, 7):
+        top = tickets.top_venues(events.repartition(n), k=1).collect()
+        assert [(r.venue_id, r.events_hosted) for r in top] == [(1, 3)]
