@@ -8,7 +8,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import epoch_seconds_to_timestamp, month_start, nan_to_null
@@ -154,6 +154,36 @@ def monthly_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_drift(ratings: DataFrame, min_count: int = 10) -> DataFrame:
+    """Per movie with at least ``min_count`` known ratings and per UTC review
+    year: the year's ratings and mean next to the movie's all-time mean, and
+    ``drift`` (year mean minus all-time mean).
+
+    Ratings are summed per movie and year first; the all-time figures come
+    from those yearly rows (a few dozen per movie), so no window ever spans
+    rating rows.
+    """
+    yearly = (
+        known_ratings(ratings)
+        .groupBy("movieId", F.year(epoch_seconds_to_timestamp("timestamp")).alias("year"))
+        .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("__sum"))
+    )
+    per_movie = Window.partitionBy("movieId")
+    total = F.sum("ratings").over(per_movie)
+    all_time = F.sum("__sum").over(per_movie) / total
+    return (
+        yearly.withColumn("__total", total)
+        .withColumn("all_time_mean", all_time)
+        .where(F.col("__total") >= F.lit(min_count))
+        .select(
+            "movieId", "year", "ratings",
+            (F.col("__sum") / F.col("ratings")).alias("year_mean"),
+            "all_time_mean",
+            (F.col("__sum") / F.col("ratings") - F.col("all_time_mean")).alias("drift"),
+        )
+    )
+
+
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movie ids found in ratings but not in the movie list, with their stored
     rating rows (repeats included); counted before the anti join."""
@@ -245,6 +275,11 @@ def rating_orphans(spark: SparkSession, base: str) -> DataFrame:
     return orphan_ratings(movies, ratings)
 
 
+def movie_rating_drift(spark: SparkSession, base: str, min_count: int = 10) -> DataFrame:
+    """Per movie and review year: mean rating against the movie's all-time mean."""
+    return rating_drift(read_table(spark, base, "ratings"), min_count)
+
+
 def approx_rating_quantiles(spark: SparkSession, base: str, min_count: int = 10) -> DataFrame:
     """Estimated median and 90th percentile rating per movie."""
     return rating_quantiles(read_table(spark, base, "ratings"), min_count)
@@ -345,3 +380,14 @@ RATING_ORPHANS_SQL = """
 SELECT movieId, COUNT(*) AS rating_rows FROM ratings WHERE movieId NOT IN (SELECT movieId FROM movies)
 GROUP BY movieId
 """
+
+MOVIE_RATING_DRIFT_SQL = """
+WITH r AS (SELECT DISTINCT userId, movieId, rating, "timestamp" FROM ratings),
+k AS (SELECT * FROM r WHERE NOT isnan(CAST(CAST(rating AS VARCHAR) AS DOUBLE))),
+y AS (SELECT movieId, CAST(year(make_timestamp(CAST("timestamp" AS BIGINT) * 1000000)) AS INTEGER) AS year,
+             COUNT(*) AS ratings, SUM(rating) AS s FROM k GROUP BY 1, 2),
+m AS (SELECT movieId, SUM(ratings) AS n, SUM(s) / SUM(ratings) AS all_time_mean FROM y GROUP BY movieId)
+SELECT y.movieId, y.year, y.ratings, y.s / y.ratings AS year_mean, m.all_time_mean,
+       y.s / y.ratings - m.all_time_mean AS drift
+FROM y JOIN m USING (movieId) WHERE m.n >= 10
+"""

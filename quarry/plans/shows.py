@@ -79,6 +79,43 @@ def episode_counts(lists: DataFrame) -> DataFrame:
     )
 
 
+def fetch_changes(payloads: DataFrame) -> DataFrame:
+    """Per show with two or more distinct valid fetches: the latest and the
+    previous fetch time, their episode counts, and whether the listed
+    episode ids (in list order) changed.
+
+    Each valid fetch is first reduced to a small summary row (time, episode
+    count, a hash of the episode ids); the latest and previous summaries
+    per show are picked with ``max_by`` aggregates, so a show fetched very
+    often is reduced map-side rather than gathered into one task.
+    """
+    valid, _ = parse_shows(payloads)
+    eps = F.col("doc._embedded.episodes")
+    fetches = valid.select(
+        "show_id",
+        "fetched_at",
+        F.when(eps.isNull(), F.lit(0)).otherwise(F.size(eps)).cast("bigint").alias("episodes"),
+        F.xxhash64(F.transform(eps, lambda e: e["id"])).alias("signature"),
+    ).distinct()
+    summary = F.struct("fetched_at", "episodes", "signature")
+    latest = fetches.groupBy("show_id").agg(
+        F.max_by(summary, F.col("fetched_at")).alias("latest"), F.count(F.lit(1)).alias("fetches")
+    ).where(F.col("fetches") >= 2)
+    earlier = fetches.join(latest.select("show_id", F.col("latest.fetched_at").alias("__last")), "show_id").where(
+        F.col("fetched_at") < F.col("__last")
+    )
+    previous = earlier.groupBy("show_id").agg(F.max_by(summary, F.col("fetched_at")).alias("previous"))
+    return latest.join(previous, "show_id").select(
+        "show_id",
+        "fetches",
+        F.col("latest.fetched_at").alias("latest_fetched_at"),
+        F.col("latest.episodes").alias("latest_episodes"),
+        F.col("previous.fetched_at").alias("previous_fetched_at"),
+        F.col("previous.episodes").alias("previous_episodes"),
+        (F.col("latest.signature") != F.col("previous.signature")).alias("episodes_changed"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 
@@ -108,6 +145,11 @@ def show_episodes_flatten(spark: SparkSession, base: str) -> DataFrame:
     return episode_rows(latest_episode_lists(payloads))
 
 
+def show_fetch_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per show fetched more than once: how the latest valid fetch differs from the previous one."""
+    return fetch_changes(_payloads(spark, base))
+
+
 def show_episode_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per-show episode and season counts with first and last air dates."""
     return episode_counts(latest_episode_lists(_payloads(spark, base)))
@@ -149,3 +191,18 @@ SELECT show_id, CAST(COALESCE(len(eps), 0) AS BIGINT) AS episodes,
                 lambda e: TRY_CAST(e.airdate AS DATE))) AS last_airdate
 FROM ({_LISTS_SQL})
 """
+
+SHOW_FETCH_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT show_id, fetched_at,
+             json_transform(payload, '{"_embedded": {"episodes": [{"id": "BIGINT"}]}}')._embedded.episodes AS eps
+           FROM show_payloads WHERE json_valid(payload)),
+f AS (SELECT show_id, fetched_at, CAST(COALESCE(len(eps), 0) AS BIGINT) AS episodes,
+             list_transform(eps, lambda e: e.id) AS ids,
+             row_number() OVER (PARTITION BY show_id ORDER BY fetched_at DESC) AS rn,
+             COUNT(*) OVER (PARTITION BY show_id) AS fetches
+      FROM v)
+SELECT a.show_id, a.fetches, a.fetched_at AS latest_fetched_at, a.episodes AS latest_episodes,
+       b.fetched_at AS previous_fetched_at, b.episodes AS previous_episodes,
+       a.ids IS DISTINCT FROM b.ids AS episodes_changed
+FROM f a JOIN f b ON a.show_id = b.show_id AND a.rn = 1 AND b.rn = 2
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("genre_rating_summary", "GENRE_RATING_SUMMARY_SQL"),
     ("movie_monthly_ratings", "MOVIE_MONTHLY_RATINGS_SQL"),
     ("rating_orphans", "RATING_ORPHANS_SQL"),
+    ("movie_rating_drift", "MOVIE_RATING_DRIFT_SQL"),
 ]
 
 

@@ -10,6 +10,7 @@ CASES = [
     (shows, "episode_summary_lookup", "EPISODE_SUMMARY_LOOKUP_SQL"),
     (shows, "show_episodes_flatten", "SHOW_EPISODES_FLATTEN_SQL"),
     (shows, "show_episode_counts", "SHOW_EPISODE_COUNTS_SQL"),
+    (shows, "show_fetch_changes", "SHOW_FETCH_CHANGES_SQL"),
     (businesses, "business_search_flatten", "BUSINESS_SEARCH_FLATTEN_SQL"),
     (businesses, "business_latest_listing", "BUSINESS_LATEST_LISTING_SQL"),
     (businesses, "business_reviews_flatten", "BUSINESS_REVIEWS_FLATTEN_SQL"),
