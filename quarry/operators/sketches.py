@@ -55,7 +55,8 @@ def frequent_items(df: DataFrame, item_col: str, *, k: int, epsilon: float = 0.0
     """
     if epsilon > 1.0 / (2 * k):
         raise ValueError("epsilon must be at most 1 / (2 * k)")
-    capacity = int(1.0 / epsilon)
+    # Error is at most N / (capacity + 1); round so 1 / 0.001 gives 1000, not 999.
+    capacity = int(round(1.0 / epsilon))
     item_type = df.schema[item_col].dataType.simpleString()
     schema = f"item {item_type}, count bigint, is_total boolean"
     partial = df.select(item_col).mapInPandas(_summaries(item_col, capacity), schema)
