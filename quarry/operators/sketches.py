@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
 
 def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
     if len(counts) <= capacity:
@@ -63,7 +65,7 @@ def frequent_items(df: DataFrame, item_col: str, *, k: int, epsilon: float = 0.0
     merged = partial.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
     # Merged summaries hold at most capacity rows per task; store them once so
     # the input is read in a single pass however often they are used below.
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     total = merged.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
     items = merged.where("NOT is_total")
     cut = (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import percent, ratio
 from quarry.operators import constraint_report, dense_index, drop_copies, flag_violations
-from quarry.session import new_database
+from quarry.session import checkpointed, new_database
 from quarry.sources.catalog import create_table, overwrite_table
 from quarry.sources.delimited import read_delimited
 from quarry.sources.tables import SCHEMAS, read_table
@@ -121,7 +121,7 @@ class StarSchema:
 
     @cached_property
     def combinations(self) -> DataFrame:
-        return judge_combinations(self.source).checkpoint(eager=True)
+        return checkpointed(judge_combinations(self.source))
 
     @cached_property
     def keys(self) -> DataFrame:
@@ -172,7 +172,7 @@ def _checked(rules: TableRules, df: DataFrame, limit: int) -> tuple[DataFrame, D
         df, key=rules.key, not_null=list(rules.not_null), max_length=list(rules.max_length), limit=limit
     )
     # Both the table and the rejects are written from one checked copy.
-    flagged = flagged.checkpoint(eager=True)
+    flagged = checkpointed(flagged)
     good = flagged.where(F.size("violations") == 0).select(*rules.columns)
     bad = flagged.where(F.size("violations") > 0).select(
         F.lit(rules.name).alias("table_name"), "violations", F.to_json(F.struct(*rules.columns)).alias("row_json")

@@ -64,7 +64,8 @@ def _hourly_shares(batches: DataFrame, day: Column) -> DataFrame:
 def publish_view(df: DataFrame, name: str = HOURLY_VIEW) -> str:
     """Publish ``df`` as a session-wide (global temporary) view; return its qualified name."""
     df.createOrReplaceGlobalTempView(name)
-    return f"global_temp.{quote_name(name)}"
+    database = df.sparkSession.conf.get("spark.sql.globalTempDatabase", "global_temp")
+    return quote_name(f"{database}.{name}")
 
 
 def state_rows(spark: SparkSession, view: str, state: str) -> DataFrame:

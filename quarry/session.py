@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,6 +31,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder named by ``spark.checkpoint.dir``.
+
+    Materialises ``df`` once (one job) and cuts its lineage, so later reads
+    neither recompute it nor depend on lost executors.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"

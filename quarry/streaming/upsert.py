@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.businesses import parse_reviews
+from quarry.session import checkpointed
 from quarry.sources.payloads import latest_per_key
 from quarry.streaming.aggregates import landing_stream
 
@@ -52,7 +53,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, store: str, buckets: int
     existing = read_review_store(spark, store).join(touched, "bucket", "left_semi")
     merged = latest_per_key(existing.unionByName(incoming), ["bucket", "location_id"], ["fetched_at"])
     # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     (
         merged.select("location_id", "fetched_at", "reviews", "bucket")
         .write.mode("overwrite")
