@@ -1,9 +1,10 @@
 """Run one named job over a folder of raw tables and write its result.
 
-    python -m quarry JOB DATA_FOLDER OUTPUT_FOLDER [--format parquet|csv|json] [--mode errorifexists|overwrite]
+    python -m quarry JOB DATA_FOLDER OUTPUT_FOLDER [--format parquet|csv|json]
     python -m quarry --list
 
-The session comes from ``spark-submit`` or the local defaults.
+The session comes from ``spark-submit`` or the local defaults.  The output
+folder must not exist yet: the runner never replaces existing data.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data", nargs="?", help="folder holding one Parquet file or folder per raw table")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = all_jobs()
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
-    writer = jobs[args.job](spark, args.data).write.mode(args.mode)
+    writer = jobs[args.job](spark, args.data).write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True)
     writer.format(args.format).save(args.output)

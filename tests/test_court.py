@@ -45,6 +45,7 @@ def test_dense_index_is_gapless_under_any_partitioning(spark):
 
 def test_load_routes_rule_breakers_to_rejects(spark):
     long_name = "x" * 256
+    # made-up cases: one judge under two parties, a null party, an over-long name
     rows = [
         (1, 2000, "Ann", "P1", "f", "r", 1, "t1", 1, "c1", 1),
         (2, 2001, "Ann", "P2", "f", "r", 1, "t1", 1, "c1", 0),  # same judge, second party
