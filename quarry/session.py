@@ -17,20 +17,29 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Raises when the session names none: writing to a machine-local folder
-    would lose data when executors come and go.
+    would lose data when executors come and go.  On a classic session whose
+    context has no checkpoint folder yet, the configured one is applied.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage every executor can reach"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None  # Spark Connect sessions have no local SparkContext
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the shared folder named by ``spark.checkpoint.dir``.
 

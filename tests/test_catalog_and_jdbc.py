@@ -13,6 +13,7 @@ def test_quote_name_accepts_plain_identifiers_only():
 
 
 def test_parallel_read_options_wrap_the_query():
+    # made-up connection URL; nothing connects to it
     opts = read_options("jdbc:example://host/db", "SELECT * FROM sales WHERE price_paid >= 100", "sale_id", 1, 1000, 8)
     assert opts["dbtable"] == "(SELECT * FROM sales WHERE price_paid >= 100) q"
     assert (opts["partitionColumn"], opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == (
