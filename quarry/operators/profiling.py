@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.dedup import stack_by_name
+
 
 def _missing(df: DataFrame, name: str, nan_is_missing: bool) -> Column:
     c = F.col(f"`{name}`")
@@ -32,10 +34,7 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
         )
         for name, df in tables.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stack_by_name(parts)
 
 
 def column_profile(name: str, df: DataFrame, *, nan_is_missing: bool = False) -> DataFrame:

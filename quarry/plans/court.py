@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import percent, ratio
-from quarry.operators import constraint_report, dense_index, drop_copies, flag_violations
+from quarry.operators import constraint_report, dense_index, drop_copies, flag_violations, stack_by_name
 from quarry.session import checkpointed, new_database
 from quarry.sources.catalog import create_table, overwrite_table
 from quarry.sources.delimited import read_delimited
@@ -160,10 +160,9 @@ def _rules_for(rules: TableRules, df: DataFrame, limit: int) -> DataFrame:
 
 def star_constraint_report(star: StarSchema, limit: int = LENGTH_LIMIT) -> DataFrame:
     """Violations of every declared key, not-null and length rule of the three tables."""
-    return (
-        _rules_for(CASES, star.cases, limit)
-        .unionByName(_rules_for(JUDGES, star.judges, limit))
-        .unionByName(_rules_for(CASETYPE, star.casetype, limit))
+    return stack_by_name(
+        [_rules_for(CASES, star.cases, limit), _rules_for(JUDGES, star.judges, limit),
+         _rules_for(CASETYPE, star.casetype, limit)]
     )
 
 
@@ -201,10 +200,7 @@ def load_star(spark: SparkSession, star: StarSchema, database: str, limit: int =
         names[rules.name] = name
     rejects_name = f"{database}.rejects"
     create_table(spark, rejects_name, REJECTS_DDL)
-    all_rejects = rejects[0]
-    for r in rejects[1:]:
-        all_rejects = all_rejects.unionByName(r)
-    overwrite_table(all_rejects, rejects_name)
+    overwrite_table(stack_by_name(rejects), rejects_name)
     names["rejects"] = rejects_name
     return names
 

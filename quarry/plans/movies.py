@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import epoch_seconds_to_timestamp, month_start, nan_to_null
-from quarry.operators import column_profile, equal_width_labels, first_row, frequent_items, head_and_tail
+from quarry.operators import (
+    column_profile,
+    equal_width_labels,
+    first_row,
+    frequent_items,
+    head_and_tail,
+    stack_by_name,
+)
 from quarry.sources.tables import read_table
 
 MEAN_LABELS = ["bad", "fine", "good"]
@@ -102,10 +109,7 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
         )
         for name, df in tables.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stack_by_name(parts)
 
 
 def review_time_range(ratings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import month_start
-from quarry.operators import column_profile, drop_copies, table_profile, top_k
+from quarry.operators import column_profile, drop_copies, stack_by_name, table_profile, top_k
 from quarry.sources.catalog import create_table, merge_new_keys
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -321,10 +321,7 @@ def sales_quality_report(sales: DataFrame, events: DataFrame, users: DataFrame)
         _unknown_ref(sales, "seller_id", users, "user_id", "unknown_seller", skip_null=True),
         _unknown_ref(sales, "buyer_id", users, "user_id", "unknown_buyer", skip_null=True),
     ]
-    out = row_rules
-    for r in refs:
-        out = out.unionByName(r)
-    return out.select("rule", F.col("violations").cast("bigint"), F.col("total_rows").cast("bigint"))
+    return stack_by_name([row_rules, *refs]).select("rule", F.col("violations").cast("bigint"), F.col("total_rows").cast("bigint"))
 
 
 TICKET_TABLES = ["ticket_users", "venues", "ticket_events", "ticket_sales"]
@@ -343,10 +340,7 @@ def catalog_column_report(tables: dict[str, DataFrame]) -> DataFrame:
         )
         for name, df in tables.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stack_by_name(parts)
 
 
 def buyers_per_event_estimate(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
