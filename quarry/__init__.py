@@ -16,6 +16,7 @@ Subpackages:
   keys, equal-width bins, profiling, constraint checks, sketches).
 * ``plans``     -- the analytic jobs, one module per subject area.
 * ``streaming`` -- Structured Streaming versions of the running totals.
+* ``jobs``      -- the registry of named jobs; ``python -m quarry`` runs one.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["functions", "jobs", "operators", "plans", "sources", "streaming"]
