@@ -188,6 +188,24 @@ def rating_drift(ratings: DataFrame, min_count: int = 10) -> DataFrame:
     )
 
 
+def user_activity(ratings: DataFrame) -> DataFrame:
+    """Per user: known ratings given (copies once), distinct movies rated,
+    first and last review time, and the seconds between them."""
+    known = known_ratings(ratings)
+    per_user = known.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_distinct("movieId").alias("movies"),
+        F.min("timestamp").alias("__first"),
+        F.max("timestamp").alias("__last"),
+    )
+    return per_user.select(
+        "userId", "ratings", "movies",
+        epoch_seconds_to_timestamp("__first").alias("first_review_dt"),
+        epoch_seconds_to_timestamp("__last").alias("last_review_dt"),
+        (F.col("__last") - F.col("__first")).alias("span_seconds"),
+    )
+
+
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movie ids found in ratings but not in the movie list, with their stored
     rating rows (repeats included); counted before the anti join."""
@@ -284,6 +302,11 @@ def movie_rating_drift(spark: SparkSession, base: str, min_count: int = 10) -> D
     return rating_drift(read_table(spark, base, "ratings"), min_count)
 
 
+def rating_user_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per-user rating counts, movies and active span."""
+    return user_activity(read_table(spark, base, "ratings"))
+
+
 def approx_rating_quantiles(spark: SparkSession, base: str, min_count: int = 10) -> DataFrame:
     """Estimated median and 90th percentile rating per movie."""
     return rating_quantiles(read_table(spark, base, "ratings"), min_count)
@@ -395,3 +418,13 @@ SELECT y.movieId, y.year, y.ratings, y.s / y.ratings AS year_mean, m.all_time_me
        y.s / y.ratings - m.all_time_mean AS drift
 FROM y JOIN m USING (movieId) WHERE m.n >= 10
 """
+
+RATING_USER_ACTIVITY_SQL = """
+WITH r AS (SELECT DISTINCT userId, movieId, rating, "timestamp" FROM ratings),
+k AS (SELECT * FROM r WHERE NOT isnan(CAST(CAST(rating AS VARCHAR) AS DOUBLE)))
+SELECT userId, COUNT(*) AS ratings, COUNT(DISTINCT movieId) AS movies,
+       make_timestamp(CAST(MIN("timestamp") AS BIGINT) * 1000000) AS first_review_dt,
+       make_timestamp(CAST(MAX("timestamp") AS BIGINT) * 1000000) AS last_review_dt,
+       MAX("timestamp") - MIN("timestamp") AS span_seconds
+FROM k GROUP BY userId
+"""

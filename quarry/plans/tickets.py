@@ -155,6 +155,19 @@ def event_summary(events: DataFrame, sales: DataFrame, venues: DataFrame) -> Dat
     )
 
 
+def fill_rates(events: DataFrame, sales: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per event at a venue with a known, positive seat count: tickets sold
+    (0 if none) and ``fill_rate``, tickets as a share of the venue's seats."""
+    s = distinct_sales(sales, ["sale_id", "event_id", "qty_sold"])
+    tickets = s.groupBy("event_id").agg(F.sum("qty_sold").alias("tickets"))
+    seated = venues.where(F.col("venue_seats") > 0).select("venue_id", "venue_seats")
+    joined = events.select("event_id", "venue_id").join(seated, "venue_id", "inner").join(tickets, "event_id", "left")
+    sold = F.coalesce(F.col("tickets"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "event_id", "venue_id", "venue_seats", sold.alias("tickets"), (sold / F.col("venue_seats")).alias("fill_rate")
+    )
+
+
 def _clean_state(c: Column) -> Column:
     return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
@@ -425,6 +438,11 @@ def seller_monthly_commission(spark: SparkSession, base: str) -> DataFrame:
     return seller_months(_t(spark, base, "ticket_sales"))
 
 
+def venue_fill_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Tickets sold per event against its venue's seats."""
+    return fill_rates(_t(spark, base, "ticket_events"), _t(spark, base, "ticket_sales"), _t(spark, base, "venues"))
+
+
 def busy_venue_ids(spark: SparkSession, base: str, threshold: int = 60) -> DataFrame:
     """Ids of venues that hosted more than ``threshold`` events."""
     return busy_venues(_t(spark, base, "ticket_events"), threshold)
@@ -533,6 +551,15 @@ SELECT seller_id, CAST(date_trunc('month', sale_time) AS DATE) AS month, COUNT(*
 FROM (SELECT DISTINCT sale_id, seller_id, qty_sold, commission, sale_time FROM ticket_sales) GROUP BY 1, 2
 """
 
+VENUE_FILL_RATE_SQL = """
+WITH s AS (SELECT event_id, SUM(qty_sold) AS t FROM (SELECT DISTINCT sale_id, event_id, qty_sold FROM ticket_sales)
+           GROUP BY event_id)
+SELECT e.event_id, e.venue_id, v.venue_seats, CAST(COALESCE(s.t, 0) AS BIGINT) AS tickets,
+       CAST(COALESCE(s.t, 0) AS DOUBLE) / v.venue_seats AS fill_rate
+FROM ticket_events e JOIN venues v ON v.venue_id = e.venue_id LEFT JOIN s ON s.event_id = e.event_id
+WHERE v.venue_seats > 0
+"""
+
 BUSY_VENUE_IDS_SQL = """
 SELECT venue_id FROM ticket_events WHERE venue_id IS NOT NULL GROUP BY venue_id HAVING COUNT(event_id) > 60
 """

@@ -8,7 +8,7 @@ count with their sign.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import percent, ratio
@@ -61,6 +61,28 @@ def _hourly_shares(batches: DataFrame, day: Column) -> DataFrame:
     )
 
 
+def state_timeline(votes: DataFrame) -> DataFrame:
+    """Per state and report hour (calendar date and hour) in time order: the
+    hour's votes and the running totals and candidate shares so far.
+
+    The running sums are windows over the hourly totals -- at most one row
+    per hour and state -- never over batch rows.
+    """
+    hourly = hourly_share_by_date(votes)
+    so_far = Window.partitionBy("state").orderBy("date", "hour").rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        "running_votes": F.sum("votes_sum").over(so_far),
+        "running_cand_a": F.sum("cand_a_sum").over(so_far),
+        "running_cand_b": F.sum("cand_b_sum").over(so_far),
+    }
+    return hourly.select("state", "date", "hour", "votes_sum", *[c.alias(n) for n, c in running.items()]).withColumns(
+        {
+            "running_share_a": ratio("running_cand_a", "running_votes"),
+            "running_share_b": ratio("running_cand_b", "running_votes"),
+        }
+    )
+
+
 def publish_view(df: DataFrame, name: str = HOURLY_VIEW) -> str:
     """Publish ``df`` as a session-wide (global temporary) view; return its qualified name."""
     df.createOrReplaceGlobalTempView(name)
@@ -166,6 +188,11 @@ def votes_hourly_share_by_date(spark: SparkSession, base: str) -> DataFrame:
     return hourly_share_by_date(read_table(spark, base, "vote_batches"))
 
 
+def state_vote_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Running vote totals and shares per state, hour by hour."""
+    return state_timeline(read_table(spark, base, "vote_batches"))
+
+
 def votes_state_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-state batch counts, totals, shares and last report time."""
     return state_totals(read_table(spark, base, "vote_batches"))
@@ -225,3 +252,16 @@ SELECT *, round(CAST(cand_a_sum AS DOUBLE) / NULLIF(votes_sum, 0) * 100) AS perc
           round(CAST(cand_b_sum AS DOUBLE) / NULLIF(votes_sum, 0) * 100) AS percent_cand_b
 FROM h
 """
+
+STATE_VOTE_TIMELINE_SQL = f"""
+WITH h AS ({VOTES_HOURLY_SHARE_BY_DATE_SQL}),
+r AS (
+  SELECT state, date, hour, votes_sum,
+         CAST(SUM(votes_sum) OVER w AS BIGINT) AS running_votes,
+         CAST(SUM(cand_a_sum) OVER w AS BIGINT) AS running_cand_a,
+         CAST(SUM(cand_b_sum) OVER w AS BIGINT) AS running_cand_b
+  FROM h WINDOW w AS (PARTITION BY state ORDER BY date, hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT *, CAST(running_cand_a AS DOUBLE) / NULLIF(running_votes, 0) AS running_share_a,
+          CAST(running_cand_b AS DOUBLE) / NULLIF(running_votes, 0) AS running_share_b
+FROM r
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("movie_monthly_ratings", "MOVIE_MONTHLY_RATINGS_SQL"),
     ("rating_orphans", "RATING_ORPHANS_SQL"),
     ("movie_rating_drift", "MOVIE_RATING_DRIFT_SQL"),
+    ("rating_user_activity", "RATING_USER_ACTIVITY_SQL"),
 ]
 
 

@@ -27,6 +27,7 @@ CASES = [
     ("ticket_table_profile", "TICKET_TABLE_PROFILE_SQL"),
     ("ticket_column_profile", "TICKET_COLUMN_PROFILE_SQL"),
     ("seller_monthly_commission", "SELLER_MONTHLY_COMMISSION_SQL"),
+    ("venue_fill_rate", "VENUE_FILL_RATE_SQL"),
 ]
 
 

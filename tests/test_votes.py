@@ -21,6 +21,11 @@ def test_hourly_share_by_date_matches_reference(spark, sf01, odd):
         assert_same(votes.votes_hourly_share_by_date(spark, base), duck(base), votes.VOTES_HOURLY_SHARE_BY_DATE_SQL)
 
 
+def test_state_timeline_matches_reference(spark, sf01, odd):
+    for base in (sf01, odd):
+        assert_same(votes.state_vote_timeline(spark, base), duck(base), votes.STATE_VOTE_TIMELINE_SQL)
+
+
 def test_state_totals_and_late_batches(spark, sf01, odd):
     for base in (sf01, odd):
         con = duck(base)
