@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.payloads import REVIEWS_SCHEMA, SEARCH_SCHEMA, latest_per_key, parse_json, position_exploded
+from quarry.session import new_run_folder
+from quarry.sources.payloads import (
+    REVIEWS_SCHEMA,
+    SEARCH_SCHEMA,
+    latest_per_key,
+    parse_json,
+    position_exploded,
+    write_set_aside,
+)
 from quarry.sources.tables import read_table
 
 _LISTING_FIELDS = ["id", "alias", "name", "review_count", "rating"]
@@ -113,8 +121,15 @@ def business_latest_listing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def business_reviews_flatten(spark: SparkSession, base: str) -> DataFrame:
-    """Reviews of each business's latest usable review response."""
-    return review_rows(read_table(spark, base, "review_payloads"))
+    """Reviews of each business's latest usable review response.
+
+    Error responses (no ``reviews`` list) are written aside as Parquet in a
+    fresh run folder.
+    """
+    responses = read_table(spark, base, "review_payloads")
+    _, set_aside = parse_reviews(responses)
+    write_set_aside(set_aside, f"{new_run_folder(spark, 'reviews')}/error_responses")
+    return review_rows(responses)
 
 
 def business_still_good(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import first_matching
 from quarry.session import new_run_folder
-from quarry.sources.payloads import SHOW_SCHEMA, latest_per_key, parse_json, position_exploded
+from quarry.sources.payloads import SHOW_SCHEMA, latest_per_key, parse_json, position_exploded, write_set_aside
 from quarry.sources.tables import read_table
 
 
@@ -123,9 +123,20 @@ def _payloads(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "show_payloads")
 
 
+def _set_aside_invalid(spark: SparkSession, payloads: DataFrame) -> None:
+    _, invalid = parse_shows(payloads)
+    write_set_aside(invalid, f"{new_run_folder(spark, 'shows')}/invalid_payloads")
+
+
 def show_premiere_date(spark: SparkSession, base: str) -> DataFrame:
-    """Air date of season 1, episode 1 of each show's latest valid document."""
-    return episode_field(latest_episode_lists(_payloads(spark, base)), 1, 1, "airdate")
+    """Air date of season 1, episode 1 of each show's latest valid document.
+
+    Bodies that are not valid JSON are written aside (with ``show_id`` and
+    ``fetched_at``) as Parquet in a fresh run folder.
+    """
+    payloads = _payloads(spark, base)
+    _set_aside_invalid(spark, payloads)
+    return episode_field(latest_episode_lists(payloads), 1, 1, "airdate")
 
 
 def episode_summary_lookup(spark: SparkSession, base: str, season: int = 2, number: int = 5) -> DataFrame:
@@ -140,8 +151,7 @@ def show_episodes_flatten(spark: SparkSession, base: str) -> DataFrame:
     ``fetched_at``) as Parquet in a fresh run folder.
     """
     payloads = _payloads(spark, base)
-    _, invalid = parse_shows(payloads)
-    invalid.write.parquet(f"{new_run_folder(spark, 'shows')}/invalid_payloads")
+    _set_aside_invalid(spark, payloads)
     return episode_rows(latest_episode_lists(payloads))
 
 

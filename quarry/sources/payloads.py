@@ -58,6 +58,13 @@ def parse_json(df: DataFrame, schema_ddl: str, *, payload: str = "payload", out:
     ).drop(tmp)
 
 
+def write_set_aside(rows: DataFrame, folder: str) -> str:
+    """Store rows that were set aside (unusable responses) as Parquet in
+    ``folder``, a new folder, and return its path."""
+    rows.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Keep one row per ``keys``: the one with the largest ``order`` values.
 

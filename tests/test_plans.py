@@ -9,7 +9,9 @@ from quarry.jobs import all_jobs
 from quarry.plans import businesses, court, tickets
 from quarry.sources.tables import read_table
 
-_WRITES = {"court_star_load", "court_outcome_rollup", "show_episodes_flatten"}
+_WRITES = {
+    "court_star_load", "court_outcome_rollup", "show_episodes_flatten", "show_premiere_date", "business_reviews_flatten",
+}
 
 
 def _jobs():
