@@ -55,3 +55,23 @@ def test_top_sellers_put_null_totals_last(spark):
     top = tickets.top_sellers(sales, 3).collect()
     assert [r.seller_id for r in top] == [12, 10, 11]
     assert top[2].total_com is None and top[2].avg_com is None
+
+
+def test_merge_sales_inserts_new_keys_only(spark):
+    import datetime as dt
+    import decimal
+
+    from quarry.session import new_database
+
+    def sale(i, price, day):
+        return (i, 1, 10, 20, 30, 2, decimal.Decimal(price), decimal.Decimal("1.50"), dt.datetime(2023, 12, day))
+
+    schema = tickets.SCHEMAS["ticket_sales"]
+    first = spark.createDataFrame([sale(1, "10.00", 1), sale(2, "20.00", 2), sale(2, "20.00", 2)], schema)
+    second = spark.createDataFrame([sale(2, "99.99", 2), sale(3, "30.00", 3)], schema)  # key 2 arrives changed
+    table = f"{new_database(spark, 'merge_test')}.sales"
+    tickets.merge_sales(spark, table, [first, second])
+    before = sorted((r.sale_id, str(r.price_paid)) for r in spark.table(table).collect())
+    assert before == [(1, "10.00"), (2, "20.00"), (3, "30.00")]
+    tickets.merge_sales(spark, table, [first, second])
+    assert sorted((r.sale_id, str(r.price_paid)) for r in spark.table(table).collect()) == before
