@@ -95,15 +95,36 @@ def value_of_trades(prices: DataFrame, trades: DataFrame, amount_col: str = "amo
     is absent or its price missing -- there is no fallback to a nearby day),
     ``shares = amount / buy_open`` (null when ``buy_open`` is null or 0) and
     ``final_value = shares * sell_close``: the value held, not the profit.
-    No fees; fractional shares.  Prices are looked up with two equi-joins on
-    symbol and date.
+    No fees; fractional shares.
+
+    Each trade becomes two legs (buy day, sell day), the legs look up their
+    day's prices in one equi-join on symbol and date, and the legs are
+    folded back per trade, so the price table is read once.
     """
-    d = daily_prices(prices, ["symbol", "Date", "Open", "Close"])
-    buys = d.select("symbol", F.col("Date").alias("buy_date"), F.col("Open").alias("buy_open"))
-    sells = d.select("symbol", F.col("Date").alias("sell_date"), F.col("Close").alias("sell_close"))
-    valued = trades.join(buys, ["symbol", "buy_date"], "left").join(sells, ["symbol", "sell_date"], "left")
+    d = daily_prices(prices, ["symbol", "Date", "Open", "Close"]).select(
+        "symbol", F.col("Date").alias("__day"), "Open", "Close"
+    )
+    trade_cols = trades.columns
+    legs = trades.withColumn("__trade", F.monotonically_increasing_id()).withColumn(
+        "__leg",
+        F.explode(
+            F.array(
+                F.struct(F.lit(True).alias("buy"), F.col("buy_date").alias("day")),
+                F.struct(F.lit(False).alias("buy"), F.col("sell_date").alias("day")),
+            )
+        ),
+    ).select("__trade", *trade_cols, F.col("__leg.buy").alias("__buy"), F.col("__leg.day").alias("__day"))
+    looked_up = legs.join(d, ["symbol", "__day"], "left")
+    valued = looked_up.groupBy("__trade", *trade_cols).agg(
+        F.max(F.when(F.col("__buy"), F.col("Open"))).alias("buy_open"),
+        F.max(F.when(~F.col("__buy"), F.col("Close"))).alias("sell_close"),
+    )
     shares = F.try_divide(F.col(amount_col).cast("double"), F.col("buy_open"))
-    return valued.withColumn("shares", shares).withColumn("final_value", F.col("shares") * F.col("sell_close"))
+    return (
+        valued.drop("__trade")
+        .withColumn("shares", shares)
+        .withColumn("final_value", F.col("shares") * F.col("sell_close"))
+    )
 
 
 def fixed_date_trades(prices: DataFrame, buy: str, sell: str, amount: float) -> DataFrame:
