@@ -26,3 +26,18 @@ def test_write_options_carry_declared_types():
     opts = write_options("jdbc:example://host/db", "sales", "price_paid DECIMAL(12,2)", batch_size=500)
     assert opts["createTableColumnTypes"] == "price_paid DECIMAL(12,2)"
     assert opts["batchsize"] == "500" and opts["dbtable"] == "sales"
+
+
+def test_checked_append_refuses_key_conflicts(spark):
+    from quarry.session import new_database
+    from quarry.sources.catalog import KeyConflict, append_checked, create_table
+
+    table = f"{new_database(spark, 'append_test')}.t"
+    create_table(spark, table, "id BIGINT NOT NULL, v STRING")
+    append_checked(spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), table, ["id"])
+    with pytest.raises(KeyConflict):
+        append_checked(spark.createDataFrame([(3, "c"), (3, "d")], "id long, v string"), table, ["id"])
+    with pytest.raises(KeyConflict):
+        append_checked(spark.createDataFrame([(2, "x"), (4, "y")], "id long, v string"), table, ["id"])
+    append_checked(spark.createDataFrame([(5, "e")], "id long, v string"), table, ["id"])
+    assert sorted(r.id for r in spark.table(table).collect()) == [1, 2, 5]
