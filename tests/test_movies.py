@@ -58,9 +58,11 @@ def test_epoch_zero_is_midnight_whatever_the_zone(spark):
     assert str(r.min_review_dt) == "1970-01-01 00:00:00"
 
 
-def test_quantiles_within_rank_tolerance(spark, sf01):
-    est = {r.movieId: r for r in movies.approx_rating_quantiles(spark, sf01).collect()}
-    known = movies.known_ratings(read_table(spark, sf01, "ratings")).groupBy("movieId").agg(
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_quantiles_within_rank_tolerance(spark, request, which):
+    base = request.getfixturevalue(which)
+    est = {r.movieId: r for r in movies.approx_rating_quantiles(spark, base).collect()}
+    known = movies.known_ratings(read_table(spark, base, "ratings")).groupBy("movieId").agg(
         F.sort_array(F.collect_list("rating")).alias("v")).collect()
     checked = 0
     for row in known:
@@ -96,11 +98,13 @@ def test_frequent_items_bounds(spark):
         assert exact[item] - 0.01 * n <= est <= exact[item]
 
 
-def test_most_rated_movies_bounds(spark, sf01):
-    ratings = read_table(spark, sf01, "ratings")
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_most_rated_movies_bounds(spark, request, which):
+    base = request.getfixturevalue(which)
+    ratings = read_table(spark, base, "ratings")
     n = ratings.count()
     exact = {r.movieId: r["count"] for r in ratings.groupBy("movieId").count().collect()}
-    got = {r.movieId: r.count_estimate for r in movies.approx_most_rated_movies(spark, sf01).collect()}
+    got = {r.movieId: r.count_estimate for r in movies.approx_most_rated_movies(spark, base).collect()}
     assert 0 < len(got) <= 10
     for m, c in exact.items():
         if c > n / 10:

@@ -37,9 +37,11 @@ def test_matches_reference(spark, sf01, odd, job, sql):
         assert_same(getattr(tickets, job)(spark, base), duck(base), getattr(tickets, sql))
 
 
-def test_buyer_estimates_within_tolerance(spark, sf01):
-    est = tickets.approx_buyers_per_event(spark, sf01)
-    exact = tickets.read_table(spark, sf01, "ticket_sales").groupBy("event_id").agg(
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_buyer_estimates_within_tolerance(spark, request, which):
+    base = request.getfixturevalue(which)
+    est = tickets.approx_buyers_per_event(spark, base)
+    exact = tickets.read_table(spark, base, "ticket_sales").groupBy("event_id").agg(
         F.count_distinct("buyer_id").alias("exact"))
     rows = est.join(exact, "event_id", "full").collect()
     assert rows and all(r.buyers_estimate is not None and r.exact is not None for r in rows)
