@@ -1,6 +1,7 @@
 """Run one named job over a folder of raw tables and write its result.
 
     python -m quarry JOB DATA_FOLDER OUTPUT_FOLDER [--format parquet|csv|json]
+    python -m quarry JOB DATA_FOLDER --explain
     python -m quarry --list
 
 The session comes from ``spark-submit`` or the local defaults.  The output
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true", help="print the job's formatted plan instead of running it")
     args = parser.parse_args(argv)
     jobs = all_jobs()
     if args.list:
@@ -31,11 +33,14 @@ def main(argv: list[str] | None = None) -> int:
             doc = (jobs[name].__doc__ or "").strip().splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
-    if not (args.job and args.data and args.output):
-        parser.error("JOB, DATA_FOLDER and OUTPUT_FOLDER are required")
+    if not (args.job and args.data and (args.output or args.explain)):
+        parser.error("JOB, DATA_FOLDER and OUTPUT_FOLDER (or --explain) are required")
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
+    if args.explain:
+        jobs[args.job](spark, args.data).explain("formatted")
+        return 0
     writer = jobs[args.job](spark, args.data).write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True)

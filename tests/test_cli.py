@@ -16,3 +16,9 @@ def test_runs_a_job_into_a_folder(spark, sf001):
     assert main(["big_venues", sf001, out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(os.path.join(sf001, "venues.parquet")).where(
         "venue_seats > 10000").count()
+
+
+def test_explain_prints_the_plan(sf001, capsys):
+    assert main(["edu_emails", sf001, "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "StringEndsWith(email,.edu)" in out
