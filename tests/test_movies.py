@@ -113,3 +113,15 @@ def test_most_rated_movies_bounds(spark, request, which):
             assert m not in got
     for m, est in got.items():
         assert exact[m] - 0.001 * n <= est <= exact[m]
+
+
+def test_bins_ignore_movies_below_the_minimum(spark):
+    # made-up ratings: movies 1-3 have 10 ratings each, movie 4 only 9 with an extreme mean
+    rows = []
+    for movie, value in ((1, 1.0), (2, 3.0), (3, 5.0)):
+        rows += [(u, movie, value if u % 2 else value - 0.5, u) for u in range(10)]
+    rows += [(u, 4, 0.5, u) for u in range(9)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    movie_list = spark.createDataFrame([(m, f"M{m}", "Drama") for m in (1, 2, 3, 4)], "movieId long, title string, genres string")
+    got = {r.movieId: r.rating_group for r in movies.rating_profile(movie_list, ratings).collect()}
+    assert got == {1: "bad", 2: "fine", 3: "good"}
