@@ -78,3 +78,15 @@ def test_review_upsert_keeps_the_newest_response(spark):
     rows = sorted((r.location_id, r.id, r.text) for r in store_rows(read_review_store(spark, store)).collect())
     assert rows == [("A", "a1", "new"), ("B", "b1", "")]
     assert read_review_store(spark, store).groupBy("location_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_rows_far_older_than_earlier_ones_are_not_dropped(spark):
+    landing, checkpoint, _ = _folders()
+    table = f"{new_database(spark, 'stream_test')}.stats"
+    schema = "userId long, movieId long, rating double, timestamp long"
+    _land(spark, [(1, 9, 5.0, 1_700_000_000)], schema, landing)
+    start_movie_rating_stats(spark, landing, table, checkpoint).awaitTermination()
+    _land(spark, [(2, 9, 1.0, 900_000_000)], schema, landing)  # rated years before the first row
+    start_movie_rating_stats(spark, landing, table, checkpoint).awaitTermination()
+    r = spark.table(table).collect()[0]
+    assert (r.rating_count, r.rating_mean) == (2, 3.0)
