@@ -60,3 +60,16 @@ def test_top_one_breaks_ties_by_smaller_key(spark):
     for n in (1, 3, 7):
         top = tickets.top_venues(events.repartition(n), k=1).collect()
         assert [(r.venue_id, r.events_hosted) for r in top] == [(1, 3)]
+
+
+def test_jobs_leave_session_settings_alone(spark, sf001):
+    def settings():
+        rows = spark.sql("SET").collect()
+        return {r.key: r.value for r in rows}
+
+    before = settings()
+    jobs = all_jobs()
+    for name in ("court_star_load", "movie_rating_profile", "votes_daily_share", "approx_most_rated_movies",
+                 "judge_outcome_profile", "show_episodes_flatten"):
+        jobs[name](spark, sf001).count()
+    assert settings() == before
