@@ -7,6 +7,7 @@ across files and lets the Parquet scan prune columns and push filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Column names and types of each raw input, as delivered.
 SCHEMAS: dict[str, str] = {
@@ -69,3 +70,30 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     """Read several raw tables; see :func:`read_table`."""
     return [read_table(spark, base, n) for n in names]
+
+
+def schema_report(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
+    """Compare the stored schema of each raw table in ``base`` with its
+    declared schema, one row per table and column.
+
+    Columns: ``table_name``, ``column_name``, ``declared_type``,
+    ``stored_type`` and ``status`` (``ok``, ``type_differs``, ``missing``
+    -- declared but not stored -- or ``extra`` -- stored but not declared).
+    Only Parquet footers are read, not the data.
+    """
+    rows = []
+    for name in names or list(SCHEMAS):
+        declared = {f.name: f.dataType.simpleString() for f in T.StructType.fromDDL(SCHEMAS[name]).fields}
+        stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(table_path(base, name)).schema.fields}
+        for column in [*declared, *[c for c in stored if c not in declared]]:
+            want, have = declared.get(column), stored.get(column)
+            if want is None:
+                status = "extra"
+            elif have is None:
+                status = "missing"
+            else:
+                status = "ok" if want == have else "type_differs"
+            rows.append((name, column, want, have, status))
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, declared_type string, stored_type string, status string"
+    )

@@ -45,3 +45,25 @@ def test_stack_by_name_fills_missing_columns(spark):
     b = spark.createDataFrame([(2,)], "id long")
     got = sorted(tuple(r) for r in stack_by_name([a, b, a]).collect())
     assert got == [(1, "x"), (1, "x"), (2, None)]
+
+
+def test_stored_tables_match_their_declared_schemas(spark, sf01, odd):
+    from quarry.sources.tables import SCHEMAS, schema_report
+
+    declared_columns = sum(len(ddl.split(", ")) for ddl in SCHEMAS.values())
+    for base in (sf01, odd):
+        report = schema_report(spark, base)
+        assert report.where("status <> 'ok'").count() == 0
+        assert report.count() == declared_columns
+
+
+def test_schema_report_flags_differences(spark):
+    from quarry.sources.tables import schema_report
+
+    folder = _scratch()
+    # made-up venues table with a changed type and an extra column
+    spark.createDataFrame([(1, "v", "c", "AZ", "100", 1)],
+                          "venue_id long, venue_name string, venue_city string, venue_state string, "
+                          "venue_seats string, extra int").write.parquet(os.path.join(folder, "venues.parquet"))
+    got = {(r.column_name, r.status) for r in schema_report(spark, folder, ["venues"]).collect()}
+    assert ("venue_seats", "type_differs") in got and ("extra", "extra") in got and ("venue_id", "ok") in got
