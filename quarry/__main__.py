@@ -2,6 +2,7 @@
 
     python -m quarry JOB DATA_FOLDER OUTPUT_FOLDER [--format parquet|csv|json]
     python -m quarry JOB DATA_FOLDER --explain
+    python -m quarry --check-schemas DATA_FOLDER
     python -m quarry --list
 
 The session comes from ``spark-submit`` or the local defaults.  The output
@@ -16,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from quarry.jobs import all_jobs
+from quarry.sources.tables import schema_report
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--explain", action="store_true", help="print the job's formatted plan instead of running it")
+    parser.add_argument("--check-schemas", metavar="DATA_FOLDER",
+                        help="compare the stored raw tables with their declared schemas and exit")
     args = parser.parse_args(argv)
     jobs = all_jobs()
     if args.list:
@@ -33,6 +37,12 @@ def main(argv: list[str] | None = None) -> int:
             doc = (jobs[name].__doc__ or "").strip().splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
+    if args.check_schemas:
+        spark = SparkSession.builder.appName("quarry-schemas").getOrCreate()
+        report = schema_report(spark, args.check_schemas)
+        differences = report.where("status <> 'ok'")
+        differences.show(truncate=False)
+        return 1 if differences.count() else 0
     if not (args.job and args.data and (args.output or args.explain)):
         parser.error("JOB, DATA_FOLDER and OUTPUT_FOLDER (or --explain) are required")
     if args.job not in jobs:

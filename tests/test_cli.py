@@ -22,3 +22,7 @@ def test_explain_prints_the_plan(sf001, capsys):
     assert main(["edu_emails", sf001, "--explain"]) == 0
     out = capsys.readouterr().out
     assert "Physical Plan" in out and "StringEndsWith(email,.edu)" in out
+
+
+def test_schema_check_passes_on_the_stored_tables(sf001):
+    assert main(["--check-schemas", sf001]) == 0
