@@ -3,7 +3,8 @@
 Jobs that write (star-schema loads, merges, streams) put their output under
 the folder named by the session's ``spark.checkpoint.dir``: on a cluster that
 setting points at shared storage every executor can reach.  Each call takes
-its own sub-folder, so reruns never collide and nothing is ever deleted.
+its own sub-folder, so reruns never collide; files are replaced only
+inside the tables a run created.
 """
 
 from __future__ import annotations
