@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import first_matching
-from quarry.session import new_run_folder
+from quarry.session import checkpointed, new_run_folder
 from quarry.sources.payloads import SHOW_SCHEMA, latest_per_key, parse_json, position_exploded, write_set_aside
 from quarry.sources.tables import read_table
 
@@ -97,6 +97,9 @@ def fetch_changes(payloads: DataFrame) -> DataFrame:
         F.when(eps.isNull(), F.lit(0)).otherwise(F.size(eps)).cast("bigint").alias("episodes"),
         F.xxhash64(F.transform(eps, lambda e: e["id"])).alias("signature"),
     ).distinct()
+    # One small row per fetch feeds two branches; store it once so the
+    # payloads are parsed in a single pass.
+    fetches = checkpointed(fetches)
     summary = F.struct("fetched_at", "episodes", "signature")
     latest = fetches.groupBy("show_id").agg(
         F.max_by(summary, F.col("fetched_at")).alias("latest"), F.count(F.lit(1)).alias("fetches")
