@@ -291,16 +291,22 @@ def judge_casetype_mix(cases: DataFrame) -> DataFrame:
     """Per judge id and case type: cases heard and the liberal share among
     those with a known outcome (null when none is known).
 
-    Figures are aggregated per judge name and case type first; only the
-    small per-judge key table is joined to them.
+    One aggregate per judge name and case type also keeps each pair's
+    smallest case id; that small table (stored once in the checkpoint
+    folder) gives both the judge ids and the result, so the export is read
+    once.
     """
     c = distinct_cases(cases, ["case_id", "judge_name", "casetype_id", "libcon_id"])
-    per_pair = c.groupBy("judge_name", "casetype_id").agg(
-        F.count(F.lit(1)).alias("cases"),
-        F.sum("libcon_id").alias("__liberal"),
-        F.count("libcon_id").alias("__known"),
+    per_pair = checkpointed(
+        c.groupBy("judge_name", "casetype_id").agg(
+            F.count(F.lit(1)).alias("cases"),
+            F.sum("libcon_id").alias("__liberal"),
+            F.count("libcon_id").alias("__known"),
+            F.min("case_id").alias("first_case_id"),
+        )
     )
-    return per_pair.join(judge_keys(cases), "judge_name", "inner").select(
+    keys = judge_keys_of(per_pair.select("judge_name", "first_case_id"))
+    return per_pair.join(keys, "judge_name", "inner").select(
         "judge_id", "casetype_id", "cases", ratio("__liberal", "__known").alias("liberal_share")
     )
 
