@@ -26,3 +26,13 @@ def test_explain_prints_the_plan(sf001, capsys):
 
 def test_schema_check_passes_on_the_stored_tables(sf001):
     assert main(["--check-schemas", sf001]) == 0
+
+
+def test_schema_check_fails_when_a_column_is_missing(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up movies table without its genres column
+    spark.createDataFrame([(1, "M")], "movieId long, title string").write.parquet(os.path.join(folder, "movies.parquet"))
+    from quarry.sources.tables import schema_report
+
+    got = {(r.column_name, r.status) for r in schema_report(spark, folder, ["movies"]).collect()}
+    assert got == {("movieId", "ok"), ("title", "ok"), ("genres", "missing")}
