@@ -12,6 +12,7 @@ notices.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -109,9 +110,9 @@ def words(text: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, the paragraph's number in the text, and its words; those without words are left out."""
+    """``doc_id``, ``text_hash``, the paragraph's number in the text, and its words; blank ones are left out."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.select("doc_id", "text_hash", "number", words(F.col("line")).alias("words")).where("size(words) > 0")
+    return lines.where("trim(line) != ''").select("doc_id", "text_hash", "number", words(F.col("line")).alias("words"))
 
 
 def examples(docs: DataFrame) -> DataFrame:
@@ -158,28 +159,32 @@ def learn(docs: DataFrame) -> LicenseModel:
     regression = LogisticRegression(regParam=1e-3, elasticNetParam=1.0, maxIter=30, family="multinomial")
     fitted = regression.fit(features.transform(rows.where("NOT held_out")).select("label", "features"))
     pipeline = PipelineModel([*stages, fitted])
-    best, lead = _lead(families)
-    unseen = pipeline.transform(rows.where("held_out")).withColumn("best", best).withColumn("lead", lead)
+    unseen = pipeline.transform(rows.where("held_out")).select("label", F.inline(_lead(families)))
     right = unseen.select((F.col("best") == F.col("label")).cast("double").alias("label"), array_to_vector(F.array("lead")).alias("features"))
     calibration = LogisticRegression(regParam=1e-2).fit(right)
     return LicenseModel(pipeline, families, float(calibration.coefficients[0]), float(calibration.intercept))
 
 
-def _lead(families: list[str]) -> tuple[Column, Column]:
-    """Number of the likeliest known family, and its log-odds against "unknown"."""
-    margins = vector_to_array("rawPrediction")
+def _lead(families: list[str]) -> Column:
+    """One struct in an array: ``best``, the likeliest known family's number, and ``lead``, its log-odds against "unknown"."""
     unknown = families.index(UNKNOWN)
-    known = F.array(*[F.struct(margins[i].alias("margin"), F.lit(i).alias("i")) for i in range(len(families)) if i != unknown])
-    best = F.array_max(known)
-    return best["i"], best["margin"] - margins[unknown]
+
+    def lead(margins: Column) -> Column:
+        known = [F.struct(margins[i].alias("margin"), F.lit(i).alias("i")) for i in range(len(families)) if i != unknown]
+        best = F.array_max(F.array(*known))
+        return F.struct(best["i"].alias("best"), (best["margin"] - margins[unknown]).alias("lead"))
+
+    return F.transform(F.array(vector_to_array("rawPrediction")), lead)
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """``doc_id``, ``text_hash``, paragraph ``number``, ``family`` and ``certainty`` of each confirmed statement."""
-    best, lead = _lead(model.families)
-    scored = model.pipeline.transform(paragraphs(docs)).select("doc_id", "text_hash", "number", "words", best.alias("best"), lead.alias("lead"))
+    # filtering inside the array scores each paragraph once; a later filter would be pushed down and score it again
+    least = math.log(CERTAIN / (1 - CERTAIN))
+    sure = F.filter(_lead(model.families), lambda found: found["lead"] * model.slope + model.offset >= least)
+    likely = model.pipeline.transform(paragraphs(docs)).select("doc_id", "text_hash", "number", "words", F.inline(sure))
     certainty = 1 / (1 + F.exp(-(F.col("lead") * model.slope + model.offset)))
-    likely = scored.withColumn("certainty", certainty).where(F.col("certainty") >= CERTAIN)
+    likely = likely.select("doc_id", "text_hash", "number", "words", "best", certainty.alias("certainty"))
     rows = [(model.families.index(f), f, n) for f, notices in NOTICES.items() if f != UNKNOWN for n in notices]
     notices = docs.sparkSession.createDataFrame(rows, "best int, family string, notice string")
     notices = notices.select("best", "family", F.array_distinct(words(F.col("notice"))).alias("notice"))
