@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,7 @@ from quarry.session import checkpointed
 SEQUENCE = 1024
 END_OF_DOCUMENT = 0
 GROUP_PIECES = 200_000
+LONG_SPACE = 50_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # how the byte-level vocabulary splits text before merging
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,6 +45,19 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def token_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """The text's ids.  White space too long for the split pattern is cut out as the one piece it would be."""
+    if len(text) < LONG_SPACE:
+        return tokenizer.encode_ordinary(text)
+    ids, at = [], 0
+    for space in re.finditer(rf"[^\S\x1c-\x1f]{{{LONG_SPACE},}}", text):
+        end = space.end() - (space.end() < len(text))  # the last one goes with the word after it
+        ids += tokenizer.encode_ordinary(text[at : space.start()])
+        ids += tokenizer._encode_single_piece(text[space.start() : end])
+        at = end
+    return ids + tokenizer.encode_ordinary(text[at:])
+
+
 def token_pieces(docs: DataFrame, ranks: bytes, sequence: int = SEQUENCE) -> DataFrame:
     """Each document's token ids, an end id after them, cut into pieces of ``sequence`` ids and a rest.
 
@@ -51,11 +66,11 @@ def token_pieces(docs: DataFrame, ranks: bytes, sequence: int = SEQUENCE) -> Dat
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
+        tokenizer = encoding(ranks)
         for batch in batches:
             rows, owners = [], []
             for row, text in enumerate(texts(batch)):
-                ids = np.array([*encode(text.decode()), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*token_ids(tokenizer, text.decode()), END_OF_DOCUMENT], "<u4")
                 for start in range(0, len(ids), sequence):
                     piece = ids[start : start + sequence]
                     rows.append((start, len(piece), crc32(piece.tobytes()), len(ids)))
