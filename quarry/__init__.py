@@ -13,7 +13,7 @@ Subpackages:
   payloads, catalog tables, JDBC).
 * ``functions`` -- column expressions (percentages, NaN handling, time).
 * ``operators`` -- reusable table operators (de-duplication, top-k, dense
-  keys, equal-width bins, profiling, constraint checks, sketches).
+  keys, equal-width bins, profiling, constraint checks).
 * ``plans``     -- the analytic jobs, one module per subject area.
 * ``streaming`` -- Structured Streaming versions of the running totals.
 * ``jobs``      -- the registry of named jobs; ``python -m quarry`` runs one.

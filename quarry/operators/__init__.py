@@ -5,7 +5,6 @@ from quarry.operators.dedup import drop_copies, stack_by_name
 from quarry.operators.encoding import dense_index, equal_width_bins, equal_width_labels, surrogate_key
 from quarry.operators.ordering import first_row, head_and_tail, top_k
 from quarry.operators.profiling import column_profile, table_profile
-from quarry.operators.sketches import frequent_items
 
 __all__ = [
     "column_profile",
@@ -16,7 +15,6 @@ __all__ = [
     "equal_width_labels",
     "first_row",
     "flag_violations",
-    "frequent_items",
     "head_and_tail",
     "stack_by_name",
     "surrogate_key",

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 def drop_copies(df: DataFrame, key: list[str], columns: list[str] | None = None) -> DataFrame:
     """One row per ``key`` where rows equal in ``key`` are exact copies.
 
-    Project to ``columns`` (which must include the key) first, so the
-    shuffle carries only what later steps read.  The de-duplication is an
-    aggregate with a map-side partial step, so a key repeated many times
-    leaves each map task as a single row.
+    Projects to ``columns`` and the key first, so the shuffle carries only
+    what later steps read.  Copies agree in every column, so this is a plain
+    ``distinct``: a hash aggregate with a map-side partial step, through which
+    later filters on any column reach the scan.
     """
     if columns is not None:
         missing = [k for k in key if k not in columns]
         df = df.select(*columns, *missing)
-    return df.dropDuplicates(key)
+    return df.distinct()
 
 
 def stack_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -88,6 +88,24 @@ def still_good(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def rating_gap(listings: DataFrame, latest: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per search location and term: the mean rating of its businesses' latest
+    listings next to the mean of all their latest fetched reviews.
+
+    A business counts once however many searches list it; unknown ratings are
+    left out, and a business without reviews still counts in the first mean.
+    """
+    listed = listings.where(F.col("id").isNotNull()).select("location", "term", "id").distinct()
+    totals = reviews.groupBy(F.col("location_id").alias("id")).agg(
+        F.sum("rating").alias("total"), F.count("rating").alias("known")
+    )
+    joined = listed.join(latest.select("id", "rating"), "id", "left").join(totals, "id", "left")
+    return joined.groupBy("location", "term").agg(
+        F.avg("rating").alias("listed_rating"),
+        F.try_divide(F.sum("total"), F.sum("known")).alias("review_rating"),
+    )
+
+
 def fetch_coverage(listings: DataFrame, responses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per search location and term: distinct businesses listed, how many
     have any stored review response (errors included), and how many reviews
@@ -139,6 +157,12 @@ def business_still_good(spark: SparkSession, base: str) -> DataFrame:
     return still_good(reviews, listings)
 
 
+def location_rating_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Mean listed rating next to mean fetched review rating, per location and term."""
+    listings = search_listings(read_table(spark, base, "search_payloads"))
+    return rating_gap(listings, latest_listings(listings), review_rows(read_table(spark, base, "review_payloads")))
+
+
 def review_fetch_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per location and term: businesses listed, fetched and their reviews."""
     responses = read_table(spark, base, "review_payloads")
@@ -200,3 +224,10 @@ n AS (SELECT location_id AS id, COUNT(*) AS n FROM ({_REVIEWS_SQL}) GROUP BY loc
 SELECT location, term, COUNT(*) AS businesses, COUNT(f.id) AS fetched, CAST(COALESCE(SUM(n.n), 0) AS BIGINT) AS reviews
 FROM b LEFT JOIN f USING (id) LEFT JOIN n USING (id) GROUP BY location, term
 """
+
+LOCATION_RATING_GAP_SQL = f"""
+WITH l AS (SELECT DISTINCT location, term, id FROM ({BUSINESS_SEARCH_FLATTEN_SQL}) WHERE id IS NOT NULL),
+r AS (SELECT location_id AS id, SUM(rating) AS total, COUNT(rating) AS known FROM ({_REVIEWS_SQL}) GROUP BY 1)
+SELECT l.location, l.term, AVG(b.rating) AS listed_rating, SUM(r.total) / SUM(r.known) AS review_rating
+FROM l LEFT JOIN ({_LATEST_LISTING_SQL}) b USING (id) LEFT JOIN r USING (id) GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import percent, ratio
@@ -179,6 +179,41 @@ def _checked(rules: TableRules, df: DataFrame, limit: int) -> tuple[DataFrame, D
     return good, bad
 
 
+def _one_row_per_judge(star: StarSchema, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The judges table and its rejects: of each judge's rows that break no
+    not-null or length rule, the one with the smallest case id is kept, so that
+    every case finds its judge even if the export names two parties."""
+    columns = list(JUDGES.columns)
+    rows = star.combinations.join(star.keys, "judge_name", "inner")
+    flagged = flag_violations(rows, key=None, not_null=list(JUDGES.not_null), max_length=list(JUDGES.max_length), limit=limit)
+    order = Window.partitionBy("judge_id").orderBy(F.size("violations") > 0, "first_case_id", *columns)
+    ranked = checkpointed(flagged.withColumn("place", F.row_number().over(order)))
+    good = (F.size("violations") == 0) & (F.col("place") == 1)
+    repeated = F.when(F.size("violations") == 0, F.array(F.lit(f"primary_key:{JUDGES.key}"))).otherwise(F.col("violations"))
+    rejects = ranked.where(~good).select(
+        F.lit(JUDGES.name).alias("table_name"), repeated.alias("violations"), F.to_json(F.struct(*columns)).alias("row_json")
+    )
+    return ranked.where(good).select(*columns), rejects
+
+
+def judge_years(cases: DataFrame) -> DataFrame:
+    """Per judge id: name, first and last decision year, distinct years with a
+    case, and cases per such year."""
+    own = distinct_cases(cases, ["case_id", "judge_name", "case_year"])
+    years = own.groupBy("judge_name").agg(
+        F.min("case_year").alias("first_year"),
+        F.max("case_year").alias("last_year"),
+        F.count_distinct("case_year").alias("years_active"),
+        F.count(F.lit(1)).alias("cases"),
+        F.min("case_id").alias("first_case_id"),
+    )
+    numbered = dense_index(checkpointed(years), "first_case_id", "judge_id")
+    return numbered.select(
+        "judge_id", "judge_name", "first_year", "last_year", "years_active",
+        (F.col("cases") / F.col("years_active")).alias("cases_per_active_year"),
+    )
+
+
 def load_star(spark: SparkSession, star: StarSchema, database: str, limit: int = LENGTH_LIMIT) -> dict[str, str]:
     """Check the star tables and write them into ``database``.
 
@@ -194,7 +229,7 @@ def load_star(spark: SparkSession, star: StarSchema, database: str, limit: int =
     for rules, df in ((CASES, star.cases), (JUDGES, star.judges), (CASETYPE, star.casetype)):
         name = f"{database}.{rules.name}"
         create_table(spark, name, rules.ddl)
-        good, bad = _checked(rules, df, limit)
+        good, bad = _one_row_per_judge(star, limit) if rules is JUDGES else _checked(rules, df, limit)
         overwrite_table(good, name)
         rejects.append(bad)
         names[rules.name] = name
@@ -205,18 +240,6 @@ def load_star(spark: SparkSession, star: StarSchema, database: str, limit: int =
     return names
 
 
-def distinct_judges_in_casetype(star: StarSchema, casetype_name: str) -> DataFrame:
-    """One row: distinct judge ids among cases whose case type has ``casetype_name``.
-
-    The name is matched exactly; the matching ids filter the fact with a
-    semi join.  0 when no case has that type.
-    """
-    ids = star.casetype.where(F.col("casetype_name") == F.lit(casetype_name)).select("casetype_id")
-    return star.cases.join(ids, "casetype_id", "left_semi").agg(
-        F.count_distinct("judge_id").alias("distinct_judges")
-    )
-
-
 def outcome_rollup(cases: DataFrame) -> DataFrame:
     """Per party and case category: cases with a known outcome, liberal
     decisions, and the whole-number liberal percentage (ties to even).
@@ -367,7 +390,13 @@ def court_constraint_report(spark: SparkSession, base: str) -> DataFrame:
 
 def judges_in_casetype(spark: SparkSession, base: str, casetype_name: str = "criminal court motions") -> DataFrame:
     """Distinct judges who heard cases of the named type."""
-    return distinct_judges_in_casetype(star_schema(_cases(spark, base)), casetype_name)
+    named = _cases(spark, base).where(F.col("casetype_name") == F.lit(casetype_name))
+    return named.agg(F.count_distinct("judge_name").alias("distinct_judges"))
+
+
+def judge_tenure(spark: SparkSession, base: str) -> DataFrame:
+    """Years active and cases per active year of every judge."""
+    return judge_years(_cases(spark, base))
 
 
 def court_outcome_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -496,3 +525,11 @@ SELECT k.judge_id, c.casetype_id, COUNT(*) AS cases,
        CAST(SUM(c.libcon_id) AS DOUBLE) / NULLIF(COUNT(c.libcon_id), 0) AS liberal_share
 FROM c JOIN ({_JUDGE_KEYS_SQL}) k USING (judge_name) GROUP BY 1, 2
 """
+
+JUDGE_TENURE_SQL = """
+WITH c AS (SELECT DISTINCT case_id, judge_name, case_year FROM case_records)
+SELECT ROW_NUMBER() OVER (ORDER BY MIN(case_id)) - 1 AS judge_id, judge_name, MIN(case_year) AS first_year,
+       MAX(case_year) AS last_year, COUNT(DISTINCT case_year) AS years_active,
+       COUNT(*) / COUNT(DISTINCT case_year) AS cases_per_active_year
+FROM c GROUP BY judge_name
+"""

@@ -16,11 +16,11 @@ from quarry.operators import (
     column_profile,
     equal_width_labels,
     first_row,
-    frequent_items,
     head_and_tail,
     stack_by_name,
+    top_k,
 )
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_stored, read_table
 
 MEAN_LABELS = ["bad", "fine", "good"]
 SPREAD_LABELS = ["agreement", "average", "controversial"]
@@ -266,8 +266,7 @@ def title_match_history(spark: SparkSession, base: str, pattern: str = "^Dredd")
 
 def movie_table_profile(spark: SparkSession, base: str) -> DataFrame:
     """Shape and missing values of the movies and ratings tables."""
-    movies, ratings = _read(spark, base)
-    return table_shapes({"movies": movies, "ratings": ratings})
+    return table_shapes({name: read_stored(spark, base, name) for name in ("movies", "ratings")})
 
 
 def movies_head_tail(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
@@ -313,8 +312,15 @@ def approx_rating_quantiles(spark: SparkSession, base: str, min_count: int = 10)
 
 
 def approx_most_rated_movies(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """The most-rated movies found in one pass over all stored rating rows."""
-    return frequent_items(read_table(spark, base, "ratings"), "movieId", k=k, epsilon=0.001)
+    """Up to ``k`` movies that each hold at least one in ``2 * k`` of all stored rating rows.
+
+    The counts are exact: one per movie leaves each task, which costs no more
+    than an estimate would.
+    """
+    counts = read_table(spark, base, "ratings").groupBy("movieId").agg(F.count(F.lit(1)).alias("count_estimate"))
+    total = counts.agg((F.sum("count_estimate") / (2 * k)).alias("least"))
+    frequent = counts.join(F.broadcast(total), F.col("count_estimate") >= F.col("least")).drop("least")
+    return top_k(frequent, k, [F.desc("count_estimate"), F.asc("movieId")])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import nan_to_null, on_or_after, text_to_date
@@ -137,21 +137,56 @@ def fixed_date_trades(prices: DataFrame, buy: str, sell: str, amount: float) ->
     )
 
 
-def yearly_hold_trades(prices: DataFrame, first_year: int, last_year: int, hold_years: int, amount: float) -> DataFrame:
-    """Trades per symbol and year Y in ``[first_year, last_year]`` that has
-    rows in Y and Y + ``hold_years``: bought on the earliest date of Y, sold
-    on the latest date of Y + ``hold_years``."""
-    days = daily_prices(prices, ["symbol", "Date"]).withColumn("year", F.year("Date"))
-    bounds = days.groupBy("symbol", "year").agg(F.min("Date").alias("first_day"), F.max("Date").alias("last_day"))
-    buys = bounds.where(F.col("year").between(first_year, last_year)).select(
-        "symbol", "year", F.col("first_day").alias("buy_date")
+def yearly_holdings(prices: DataFrame, first_year: int, last_year: int, hold_years: int, amount: float) -> DataFrame:
+    """Value of ``amount`` per symbol and year Y in ``[first_year, last_year]``
+    that has rows in Y and Y + ``hold_years``: bought at the open of the first
+    day of Y, sold at the close of the last day of Y + ``hold_years``.
+
+    One aggregate per symbol and year gives both days with their prices; the
+    small result is joined to itself.
+    """
+    years = daily_prices(prices, ["symbol", "Date", "Open", "Close"]).groupBy("symbol", F.year("Date").alias("year")).agg(
+        F.min("Date").alias("buy_date"),
+        F.min_by("Open", "Date").alias("buy_open"),
+        F.max("Date").alias("sell_date"),
+        F.max_by("Close", "Date").alias("sell_close"),
     )
-    sells = bounds.select("symbol", (F.col("year") - hold_years).alias("year"), F.col("last_day").alias("sell_date"))
-    return buys.join(sells, ["symbol", "year"], "inner").select(
-        "symbol", "buy_date", "sell_date", F.lit(float(amount)).alias("amount")
+    buys = years.where(F.col("year").between(first_year, last_year)).select("symbol", "year", "buy_date", "buy_open")
+    sells = years.select("symbol", (F.col("year") - hold_years).alias("year"), "sell_date", "sell_close")
+    value = F.try_divide(F.lit(float(amount)), F.col("buy_open")) * F.col("sell_close")
+    return buys.join(sells, ["symbol", "year"]).select(
+        "symbol", "buy_date", "sell_date", "buy_open", "sell_close", value.alias("final_value")
     )
 
 
+def max_drawdown(prices: DataFrame) -> DataFrame:
+    """Per symbol, the largest fall from a running peak close to a later close,
+    as a fraction of the peak, with the days and closes of both.
+
+    Closes that are missing or not above 0 are left out.  Of equal falls the
+    earliest counts, and of equal peaks too; without any fall the fraction is 0
+    and the rest null.
+    """
+    closes = daily_prices(prices, ["symbol", "Date", "Close"]).where("Close > 0 AND Close < double('Infinity')")
+    so_far = Window.partitionBy("symbol").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
+    # the largest close so far, of equal ones the earliest
+    peak = F.max(F.struct("Close", (-F.unix_date("Date")).alias("age"))).over(so_far)
+    falls = closes.withColumn("peak", peak).withColumn("fall", (F.col("peak.Close") - F.col("Close")) / F.col("peak.Close"))
+    day = F.struct(
+        F.date_from_unix_date((-F.col("peak.age")).cast("int")).alias("peak_date"),
+        F.col("peak.Close").alias("peak_close"),
+        F.col("Date").alias("trough_date"),
+        F.col("Close").alias("trough_close"),
+    )
+    worst = falls.groupBy("symbol").agg(
+        F.max("fall").alias("max_drawdown"),
+        F.max_by(day, F.struct("fall", -F.unix_date("Date"))).alias("day"),
+    )
+    fell = F.col("max_drawdown") > 0
+    parts = [F.when(fell, F.col(f"day.{c}")).alias(c) for c in ("peak_date", "peak_close", "trough_date", "trough_close")]
+    return worst.select("symbol", "max_drawdown", *parts)
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 
@@ -188,16 +223,20 @@ def stock_holding_value(spark: SparkSession, base: str, amount: float = 1000, bu
                         sell: str = "2019-12-31") -> DataFrame:
     """Per symbol, the final value of ``amount`` bought at ``buy``'s open and sold at ``sell``'s close."""
     prices = _prices(spark, base)
-    valued = value_of_trades(prices, fixed_date_trades(prices, buy, sell, amount))
+    traded = prices.where(F.col("Date").isin(buy, sell))
+    valued = value_of_trades(traded, fixed_date_trades(prices, buy, sell, amount))
     return valued.select("symbol", "buy_open", "sell_close", "shares", "final_value")
 
 
 def holding_value_trades(spark: SparkSession, base: str, amount: float = 1000, first_year: int = 1998,
                          last_year: int = 2016, hold_years: int = 5) -> DataFrame:
     """Final value of ``amount`` held ``hold_years`` years from each symbol's yearly first trading day."""
-    prices = _prices(spark, base)
-    valued = value_of_trades(prices, yearly_hold_trades(prices, first_year, last_year, hold_years, amount))
-    return valued.select("symbol", "buy_date", "sell_date", "buy_open", "sell_close", "final_value")
+    return yearly_holdings(_prices(spark, base), first_year, last_year, hold_years, amount)
+
+
+def stock_max_drawdown(spark: SparkSession, base: str) -> DataFrame:
+    """Largest fall from a running peak close per symbol."""
+    return max_drawdown(_prices(spark, base))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -265,3 +304,15 @@ SELECT t.symbol, t.buy_date, t.sell_date, b.Open AS buy_open, e.Close AS sell_cl
 FROM t LEFT JOIN p b ON b.symbol = t.symbol AND b.d = t.buy_date
        LEFT JOIN p e ON e.symbol = t.symbol AND e.d = t.sell_date
 """
+
+STOCK_MAX_DRAWDOWN_SQL = f"""
+WITH d AS (SELECT symbol, d, Close FROM ({_DAILY_SQL}) WHERE Close > 0 AND Close < CAST('inf' AS DOUBLE)),
+p AS (SELECT *, MAX(Close) OVER (PARTITION BY symbol ORDER BY d) AS peak FROM d),
+w AS (SELECT *, (peak - Close) / peak AS fall,
+             ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY (peak - Close) / peak DESC, d) AS n FROM p)
+SELECT symbol, fall AS max_drawdown,
+       CASE WHEN fall > 0 THEN (SELECT MIN(d) FROM d WHERE d.symbol = w.symbol AND d.Close = w.peak) END AS peak_date,
+       CASE WHEN fall > 0 THEN peak END AS peak_close, CASE WHEN fall > 0 THEN d END AS trough_date,
+       CASE WHEN fall > 0 THEN Close END AS trough_close
+FROM w WHERE n = 1
+"""

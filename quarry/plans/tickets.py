@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions import month_start
 from quarry.operators import column_profile, drop_copies, stack_by_name, table_profile, top_k
 from quarry.sources.catalog import create_table, merge_new_keys
-from quarry.sources.tables import SCHEMAS, read_table
+from quarry.sources.tables import SCHEMAS, read_stored, read_table
 
 MONEY = "decimal(22,2)"
 
@@ -96,8 +96,8 @@ def seller_commission(sales: DataFrame) -> DataFrame:
 
 
 def top_sellers(sales: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` sellers with the largest commission; null totals rank last, ties to the smaller id."""
-    return top_k(seller_commission(sales), k, [F.desc_nulls_last("total_com"), F.asc("seller_id")])
+    """The ``k`` sellers with the largest commission; null totals rank first, ties go to the smaller id."""
+    return top_k(seller_commission(sales), k, [F.desc_nulls_first("total_com"), F.asc("seller_id")])
 
 
 def sellers_over(sales: DataFrame, threshold: float = 4000) -> DataFrame:
@@ -356,14 +356,15 @@ def catalog_column_report(tables: dict[str, DataFrame]) -> DataFrame:
     return stack_by_name(parts)
 
 
-def buyers_per_event_estimate(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
+def buyers_per_event_estimate(sales: DataFrame, log_size: int = 12) -> DataFrame:
     """Estimated distinct non-null buyers per event; 0 when an event has no known buyer.
 
-    One HyperLogLog++ sketch per event and task, merged across tasks; no
-    de-duplication or buyer shuffle is needed.  ``rsd`` 0.02 gives 4096
-    registers (about 1.6% standard error, exact-like for small counts).
+    One HyperLogLog sketch per event and task, merged across tasks; a sketch
+    holds the few buyers of a small event as a short list and only grows to
+    ``2 ** log_size`` registers (about 1.6% standard error) for large ones.
     """
-    return sales.groupBy("event_id").agg(F.approx_count_distinct("buyer_id", rsd).alias("buyers_estimate"))
+    sketch = F.hll_sketch_agg("buyer_id", F.lit(log_size))
+    return sales.groupBy("event_id").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("buyers_estimate"))
 
 
 SALES_TABLE_DDL = (
@@ -501,12 +502,12 @@ def ticket_sales_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 def ticket_table_profile(spark: SparkSession, base: str) -> DataFrame:
     """Row and column counts of the four ticket tables."""
-    return catalog_table_report({t: _t(spark, base, t) for t in TICKET_TABLES})
+    return catalog_table_report({t: read_stored(spark, base, t) for t in TICKET_TABLES})
 
 
 def ticket_column_profile(spark: SparkSession, base: str) -> DataFrame:
     """Position, type and null count of every ticket-table column."""
-    return catalog_column_report({t: _t(spark, base, t) for t in TICKET_TABLES})
+    return catalog_column_report({t: read_stored(spark, base, t) for t in TICKET_TABLES})
 
 
 def approx_buyers_per_event(spark: SparkSession, base: str) -> DataFrame:
@@ -540,7 +541,7 @@ FROM (SELECT DISTINCT sale_id, seller_id, commission FROM ticket_sales) GROUP BY
 """
 
 TOP_SELLERS_BY_COMMISSION_SQL = (
-    f"SELECT * FROM ({_SELLER_COMMISSION_SQL}) ORDER BY total_com DESC NULLS LAST, seller_id LIMIT 5"
+    f"SELECT * FROM ({_SELLER_COMMISSION_SQL}) ORDER BY total_com DESC NULLS FIRST, seller_id LIMIT 5"
 )
 
 SELLERS_OVER_COMMISSION_SQL = f"SELECT * FROM ({_SELLER_COMMISSION_SQL}) WHERE total_com > 4000"

@@ -9,8 +9,11 @@ instead of silently turning into an all-null document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
@@ -40,12 +43,17 @@ def parse_json(df: DataFrame, schema_ddl: str, *, payload: str = "payload", out:
     """Parse the JSON text column ``payload`` into struct column ``out``.
 
     Adds boolean column ``json_ok``: false when the text is not valid JSON
-    (truncated bodies and the like).  The payload text column is kept so
-    rejected rows can be stored as they arrived.
+    (truncated bodies and the like).  A single value of another type than
+    declared does not spoil its document: values are read as text and then
+    converted, whole numbers also from ``"30"`` or ``4.0``, and what cannot be
+    converted is null.  The payload text column is kept so rejected rows can be
+    stored as they arrived.
     """
+    declared = T.StructType.fromDDL(schema_ddl)
+    as_text = T.StructType([*_retyped(declared, lambda _: T.StringType()).fields, T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(
         F.col(payload),
-        f"{schema_ddl}, {CORRUPT} STRING",
+        as_text,
         {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"},
     )
     tmp = "__parsed"
@@ -53,9 +61,19 @@ def parse_json(df: DataFrame, schema_ddl: str, *, payload: str = "payload", out:
     struct_type = df.schema[tmp].dataType
     fields = [f.name for f in struct_type.fields if f.name != CORRUPT]
     ok = F.col(tmp).isNotNull() & F.col(f"{tmp}.{CORRUPT}").isNull()
-    return df.withColumn(out, F.struct(*[F.col(f"{tmp}.{name}").alias(name) for name in fields])).withColumn(
-        "json_ok", ok
-    ).drop(tmp)
+    texts = F.struct(*[F.col(f"{tmp}.{name}").alias(name) for name in fields])
+    # whole numbers by way of decimals, which take "4.0" and keep every digit of an id
+    numbers = _retyped(declared, lambda kind: T.DecimalType(38, 6) if isinstance(kind, T.LongType) else kind)
+    return df.withColumn(out, texts.try_cast(numbers).try_cast(declared)).withColumn("json_ok", ok).drop(tmp)
+
+
+def _retyped(kind: T.DataType, change: Callable[[T.DataType], T.DataType]) -> T.DataType:
+    """``kind`` with ``change`` applied to every type that is no struct or array."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _retyped(f.dataType, change)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_retyped(kind.elementType, change))
+    return change(kind)
 
 
 def write_set_aside(rows: DataFrame, folder: str) -> str:

@@ -67,6 +67,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def read_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read table ``name`` as it is stored, with whatever columns and types its files have."""
+    return spark.read.parquet(table_path(base, name))
+
+
 def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     """Read several raw tables; see :func:`read_table`."""
     return [read_table(spark, base, n) for n in names]

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ CASES = [
     ("liberal_share_by_year", "LIBERAL_SHARE_BY_YEAR_SQL"),
     ("judge_outcome_profile", "JUDGE_OUTCOME_PROFILE_SQL"),
     ("judge_casetype_outcomes", "JUDGE_CASETYPE_OUTCOMES_SQL"),
+    ("judge_tenure", "JUDGE_TENURE_SQL"),
 ]
 
 
@@ -58,12 +61,13 @@ def test_load_routes_rule_breakers_to_rejects(spark):
     database = new_database(spark, "court_test")
     names = court.load_star(spark, star, database)
     assert sorted(r.case_id for r in spark.table(names["cases"]).collect()) == [1, 2, 3, 4]
-    assert spark.table(names["judges"]).count() == 0
+    # one row for each judge with a valid one, so that cases 1 and 2 find Ann
+    assert [(r.judge_id, r.judge_name, r.party_name) for r in spark.table(names["judges"]).collect()] == [(0, "Ann", "P1")]
     assert spark.table(names["casetype"]).count() == 2
     rejects = spark.table(names["rejects"]).where("table_name = 'judges'").collect()
-    assert len(rejects) == 4
+    assert sorted(json.loads(r.row_json).get("party_name") or "" for r in rejects) == ["", "P1", "P2"]
     court.load_star(spark, star, database)  # a second run leaves the same tables
-    assert spark.table(names["cases"]).count() == 4 and spark.table(names["rejects"]).count() == 4
+    assert spark.table(names["cases"]).count() == 4 and spark.table(names["rejects"]).count() == 3
 
 
 def test_rollup_rounds_half_to_even_and_drops_null_party(spark):

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import equal_width_bins, frequent_items
+from quarry.operators import equal_width_bins
 from quarry.plans import movies
 from quarry.sources.tables import read_table
 from tests.support import assert_same, duck
@@ -81,23 +81,6 @@ def test_quantiles_within_rank_tolerance(spark, request, which):
     assert checked > 0
 
 
-def test_frequent_items_bounds(spark):
-    # made-up skewed stream: item i appears (50 - i) ** 2 times
-    rows = [(i,) for i in range(50) for _ in range((50 - i) ** 2)]
-    df = spark.createDataFrame(rows, "m long").repartition(5)
-    n = len(rows)
-    exact = pd.Series([r[0] for r in rows]).value_counts()
-    got = {r.m: r.count_estimate for r in frequent_items(df, "m", k=10, epsilon=0.01).collect()}
-    assert len(got) <= 10
-    for item, c in exact.items():
-        if c > n / 10:
-            assert item in got
-        if c < n / 20:
-            assert item not in got
-    for item, est in got.items():
-        assert exact[item] - 0.01 * n <= est <= exact[item]
-
-
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_most_rated_movies_bounds(spark, request, which):
     base = request.getfixturevalue(which)

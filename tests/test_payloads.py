@@ -16,6 +16,7 @@ CASES = [
     (businesses, "business_reviews_flatten", "BUSINESS_REVIEWS_FLATTEN_SQL"),
     (businesses, "business_still_good", "BUSINESS_STILL_GOOD_SQL"),
     (businesses, "review_fetch_coverage", "REVIEW_FETCH_COVERAGE_SQL"),
+    (businesses, "location_rating_gap", "LOCATION_RATING_GAP_SQL"),
 ]
 
 
@@ -48,6 +49,26 @@ def test_latest_valid_document_and_first_match(spark):
     assert counts[1].last_airdate == dt.date(2003, 3, 3)
 
 
+def test_unexpected_value_types_do_not_spoil_a_document(spark):
+    # made-up documents: numbers as text and with decimals, an unusable number, a truncated body
+    episode = '{"_embedded": {"episodes": [{"season": "1", "number": 1.0, "runtime": %s, "airdate": "2001-01-01"}]}}'
+    rows = [(i, dt.datetime(2024, 1, 1), episode % runtime) for i, runtime in enumerate(('"30"', "30.5", '"long"', "{"))]
+    valid, invalid = shows.parse_shows(_shows(spark, rows))
+    got = {r.show_id: r.doc._embedded.episodes[0] for r in valid.collect()}
+    assert {i: (e.season, e.number, e.runtime) for i, e in got.items()} == {0: (1, 1, 30), 1: (1, 1, 30), 2: (1, 1, None)}
+    assert [r.show_id for r in invalid.collect()] == [3]
+
+
+def test_rating_gap_counts_each_business_once(spark):
+    listings = spark.createDataFrame(
+        [("L", "taco", "a"), ("L", "taco", "a"), ("L", "taco", "b"), ("M", "taco", "c")], "location string, term string, id string"
+    )
+    latest = spark.createDataFrame([("a", 4.0), ("b", 2.0), ("c", None)], "id string, rating double")
+    reviews = spark.createDataFrame([("a", 5), ("a", 5), ("a", None), ("b", 2)], "location_id string, rating long")
+    got = {r.location: (r.listed_rating, r.review_rating) for r in businesses.rating_gap(listings, latest, reviews).collect()}
+    assert got == {"L": (3.0, 4.0), "M": (None, None)}
+
+
 def test_error_responses_are_set_aside(spark):
     rows = [
         ("b1", dt.datetime(2024, 1, 1), '{"reviews": [{"id": "r1", "rating": 4, "text": ""}]}'),

@@ -13,6 +13,7 @@ CASES = [
     ("stock_yearly_summary", "STOCK_YEARLY_SUMMARY_SQL"),
     ("stock_holding_value", "STOCK_HOLDING_VALUE_SQL"),
     ("holding_value_trades", "HOLDING_VALUE_TRADES_SQL"),
+    ("stock_max_drawdown", "STOCK_MAX_DRAWDOWN_SQL"),
 ]
 
 
@@ -46,3 +47,19 @@ def test_missing_trade_dates_give_null_not_errors(spark):
     assert got[dt.date(2000, 1, 3)].final_value == pytest.approx(1000 / 10 * 12)
     assert got[dt.date(1990, 1, 2)].final_value is None
     assert got[dt.date(2000, 1, 4)].shares is None
+
+
+def test_drawdown_takes_the_earliest_of_ties_and_skips_bad_closes(spark):
+    def day(symbol, date, close):
+        return (symbol, date, 1.0, 1.0, 1.0, close, 1)
+
+    rows = [
+        day("A", "2020-01-01", 10.0), day("A", "2020-01-02", 10.0), day("A", "2020-01-03", 5.0),
+        day("A", "2020-01-03", 5.0),  # a copy
+        day("A", "2020-01-06", float("nan")), day("A", "2020-01-07", 0.0), day("A", "2020-01-08", 5.0),
+        day("B", "2020-01-01", 1.0), day("B", "2020-01-02", 2.0),
+        day("C", "2020-01-01", float("nan")),
+    ]
+    got = {r.symbol: tuple(r)[1:] for r in stocks.max_drawdown(_prices(spark, rows)).collect()}
+    fall = (0.5, dt.date(2020, 1, 1), 10.0, dt.date(2020, 1, 3), 5.0)
+    assert got == {"A": fall, "B": (0.0, None, None, None, None)}

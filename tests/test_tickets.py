@@ -50,13 +50,13 @@ def test_buyer_estimates_within_tolerance(spark, request, which):
     assert sum(errs) / len(errs) <= 0.05
 
 
-def test_top_sellers_put_null_totals_last(spark):
+def test_top_sellers_put_null_totals_first(spark):
     rows = [(1, 10, 5.0), (2, 11, None), (3, 12, 9.0), (4, 12, 9.0)]
     sales = spark.createDataFrame(rows, "sale_id long, seller_id long, c double").select(
         "sale_id", "seller_id", F.col("c").cast("decimal(12,2)").alias("commission"))
     top = tickets.top_sellers(sales, 3).collect()
-    assert [r.seller_id for r in top] == [12, 10, 11]
-    assert top[2].total_com is None and top[2].avg_com is None
+    assert [r.seller_id for r in top] == [11, 12, 10]
+    assert top[0].total_com is None and top[0].avg_com is None
 
 
 def test_merge_sales_inserts_new_keys_only(spark):
