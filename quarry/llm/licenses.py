@@ -141,6 +141,7 @@ def examples(docs: DataFrame) -> DataFrame:
         F.when(F.col("copy") % 2 == 0, F.col("around")).otherwise(F.slice("around", 1, 3)).alias("around"),
     )
     licensed = inside.select("family", F.concat("notice", "around").alias("words"))
+    licensed = licensed.unionByName(notices.select("family", F.col("notice").alias("words")))
     both = licensed.unionByName(plain.select(F.lit(UNKNOWN).alias("family"), "words"))
     return both.withColumn("held_out", F.pmod(F.xxhash64("words"), F.lit(4)) == 0)
 
