@@ -106,7 +106,8 @@ class LicenseModel:
 
 def words(text: Column) -> Column:
     """Lower-cased runs of letters, digits and inner dots and hyphens."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
+    # possessive, so that a word of any length is matched without recursion
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++(?:[.-][\p{L}\p{N}]++)*+"), F.lit(0))
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:

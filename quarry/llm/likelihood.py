@@ -197,7 +197,8 @@ def _document_parts(docs: DataFrame, frequent: dict[bytes, tuple[int, float, flo
                     rate = frequent.get(word, zero)
                     known, base, marginal = known + n * rate[0], base + n * rate[1], marginal + n * rate[2]
                 owners += [row] * (1 + len(rare))
-                keys += [None, *(_key(word) for word, _ in rare)]
+                # the sums' row has no word to join: its key only spreads such rows, and its n is 0
+                keys += [row, *(_key(word) for word, _ in rare)]
                 counts += [0, *(n for _, n in rare)]
                 sums += [(1, words.total(), int(known), base, marginal), *[(0, 0, 0, 0.0, 0.0)] * len(rare)]
             rows = batch.select(["doc_id", "text_hash"]).take(pa.array(owners, pa.int64()))

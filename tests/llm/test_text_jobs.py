@@ -302,6 +302,7 @@ def test_licences_are_named_and_others_left_alone(spark):
         (200, _text(1, 30) + "\nReleased under the MIT License.\n" + _text(2, 30)),
         (201, "This program is licensed under the Apache License, Version 2.0 and comes as it is"),
         (202, "The bar lost its license after a fight"),
+        (203, "1." * 50_000),  # one very long word
         *[row for row in ODD if row[0] != 4],
     ]
     got = {r.doc_id: r.families for r in licenses.scan(_docs(spark, rows)).collect()}
