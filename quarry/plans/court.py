@@ -12,6 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from quarry.sources.delimited import read_delimited
 from quarry.sources.tables import SCHEMAS, read_table
 
 LENGTH_LIMIT = 255
+TRAIT_FEATURES = 1 << 14  # hash slots for judges and the other traits of a case
 
 
 @dataclass(frozen=True)
@@ -289,6 +293,30 @@ def liberal_share_per_year(cases: DataFrame) -> DataFrame:
     return agg.withColumn("liberal_share", ratio("liberal", "cases"))
 
 
+def outcome_chances(cases: DataFrame, split_year: int = 2016) -> DataFrame:
+    """For each case from ``split_year`` on, the estimated chance of a liberal outcome.
+
+    A logistic regression learns from earlier cases with a known outcome: the
+    judge and their party, gender and race, the case type and the category.
+    What it has not seen, such as a new judge, counts as average.  If all
+    earlier outcomes agree, or there are none, the chance is their smoothed share.
+    """
+    traits = ["judge_name", "party_name", "gender_name", "race_name", "casetype_name", "category_name"]
+    distinct = distinct_cases(cases, ["case_id", "case_year", "libcon_id", *traits])
+    earlier = distinct.where((F.col("case_year") < split_year) & F.col("libcon_id").isNotNull())
+    later = distinct.where(F.col("case_year") >= split_year)
+    known, liberal = earlier.agg(F.count(F.lit(1)), F.coalesce(F.sum("libcon_id"), F.lit(0))).first()
+    if liberal in (0, known):
+        return later.select("case_id", "case_year", "libcon_id", F.lit((liberal + 1) / (known + 2)).alias("liberal_chance"))
+    hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=TRAIT_FEATURES)
+    regression = LogisticRegression(labelCol="libcon_id", regParam=0.01, maxIter=50)
+    model = regression.fit(hasher.transform(earlier).select("features", "libcon_id"))
+    chance = vector_to_array("probability")[1]
+    return model.transform(hasher.transform(later)).select(
+        "case_id", "case_year", "libcon_id", chance.alias("liberal_chance")
+    )
+
+
 def judge_profiles(cases: DataFrame) -> DataFrame:
     """Per generated judge id: name, cases, liberal outcomes, liberal share
     among known outcomes, and the sorted distinct parties recorded.
@@ -415,6 +443,11 @@ def liberal_share_by_year(spark: SparkSession, base: str) -> DataFrame:
     return liberal_share_per_year(_cases(spark, base))
 
 
+def case_outcome_forecast(spark: SparkSession, base: str, split_year: int = 2016) -> DataFrame:
+    """Chance of a liberal outcome for cases from ``split_year`` on, learned from earlier ones."""
+    return outcome_chances(_cases(spark, base), split_year)
+
+
 def judge_outcome_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per-judge cases, outcomes and parties."""
     return judge_profiles(_cases(spark, base))

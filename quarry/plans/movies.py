@@ -8,20 +8,25 @@ before the shuffle.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import epoch_seconds_to_timestamp, month_start, nan_to_null
 from quarry.operators import (
     column_profile,
+    dense_index,
     equal_width_labels,
     first_row,
     head_and_tail,
     stack_by_name,
     top_k,
 )
+from quarry.session import checkpointed, new_run_folder
 from quarry.sources.tables import read_stored, read_table
 
+DAMPING = 10.0  # average ratings that every movie and user starts with
 MEAN_LABELS = ["bad", "fine", "good"]
 SPREAD_LABELS = ["agreement", "average", "controversial"]
 
@@ -206,6 +211,74 @@ def user_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class RatingModel:
+    """A known rating is the overall mean, plus the movie's effect, plus the user's."""
+
+    mean: float
+    movies: DataFrame  # movieId, movie_effect
+    users: DataFrame  # userId, user_effect
+
+
+def learn_ratings(known: DataFrame) -> RatingModel:
+    """Fit to ``known`` ratings; effects based on few ratings are drawn towards 0."""
+    mean = known.agg(F.avg("rating")).first()[0] or 0.0
+    # rounded, so that adding a user's effect can neither make nor break a tie
+    damped = F.round(F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + DAMPING), 6)
+    by_movie = checkpointed(known.groupBy("movieId").agg(damped.alias("movie_effect")))
+    rest = F.col("rating") - mean - F.col("movie_effect")
+    by_user = known.join(by_movie, "movieId").groupBy("userId").agg(
+        (F.sum(rest) / (F.count(F.lit(1)) + DAMPING)).alias("user_effect")
+    )
+    return RatingModel(mean, by_movie, by_user)
+
+
+def prediction_error(known: DataFrame) -> DataFrame:
+    """One row: root mean square error on a held-out tenth of ``known``, of the
+    model learned from the rest (``model_rmse``) and of its mean (``mean_rmse``)."""
+    apart = F.pmod(F.xxhash64("userId", "movieId"), F.lit(10)) == 0
+    model = learn_ratings(known.where(~apart))
+    tested = known.where(apart).join(model.movies, "movieId", "left").join(model.users, "userId", "left")
+    off = F.col("rating") - model.mean
+    left = off - F.coalesce("movie_effect", F.lit(0.0)) - F.coalesce("user_effect", F.lit(0.0))
+    return tested.agg(
+        F.count(F.lit(1)).alias("ratings"), F.sqrt(F.avg(left * left)).alias("model_rmse"), F.sqrt(F.avg(off * off)).alias("mean_rmse")
+    )
+
+
+def recommend(movies: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """For every user with a known rating, the ``k`` movies with the highest
+    predicted rating among those the user has no rating row for.
+
+    Only movies of the list with a known rating are recommended; ties go to the
+    smaller id.  The model ranks movies alike for all users, so movies are
+    numbered once, best first, and a user's n-th unseen place is n plus the
+    number of seen places before it.  Those are counted, and no user is ever
+    paired with all movies.
+    """
+    model = learn_ratings(known_ratings(ratings))
+    order = F.struct((-F.col("movie_effect")).alias("effect"), "movieId")
+    listed = movies.select("movieId").join(model.movies, "movieId").withColumn("order", order)
+    ranked = dense_index(listed, "order", "place").select("movieId", "movie_effect", (F.col("place") + 1).alias("place"))
+    count = ranked.count()
+    seen = ratings.select("userId", "movieId").distinct().join(ranked, "movieId").select("userId", "place")
+    unseen_before = F.col("place") - F.row_number().over(Window.partitionBy("userId").orderBy("place"))
+    seen_before = seen.withColumn("unseen", unseen_before).groupBy("userId").agg(
+        F.array(*[F.count_if(F.col("unseen") < n) for n in range(1, k + 1)]).alias("seen")
+    )
+    users = model.users.join(seen_before, "userId", "left")
+    places = users.select(
+        "userId", "user_effect",
+        F.explode(F.transform(
+            F.sequence(F.lit(1), F.lit(k)),
+            lambda n: F.struct(n.alias("rank"), (n + F.coalesce(F.col("seen")[n - 1], F.lit(0))).alias("place")),
+        )).alias("pick"),
+    ).select("userId", "user_effect", "pick.rank", "pick.place")
+    return places.where(F.col("place") <= count).join(ranked, "place").select(
+        "userId", "rank", "movieId", (F.col("movie_effect") + model.mean + F.col("user_effect")).alias("predicted_rating")
+    )
+
+
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movie ids found in ratings but not in the movie list, with their stored
     rating rows (repeats included); counted before the anti join."""
@@ -306,6 +379,13 @@ def rating_user_activity(spark: SparkSession, base: str) -> DataFrame:
     return user_activity(read_table(spark, base, "ratings"))
 
 
+def movie_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Ten unrated movies per user; the model's error on held-out ratings is stored beside other runs' output."""
+    movies, ratings = _read(spark, base)
+    prediction_error(known_ratings(ratings)).write.parquet(f"{new_run_folder(spark, 'movie_recommendations')}/error")
+    return recommend(movies, ratings, k)
+
+
 def approx_rating_quantiles(spark: SparkSession, base: str, min_count: int = 10) -> DataFrame:
     """Estimated median and 90th percentile rating per movie."""
     return rating_quantiles(read_table(spark, base, "ratings"), min_count)

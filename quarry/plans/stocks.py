@@ -187,6 +187,35 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     return worst.select("symbol", "max_drawdown", *parts)
 
 
+def trend_backtest(prices: DataFrame, amount: float = 1000, short: int = 50, long: int = 200) -> DataFrame:
+    """Per symbol, the final value of ``amount`` that is invested only while the
+    mean of the last ``short`` closes is above that of the last ``long``, next to
+    holding from the first day to the last.
+
+    A day is a row with a finite close above 0.  A signal holds from its day's
+    close to the next one; it needs ``long`` days, and means that agree to one part
+    in a billion count as equal.  No fees; fractional shares.
+    """
+    closes = daily_prices(prices, ["symbol", "Date", "Close"]).where("Close > 0 AND Close < double('Infinity')")
+    days = Window.partitionBy("symbol").orderBy("Date")
+
+    def mean_of_last(n: int) -> Column:
+        return F.avg("Close").over(days.rowsBetween(1 - n, 0))
+
+    above = mean_of_last(short) > mean_of_last(long) * (1 + 1e-9)
+    signals = closes.select(
+        "symbol", "Date", "Close",
+        ((F.row_number().over(days) >= long) & above).alias("buy"),
+        (F.lead("Close").over(days) / F.col("Close")).alias("growth"),
+    )
+    invested = F.col("buy") & F.col("growth").isNotNull()
+    return signals.groupBy("symbol").agg(
+        (F.lit(float(amount)) * F.coalesce(F.product(F.when(invested, F.col("growth"))), F.lit(1.0))).alias("trend_value"),
+        (F.lit(float(amount)) / F.min_by("Close", "Date") * F.max_by("Close", "Date")).alias("hold_value"),
+        F.count_if(invested).alias("days_invested"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 
@@ -239,6 +268,11 @@ def stock_max_drawdown(spark: SparkSession, base: str) -> DataFrame:
     return max_drawdown(_prices(spark, base))
 
 
+def stock_trend_backtest(spark: SparkSession, base: str, amount: float = 1000) -> DataFrame:
+    """Value of following the 50-day against the 200-day mean close, next to holding, per symbol."""
+    return trend_backtest(_prices(spark, base), amount)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # NaN is tested on the value's text: DuckDB folds isnan() to false from Parquet
 # min/max statistics, which leave NaN out.
@@ -316,3 +350,15 @@ SELECT symbol, fall AS max_drawdown,
        CASE WHEN fall > 0 THEN Close END AS trough_close
 FROM w WHERE n = 1
 """
+
+STOCK_TREND_BACKTEST_SQL = f"""
+WITH d AS (SELECT symbol, d, Close FROM ({_DAILY_SQL}) WHERE Close > 0 AND Close < CAST('inf' AS DOUBLE)),
+m AS (SELECT *, ROW_NUMBER() OVER w AS n, LEAD(Close) OVER w AS following,
+             AVG(Close) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS short_mean,
+             AVG(Close) OVER (w ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS long_mean
+      FROM d WINDOW w AS (PARTITION BY symbol ORDER BY d)),
+b AS (SELECT *, n >= 200 AND short_mean > long_mean * (1 + 1e-9) AND following IS NOT NULL AS invested FROM m)
+SELECT symbol, 1000.0 * COALESCE(PRODUCT(following / Close) FILTER (WHERE invested), 1) AS trend_value,
+       1000.0 / arg_min(Close, d) * arg_max(Close, d) AS hold_value, COUNT(*) FILTER (WHERE invested) AS days_invested
+FROM b GROUP BY symbol
+"""

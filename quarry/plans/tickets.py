@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import month_start
 from quarry.operators import column_profile, drop_copies, stack_by_name, table_profile, top_k
-from quarry.sources.catalog import create_table, merge_new_keys
+from quarry.session import checkpointed, new_database
+from quarry.sources.catalog import create_table, merge_new_keys, overwrite_table
 from quarry.sources.tables import SCHEMAS, read_stored, read_table
 
 MONEY = "decimal(22,2)"
@@ -367,6 +368,80 @@ def buyers_per_event_estimate(sales: DataFrame, log_size: int = 12) -> DataFrame
     return sales.groupBy("event_id").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("buyers_estimate"))
 
 
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: how many of those buyers
+    bought in it, their share of the cohort, and what they spent.
+
+    Sales without a buyer or a time are left out, and unknown prices count as 0.
+    Sales shrink to one row per buyer and month before anything else, so a
+    buyer's window holds one row per calendar month at most.
+    """
+    s = distinct_sales(sales, ["sale_id", "buyer_id", "price_paid", "sale_time"])
+    s = s.where("buyer_id IS NOT NULL AND sale_time IS NOT NULL")
+    months = s.groupBy("buyer_id", month_start("sale_time").alias("month")).agg(F.sum("price_paid").alias("spend"))
+    first = F.min("month").over(Window.partitionBy("buyer_id"))
+    cells = months.withColumn("cohort", first).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("spend").cast(MONEY).alias("spend")
+    )
+    # everyone in a cohort bought in its first month
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("buyers"))).over(Window.partitionBy("cohort"))
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return cells.withColumn("cohort_buyers", size).select(
+        "cohort", later.cast("int").alias("months_since"), "cohort_buyers", "buyers",
+        (F.col("buyers") / F.col("cohort_buyers")).alias("retention"),
+        F.coalesce("spend", _zero_money()).alias("spend"),
+    )
+
+
+CLEAN_SALES_DDL = (
+    "sale_id BIGINT NOT NULL, sale_time TIMESTAMP_NTZ, event_id BIGINT NOT NULL, event_name STRING, category STRING, "
+    "start_time TIMESTAMP_NTZ, venue_id BIGINT, venue_name STRING, venue_state STRING, seller_id BIGINT NOT NULL, "
+    "buyer_id BIGINT NOT NULL, buyer_state STRING, qty_sold INT, price_paid DECIMAL(12,2) NOT NULL, "
+    "commission DECIMAL(12,2) NOT NULL"
+)
+REJECTED_SALES_DDL = SCHEMAS["ticket_sales"] + ", broken_rules ARRAY<STRING>"
+
+
+def checked_sales(sales: DataFrame, events: DataFrame, venues: DataFrame, users: DataFrame) -> DataFrame:
+    """Each sale once, with its event, venue and buyer's state, and ``broken_rules``.
+
+    Rules: ``null_buyer``, ``null_price``, ``null_commission``,
+    ``unknown_event``, ``unknown_seller`` and ``unknown_buyer``.  An event
+    without a known venue breaks none.
+    """
+    places = venues.select("venue_id", "venue_name", "venue_state")
+    known_events = events.join(places, "venue_id", "left").withColumn("known_event", F.lit(True))
+    sellers = users.select(F.col("user_id").alias("seller_id"), F.lit(True).alias("known_seller"))
+    buyers = users.select(F.col("user_id").alias("buyer_id"), F.col("state").alias("buyer_state"), F.lit(True).alias("known_buyer"))
+    joined = distinct_sales(sales).join(known_events, "event_id", "left").join(sellers, "seller_id", "left")
+    joined = joined.join(buyers, "buyer_id", "left")
+    rules = {
+        "null_buyer": F.col("buyer_id").isNull(),
+        "null_price": F.col("price_paid").isNull(),
+        "null_commission": F.col("commission").isNull(),
+        "unknown_event": F.col("known_event").isNull(),
+        "unknown_seller": F.col("known_seller").isNull(),
+        "unknown_buyer": F.col("buyer_id").isNotNull() & F.col("known_buyer").isNull(),
+    }
+    broken = F.array_compact(F.array(*[F.when(breaks, F.lit(rule)) for rule, breaks in rules.items()]))
+    return joined.withColumn("broken_rules", broken).drop("known_event", "known_seller", "known_buyer")
+
+
+def load_sales(checked: DataFrame, database: str) -> tuple[str, str]:
+    """Write :func:`checked_sales` to tables ``clean_sales`` and ``rejected_sales``; return their names.
+
+    Each table is replaced as a whole, so a rerun after a stop leaves both as
+    one complete run does.
+    """
+    spark, checked = checked.sparkSession, checkpointed(checked)
+    clean, rejected = f"{database}.clean_sales", f"{database}.rejected_sales"
+    create_table(spark, clean, CLEAN_SALES_DDL)
+    create_table(spark, rejected, REJECTED_SALES_DDL)
+    overwrite_table(checked.where(F.size("broken_rules") == 0), clean)
+    overwrite_table(checked.where(F.size("broken_rules") > 0), rejected)
+    return clean, rejected
+
+
 SALES_TABLE_DDL = (
     "sale_id BIGINT NOT NULL, list_id BIGINT, seller_id BIGINT, buyer_id BIGINT, event_id BIGINT, qty_sold INT, "
     "price_paid DECIMAL(12,2), commission DECIMAL(12,2), sale_time TIMESTAMP_NTZ"
@@ -494,6 +569,19 @@ def stadium_events(spark: SparkSession, base: str, suffix: str = "Stadium") -> D
     return events_at_venues_named(_t(spark, base, "ticket_events"), _t(spark, base, "venues"), suffix)
 
 
+def buyer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Buyers of each first-purchase month who came back in later months, and their spending."""
+    return cohort_retention(_t(spark, base, "ticket_sales"))
+
+
+def ticket_sales_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load sales with event, venue and buyer details into a fresh database; the table of clean ones."""
+    names = ("ticket_sales", "ticket_events", "venues", "ticket_users")
+    checked = checked_sales(*[_t(spark, base, name) for name in names])
+    clean, _ = load_sales(checked, new_database(spark, "ticket_sales"))
+    return spark.table(clean)
+
+
 def ticket_sales_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Counts of raw sales rows breaking each data rule."""
     return sales_quality_report(_t(spark, base, "ticket_sales"), _t(spark, base, "ticket_events"),
@@ -517,6 +605,25 @@ def approx_buyers_per_event(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+BUYER_COHORT_RETENTION_SQL = """
+WITH s AS (SELECT DISTINCT sale_id, buyer_id, price_paid, CAST(date_trunc('month', sale_time) AS DATE) AS month
+           FROM ticket_sales WHERE buyer_id IS NOT NULL),
+c AS (SELECT *, MIN(month) OVER (PARTITION BY buyer_id) AS cohort FROM s),
+n AS (SELECT cohort, COUNT(DISTINCT buyer_id) AS cohort_buyers FROM c GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, ANY_VALUE(cohort_buyers) AS cohort_buyers,
+       COUNT(DISTINCT buyer_id) AS buyers, COUNT(DISTINCT buyer_id) / ANY_VALUE(cohort_buyers) AS retention,
+       CAST(COALESCE(SUM(price_paid), 0) AS DECIMAL(22,2)) AS spend
+FROM c JOIN n USING (cohort) GROUP BY cohort, month
+"""
+
+TICKET_SALES_LOAD_SQL = """
+SELECT DISTINCT sale_id, sale_time, s.event_id, event_name, category, start_time, e.venue_id, venue_name, venue_state,
+       seller_id, buyer_id, b.state AS buyer_state, qty_sold, price_paid, commission
+FROM ticket_sales s JOIN ticket_events e ON e.event_id = s.event_id LEFT JOIN venues v ON v.venue_id = e.venue_id
+JOIN ticket_users b ON b.user_id = s.buyer_id JOIN ticket_users x ON x.user_id = s.seller_id
+WHERE price_paid IS NOT NULL AND commission IS NOT NULL
+"""
+
 BIG_VENUES_SQL = "SELECT * FROM venues WHERE venue_seats > 10000"
 
 VENUES_IN_STATE_SQL = "SELECT * FROM venues WHERE venue_state = 'AZ'"

@@ -95,3 +95,23 @@ def test_judge_estimates_within_tolerance(spark, sf01, odd):
             assert err <= 0.15
             errs.append(err)
         assert sum(errs) / len(errs) <= 0.05
+
+
+def test_forecast_learns_from_earlier_cases_only(spark):
+    # made-up cases: one party mostly decides liberally; a new judge and a null party come later
+    def case(i, year, party, outcome):
+        return (i, year, f"judge {i % 7}" if year < 2016 else "new judge", party, "f", "x", 1, "motions", 1, "civil", outcome)
+
+    early = [case(i, 2000, "D" if i % 2 else "R", int((i % 10 != 1) if i % 2 else (i % 10 == 0))) for i in range(400)]
+    late = [case(1000, 2016, "D", 0), case(1001, 2017, "R", 1), case(1002, 2018, None, None)]
+    changed = [(*row[:-1], 1) for row in late]
+    columns = "case_id long, case_year long, judge_name string, party_name string, gender_name string, race_name string, " \
+              "casetype_id long, casetype_name string, category_id long, category_name string, libcon_id int"
+    first, second = (
+        {r.case_id: r.liberal_chance for r in court.outcome_chances(spark.createDataFrame(early + rows, columns)).collect()}
+        for rows in (late + late[:1], changed)
+    )
+    assert first[1000] > 0.6 > 0.4 > first[1001] and 0 < first[1002] < 1
+    assert all(abs(first[i] - second[i]) < 1e-9 for i in first)
+    only_late = court.outcome_chances(spark.createDataFrame(late, columns)).collect()
+    assert {r.liberal_chance for r in only_late} == {0.5}

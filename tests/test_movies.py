@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,21 @@ def test_bins_ignore_movies_below_the_minimum(spark):
     movie_list = spark.createDataFrame([(m, f"M{m}", "Drama") for m in (1, 2, 3, 4)], "movieId long, title string, genres string")
     got = {r.movieId: r.rating_group for r in movies.rating_profile(movie_list, ratings).collect()}
     assert got == {1: "bad", 2: "fine", 3: "good"}
+
+
+def test_recommendations_are_the_best_unseen_movies(spark):
+    rng = np.random.default_rng(4)
+    listed = spark.createDataFrame([(i, "t", "g") for i in range(14)], "movieId long, title string, genres string")
+    rows = [(int(u), int(m), float(rng.integers(1, 6)), 0) for u in range(12) for m in rng.choice(16, u + 1, replace=False)]
+    rows += [(0, 3, float("nan"), 0), (50, 2, float("nan"), 0), rows[5]]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    model = movies.learn_ratings(movies.known_ratings(ratings))
+    effect = {r.movieId: r.movie_effect for r in model.movies.collect() if r.movieId < 14}
+    got = {}
+    for r in movies.recommend(listed, ratings, k=5).orderBy("userId", "rank").collect():
+        got.setdefault(r.userId, []).append((r.rank, r.movieId))
+    for user in range(12):
+        seen = {m for u, m, _, _ in rows if u == user}
+        best = sorted((m for m in effect if m not in seen), key=lambda m: (-effect[m], m))[:5]
+        assert got.pop(user, []) == list(enumerate(best, 1))
+    assert not got  # user 50 has no known rating

@@ -11,6 +11,7 @@ from quarry.sources.tables import read_table
 
 _WRITES = {
     "court_star_load", "court_outcome_rollup", "show_episodes_flatten", "show_premiere_date", "business_reviews_flatten",
+    "ticket_sales_load", "movie_recommendations",
 }
 
 

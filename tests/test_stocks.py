@@ -14,6 +14,7 @@ CASES = [
     ("stock_holding_value", "STOCK_HOLDING_VALUE_SQL"),
     ("holding_value_trades", "HOLDING_VALUE_TRADES_SQL"),
     ("stock_max_drawdown", "STOCK_MAX_DRAWDOWN_SQL"),
+    ("stock_trend_backtest", "STOCK_TREND_BACKTEST_SQL"),
 ]
 
 
