@@ -46,7 +46,7 @@ class Queries:
     high: np.ndarray  # the same, padded with the largest byte
     item_from: np.ndarray  # window i belongs to entries item_from[i]:item_from[i + 1] of:
     items: np.ndarray
-    offsets: np.ndarray  # where in the item the window starts
+    before: np.ndarray  # the entry of the item's window one word earlier, or -1
     names: list[str]
 
 
@@ -96,13 +96,12 @@ def _blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[Que
 def _queries(items: list[tuple[str, bytes]], window: int) -> Queries:
     numbers: dict[bytes, int] = {}
     places: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
-    names = sorted({name for name, _ in items})
-    index = {name: i for i, name in enumerate(names)}
-    for name, text in items:
+    items = sorted(set(items))
+    for item, (_, text) in enumerate(items):
         words = [numbers.setdefault(word, len(numbers) + 1) for word in plain_words(text)]
         width = min(window, len(words))
         for start in range(len(words) - width + 1) if words else ():
-            places[tuple(words[start : start + width])].append((index[name], start))
+            places[tuple(words[start : start + width])].append((item, start))
     windows = list(places)
     ends = np.array([[0] * window, [0xFFFFFFFF] * window], dtype=">u4")
     padded = [np.tile(end, (len(windows), 1)) for end in ends]
@@ -110,14 +109,15 @@ def _queries(items: list[tuple[str, bytes]], window: int) -> Queries:
         for side in padded:
             side[row, : len(words)] = words
     owners = [place for words in windows for place in places[words]]
+    entries = {place: entry for entry, place in enumerate(owners)}
     return Queries(
         numbers,
         np.array([len(words) for words in windows], dtype=np.int64),
         *(_as_keys(side, window) for side in padded),
         np.cumsum([0, *(len(places[words]) for words in windows)]),
         np.array([item for item, _ in owners], dtype=np.int64),
-        np.array([start for _, start in owners], dtype=np.int64),
-        names,
+        np.array([entries.get((item, start - 1), -1) for item, start in owners], dtype=np.int64),
+        [name for name, _ in items],
     )
 
 
@@ -225,23 +225,30 @@ def suffix_array(numbers: np.ndarray, longest: int) -> np.ndarray:
 def _longest_matches(
     begin: np.ndarray, which: np.ndarray, starts: np.ndarray, queries: Queries
 ) -> Iterator[tuple[int, int, int, int]]:
-    """``(document, item, first word, words)`` of each item's longest match in each document.
+    """``(document, item, first word, words)`` of each item's longest match in each document, of equal ones the first.
 
-    Windows that follow each other in both texts are one longer match.
+    Goes through the windows in the order of the text.  One that follows another
+    in both texts makes that match a word longer, so however often a passage
+    repeats in both, only one length per place in the items is kept.
     """
-    owned = queries.item_from[which + 1] - queries.item_from[which]
-    owner = _ranges(queries.item_from[which], owned)
-    begin, length = np.repeat(begin, owned), np.repeat(queries.lengths[which], owned)
-    doc = np.searchsorted(starts, begin, side="right") - 1
-    item, shift = queries.items[owner], begin - queries.offsets[owner]
-    order = np.lexsort((begin, shift, item, doc))
-    doc, item, shift, begin, length = (x[order] for x in (doc, item, shift, begin, length))
-    steps = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0) | (np.diff(begin) != 1)
-    first = np.flatnonzero(np.append(True, steps))[: len(begin)]
-    last = np.append(first[1:], len(begin)) - 1
-    words = begin[last] - begin[first] + length[last] if len(begin) else begin
-    best: dict[tuple[int, int], tuple[int, int]] = {}
-    for d, i, b, w in zip(doc[first].tolist(), item[first].tolist(), begin[first].tolist(), words.tolist(), strict=True):
-        if w > best.get((d, i), (0, 0))[0]:
-            best[d, i] = w, b - int(starts[d])
-    return ((d, i, start, length) for (d, i), (length, start) in sorted(best.items()))
+    if not len(begin):
+        return
+    order = np.argsort(begin, kind="stable")
+    docs = _document_of(begin[order], starts)
+    # one more entry, never reached, for windows with none before them
+    reached, words = np.full(len(queries.items) + 1, -1), np.zeros(len(queries.items) + 1, np.int64)
+    longest, first = np.zeros((2, len(queries.names)), np.int64)
+    for i, (start, window, doc) in enumerate(zip(begin[order].tolist(), which[order].tolist(), docs, strict=True)):
+        own = slice(queries.item_from[window], queries.item_from[window + 1])
+        before, items, width = queries.before[own], queries.items[own], int(queries.lengths[window])
+        follows = (before >= 0) & (reached[before] == start - 1) & (start > starts[doc])
+        length = np.where(follows, words[before] + 1, width)
+        reached[own], words[own] = start, length
+        longer = length > longest[items]
+        np.maximum.at(longest, items[longer], length[longer])
+        longer &= length == longest[items]
+        first[items[longer]] = start + width - length[longer]
+        if i + 1 == len(docs) or docs[i + 1] != doc:
+            for item in np.flatnonzero(longest).tolist():
+                yield doc, item, int(first[item] - starts[doc]), int(longest[item])
+            longest[:] = 0

@@ -106,6 +106,15 @@ def test_passages_match_a_plain_search(spark):
     assert clean.columns == docs.columns and clean.count() == sum(n for key, n in expected.items() if not key[2])
 
 
+def test_longest_match_of_each_item(spark):
+    items = [("a", "one two three four five six seven"), ("b", "three four five nine"), ("c", "no " * 3_000)]
+    rows = [(1, "x two three four five six y three four five nine"), (2, "no " * 20_000), (3, "one two"), (4, "three four")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    found = contamination.find_passages(_docs(spark, rows), benchmark, window=3).collect()
+    got = {r.doc_id: {(m.item_id, m.start, m.words) for m in r.contamination.matches} for r in found}
+    assert got == {1: {("a", 1, 5), ("b", 7, 4)}, 2: {("c", 0, 3_000)}, 3: set(), 4: set()}
+
+
 def test_edits_and_likeness(spark):
     rows = [(i, text) for i, text in ODD if i not in (None, 4)] + [(20 + i, "\n".join(_text(j, 9) for j in range(i, i + 30))) for i in range(5)]
     got = {r.doc_id: r for r in fingerprints.compare_edits(_docs(spark, rows)).collect()}
