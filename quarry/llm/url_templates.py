@@ -5,9 +5,11 @@ paths form a tree: a segment that varies from page to page (numbers, ids,
 dates) becomes ``*``, and each branch counts its pages and how many of them
 were blocked.  A branch whose share of blocked pages could as well be its
 parent's is merged into it; any other keeps its own share, smoothed towards the
-parent's so that a few pages decide little.  A branch without labelled pages is
-never held to be worse than the average page.  A page is blocked where the share
-of its template reaches ``PURITY``.
+parent's so that a few pages decide little.  A branch without labelled pages has
+the share of the nearest branch above it that has some.  The share of all pages
+can make a host look better than its own labelled pages, never worse, and a host
+without labelled pages is allowed.  A page is blocked where the share of its
+template reaches ``PURITY``.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpointed
 
-DEPTH = 4  # path segments in a template; what lies deeper shares its branch
 PURITY = 0.5  # share of blocked pages that condemns a template
 SMOOTHING = 5.0  # pages that a parent's share counts for
 SIMILAR = 2.0  # standard errors within which a branch is like its parent
@@ -54,7 +55,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``page_id``, ``host``, ``path``, the longest fitting ``rule`` or null, and the ``verdict``.
 
     Also returns the ``template`` and its ``purity``, the smoothed share of
-    blocked pages.  Hosts that no rule touches have the share of all pages.
+    blocked pages.  It is null on hosts that no rule touches; they are allowed.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -74,8 +75,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def template(path: Column) -> Column:
-    """The path's first segments, with ``*`` for those that vary."""
-    segments = F.slice(F.filter(F.split(path, "/"), lambda segment: segment != ""), 1, DEPTH)
+    """The path's segments, with ``*`` for those that vary."""
+    segments = F.filter(F.split(path, "/"), lambda segment: segment != "")
     return F.transform(segments, lambda segment: F.when(segment.rlike(VARIABLE), "*").otherwise(segment))
 
 
@@ -83,34 +84,34 @@ def template_shares(examples: DataFrame) -> DataFrame:
     """``host``, ``template`` and ``purity`` for each template of ``examples(host, template, blocked)``.
 
     ``blocked`` is null for pages without a label; they still have a template.
+    Hosts without any label are left out.
     """
-    leaves = examples.groupBy("host", "template").agg(
-        F.count("blocked").alias("n"), F.count_if("blocked").alias("bad")
+    leaves = checkpointed(
+        examples.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.count_if("blocked").alias("bad"))
     )
-    levels = F.explode(F.sequence(F.lit(0), F.size("template")))
-    prefixes = leaves.select("host", "n", "bad", "template", levels.alias("level"))
-    branches = checkpointed(
-        prefixes.groupBy("host", F.slice("template", 1, F.col("level")).alias("template"), "level").agg(
-            F.sum("n").alias("n"), F.sum("bad").alias("bad")
-        )
-    )
-    pages, bad = branches.where("level = 0").agg(F.sum("n"), F.sum("bad")).first()
+    pages, bad = leaves.agg(F.sum("n"), F.sum("bad")).first()
     overall = F.lit((bad or 0) / (pages or 1))
-    known = _settled(branches.where("level = 0"), overall, overall)
-    result = known
-    for level in range(1, DEPTH + 1):
-        parents = known.select("host", F.col("template").alias("parent"), F.col("purity").alias("above"))
-        own = branches.where(F.col("level") == level).withColumn("parent", F.slice("template", 1, level - 1))
-        known = _settled(own.join(parents, ["host", "parent"]), F.col("above"), overall)
-        result = result.unionByName(known)
-    return result
-
-
-def _settled(branches: DataFrame, above: Column, overall: Column) -> DataFrame:
-    """The share each branch ends up with, given its parent's and that of all pages."""
-    share = F.col("bad") / F.greatest("n", F.lit(1))
-    spread = F.sqrt(F.greatest(above * (1 - above), F.lit(0.01)) / F.greatest("n", F.lit(1)))
-    smoothed = (F.col("bad") + SMOOTHING * above) / (F.col("n") + SMOOTHING)
-    alike = F.abs(share - above) <= SIMILAR * spread
-    settled = F.when(F.col("n") == 0, F.least(above, overall)).when(alike, above).otherwise(smoothed)
-    return branches.select("host", "template", settled.alias("purity"))
+    # a digest stands for a branch, so that deep paths are not written out once per level
+    branch = F.md5(F.array_join(F.slice("template", 1, F.col("level")), "/").cast("binary")).alias("branch")
+    levels = F.explode(F.sequence(F.lit(0), F.size("template"))).alias("level")
+    own = leaves.where("n > 0").select("host", "template", "n", "bad", levels).select("host", "level", branch, "n", "bad")
+    labelled = own.groupBy("host", "level", "branch").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    above = leaves.select("host", "template", levels).select("host", "template", "level", branch)
+    lines = above.join(labelled, ["host", "level", "branch"]).groupBy("host", "template").agg(
+        F.sort_array(F.collect_list(F.struct("level", "n", "bad"))).alias("line")
+    )
+    below = F.slice("line", 2, F.size("line"))
+    return lines.select("host", "template", F.aggregate(below, _host_share(F.col("line")[0], overall), _settled).alias("purity"))
+
+
+def _host_share(host: Column, overall: Column) -> Column:
+    """A host's share, smoothed towards that of all pages where this is the lower one."""
+    share = host["bad"] / host["n"]
+    return (host["bad"] + SMOOTHING * F.least(share, overall)) / (host["n"] + SMOOTHING)
+
+
+def _settled(above: Column, branch: Column) -> Column:
+    """The share a branch with labelled pages ends up with, given that of the branch above."""
+    spread = F.sqrt(F.greatest(above * (1 - above), F.lit(0.01)) / branch["n"])
+    alike = F.abs(branch["bad"] / branch["n"] - above) <= SIMILAR * spread
+    return F.when(alike, above).otherwise((branch["bad"] + SMOOTHING * above) / (branch["n"] + SMOOTHING))

@@ -305,6 +305,21 @@ def test_urls_follow_the_longest_rule_or_their_template(spark):
     assert shares["bad", "*"] > 0.8 and shares["ok", "*"] < 0.2 and shares["new", "*"] == 0.5
 
 
+def test_unlabelled_pages_follow_their_nearest_labelled_branch(spark):
+    rules = [url_templates.Rule("com", "/bad/", "block"), url_templates.Rule("com", "/ok/", "allow"), url_templates.Rule("com", "/a/b/c/d/bad/", "block")]
+    urls = [f"http://hot.com/bad/{i}" for i in range(200)]  # most labelled pages are blocked
+    urls += [f"http://deep.com/{part}/{i}" for part in ("ok", "a/b/c/d/bad") for i in range(40)]
+    open_pages = {
+        "http://hot.com/new/1": "block", "http://unruled.net/new/1": "allow", "http://few.com/new/1": "allow",
+        "http://deep.com/a/b/c/d/new/1": "block", "http://deep.com/new/1": "allow",
+    }
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://few.com/ok/1", "http://deep.com/ok/x/y/z/1", *open_pages])), "page_id long, url string")
+    got = {f"http://{r.host}{r.path}": r for r in url_templates.judge(pages, rules).collect()}
+    assert {url: got[url].verdict for url in open_pages} == open_pages
+    assert got["http://deep.com/a/b/c/d/bad/1"].template == "/a/b/c/d/bad/*"
+    assert got["http://unruled.net/new/1"].purity is None
+
+
 def test_licences_are_named_and_others_left_alone(spark):
     rows = [(300 + i, "\n".join(_text(10 * i + j, 25) for j in range(5))) for i in range(100)]
     rows += [
