@@ -2,15 +2,15 @@
 
 A word can be spelled in many ways from the pieces of a public subword
 vocabulary.  Its probability is the sum over all of them, each the product of
-its pieces' probabilities, found by one forward pass in log space.  The word as
-a whole is one more way to spell it, with its own corpus frequency; how much
-that way counts follows from how often the corpus keeps repeating words rather
-than bringing new ones.  Piece probabilities come from the training words.
+its pieces' probabilities, found by one forward pass in log space.  Piece
+probabilities are estimated from the training words, since the vocabulary ranks
+its pieces but has no probabilities for them.
 
 Words are lower-cased (A-Z) runs of anything but ASCII white space, and every
-text ends with one end token, written here as the empty word.  Each distinct
-word is scored once.  The few hundred thousand most frequent words are looked
-up where texts are read; only the others are joined by a shuffle.
+text ends with one end token, written here as the empty word and a piece of its
+own.  Each distinct word is scored once.  The few hundred thousand most frequent
+words are looked up where texts are read; only the others are joined by a
+shuffle.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ COUNTED_WORDS = 500_000  # distinct words a task holds before it passes their co
 PIECES_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 END = b""
+END_PIECE = -1
 
 
 @lru_cache(maxsize=2)
@@ -43,10 +44,10 @@ def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
 
 
 class Lattice:
-    """Piece log-probabilities, and the marginal log10-probability of a word."""
+    """Log10-probabilities of the pieces, of a byte that is in none and of a text's end, and those of words."""
 
-    def __init__(self, pieces: dict[str, float], unseen: float) -> None:
-        self.pieces, self.unseen = pieces, unseen
+    def __init__(self, pieces: dict[str, float], unseen: float, end: float = 0.0) -> None:
+        self.pieces, self.unseen, self.end = pieces, unseen, end
         self.longest = max(map(len, pieces), default=1)
 
     def log_probability(self, word: str) -> float:
@@ -133,34 +134,29 @@ def learn_pieces(words: DataFrame, model: bytes) -> Lattice:
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor, counts = _processor(model), Counter()
         for batch in batches:
-            spellings = processor.encode([word.decode() for word in texts(batch, "word")], num_threads=1)
-            for pieces, n in zip(spellings, batch.column("n").to_pylist(), strict=True):
-                for piece in pieces:
+            words = texts(batch, "word")
+            spellings = processor.encode([word.decode() for word in words], num_threads=1)
+            for word, pieces, n in zip(words, spellings, batch.column("n").to_pylist(), strict=True):
+                for piece in [END_PIECE] if word == END else pieces:
                     counts[piece] += n
         columns = [pa.array(list(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["piece", "n"])
 
-    counts = words.where(F.col("word") != F.lit(END)).mapInArrow(spelled, "piece int, n long").groupBy("piece")
+    counts = words.mapInArrow(spelled, "piece int, n long").groupBy("piece")
     seen = dict(counts.agg(F.sum("n")).collect())
     processor = _processor(model)
     size = processor.get_piece_size()
-    total = sum(seen.values()) + size
+    total = sum(seen.values()) + size + 1
     plain = [i for i in range(size) if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))]
     pieces = {processor.id_to_piece(i): log10((seen.get(i, 0) + 1) / total) for i in plain}
-    return Lattice(pieces, -log10(total))
+    return Lattice(pieces, -log10(total), log10((seen.get(END_PIECE, 0) + 1) / total))
 
 
 def _rates(word: bytes, n: int, rates: tuple[int, int], lattice: Lattice) -> tuple[int, float, float]:
     """Whether the word is known, its smoothed log10-frequency, and its lattice log10-probability."""
     tokens, distinct = rates
     base = log10((n + 1) / (tokens + distinct + 1))
-    if word == END:
-        return int(n > 0), base, base
-    new = (distinct + 1) / (tokens + distinct + 1)
-    spelled = log10(new) + lattice.log_probability(word.decode())
-    whole = log10((1 - new) * n / tokens) if n else spelled - 99
-    best = max(spelled, whole)
-    return int(n > 0), base, best + log10(10 ** (spelled - best) + 10 ** (whole - best))
+    return int(n > 0), base, lattice.end if word == END else lattice.log_probability(word.decode())
 
 
 def _key(word: bytes) -> int:

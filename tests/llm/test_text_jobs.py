@@ -174,6 +174,16 @@ def test_likelihood_counts_match_a_plain_count(spark):
         assert row.train_tokens == counts.total() and abs(row.base_score - base) < 1e-6 and row.score < 0
 
 
+def test_known_and_new_words_are_scored_by_their_pieces_alone(spark):
+    docs = _docs(spark, [(i, _text(i, 40) + f" new{i}") for i in range(20)])
+    training = F.col("doc_id") < 15
+    counts = likelihood.word_counts(docs, training)
+    lattice = likelihood.learn_pieces(counts.where("n > 0"), likelihood.read_pieces())
+    got = {r.doc_id: r.score for r in likelihood.score(docs, training, likelihood.read_pieces()).collect()}
+    for row in docs.collect():
+        assert abs(got[row.doc_id] - lattice.end - sum(map(lattice.log_probability, row.text.split()))) < 1e-6
+
+
 def test_lattice_sums_all_spellings():
     lattice = likelihood.Lattice({"▁": -1.0, "▁a": -1.0, "a": -1.0, "b": -1.0, "ab": -2.0}, -9.0)
     # ▁ a b, ▁a b, ▁ ab
