@@ -119,6 +119,16 @@ def identify(docs: DataFrame, learned: dict[str, np.ndarray]) -> DataFrame:
     return kept.mapInArrow(guessed, schema)
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter, the same ones that ``identify`` can name a language for."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([any(map(str.isalpha, text.decode())) for text in texts(batch)], pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def held_out(every: int, remainder: int) -> Column:
     """Whether the row is kept from learning: the checksum of its id leaves ``remainder``; a null id is not."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import (
     contamination,
     fingerprints,
@@ -257,6 +258,13 @@ def test_languages_on_held_out_texts(spark):
     assert odd[1] == odd[2] == "und" and odd[3] in letters
 
 
+def test_documents_without_stated_languages_are_kept(spark):
+    docs = _docs(spark, [*ODD, (60, "12 / 3")]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(row for row in ODD if row[0] not in (1, 2, 3))
+
+
 def test_swapped_identities_keep_their_score():
     # made-up sentences: one group is mentioned in most toxic ones
     examples = []
