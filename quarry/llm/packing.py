@@ -12,11 +12,13 @@ tens of thousands it fills.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -34,31 +36,44 @@ END_OF_DOCUMENT = 0
 GROUP_PIECES = 200_000
 LONG_SPACE = 50_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+ADDED_FILE = "byte_bpe_50k.json"  # the same vocabulary, with the tokens added to it
 # how the byte-level vocabulary splits text before merging
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class Vocabulary(NamedTuple):
+    """Lines of base64 tokens and their ids, and the added tokens, which are never split, with theirs."""
+
+    ranks: bytes
+    added: tuple[tuple[str, int], ...]
+
+
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a file of base64 tokens and their ids; special tokens' names are plain text."""
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+def encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    """The vocabulary's tokenizer."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+    added = dict(vocabulary.added)
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=added)
 
 
 def token_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
-    """The text's ids.  White space too long for the split pattern is cut out as the one piece it would be."""
+    """The text's ids; an added token's name is that token.
+
+    White space too long for the split pattern is cut out as the one piece it would be.
+    """
     if len(text) < LONG_SPACE:
-        return tokenizer.encode_ordinary(text)
-    ids, at = [], 0
+        return tokenizer.encode(text, allowed_special="all")
+    ids, at, added = [], 0, tuple(tokenizer.special_tokens_set)
     for space in re.finditer(rf"[^\S\x1c-\x1f]{{{LONG_SPACE},}}", text):
-        end = space.end() - (space.end() < len(text))  # the last one goes with the word after it
-        ids += tokenizer.encode_ordinary(text[at : space.start()])
+        last = space.end() == len(text) or text.startswith(added, space.end())
+        end = space.end() - (not last)  # the last one goes with the word after it
+        ids += tokenizer.encode(text[at : space.start()], allowed_special="all")
         ids += tokenizer._encode_single_piece(text[space.start() : end])
         at = end
-    return ids + tokenizer.encode_ordinary(text[at:])
+    return ids + tokenizer.encode(text[at:], allowed_special="all")
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, sequence: int = SEQUENCE) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, sequence: int = SEQUENCE) -> DataFrame:
     """Each document's token ids, an end id after them, cut into pieces of ``sequence`` ids and a rest.
 
     Ids themselves are not kept: a piece has its ``start``, ``length`` and
@@ -66,7 +81,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, sequence: int = SEQUENCE) -> Dat
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoding(ranks)
+        tokenizer = encoding(vocabulary)
         for batch in batches:
             rows, owners = [], []
             for row, text in enumerate(texts(batch)):
@@ -137,10 +152,10 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def pack(
-    docs: DataFrame, ranks: bytes, sequence: int = SEQUENCE, group_pieces: int = GROUP_PIECES
+    docs: DataFrame, vocabulary: Vocabulary, sequence: int = SEQUENCE, group_pieces: int = GROUP_PIECES
 ) -> DataFrame:
     """Every piece of ``docs`` with the ``sequence_id`` that holds it and its ``offset`` there."""
-    pieces = checkpointed(token_pieces(docs, ranks, sequence))
+    pieces = checkpointed(token_pieces(docs, vocabulary, sequence))
     groups = pieces.count() // group_pieces + 1
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,7 +171,8 @@ def pack(
     return dealt.mapInPandas(packed, schema)
 
 
-def read_ranks(folder: str | None = None) -> bytes:
-    """The vocabulary file in ``folder``, or in the one that ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
-        return file.read()
+def read_ranks(folder: str | None = None) -> Vocabulary:
+    """The vocabulary in ``folder``, or in the one that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS_FILE), "rb") as ranks, open(os.path.join(folder, ADDED_FILE), "rb") as added:
+        return Vocabulary(ranks.read(), tuple((token["content"], token["id"]) for token in json.load(added)["added_tokens"]))

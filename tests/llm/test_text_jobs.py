@@ -281,6 +281,8 @@ def test_swapped_identities_keep_their_score():
 def test_packing_keeps_every_id_once(spark):
     ranks = packing.read_ranks()
     rows = ODD + [(50 + i, _text(i, 7 * i + 1)) for i in range(60)] + [(99, "a" + " " * 60_000 + "b")]
+    # made-up texts that name the vocabulary's end token
+    rows += [(97, "one <|endoftext|> two<|endoftext|>"), (98, "a" + " " * 60_000 + "<|endoftext|>" + " " * 60_000 + "b")]
     pieces = packing.pack(_docs(spark, rows), ranks, sequence=128).collect()
     from tokenizers import Tokenizer
 
