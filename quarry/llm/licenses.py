@@ -4,10 +4,10 @@ Each paragraph (line) is classified by logistic regression over its one- and
 two-word runs.  It is trained on the notices below, whole, in part and inside
 other text, against ordinary paragraphs of the corpus; an L1 penalty keeps only
 runs that tell families apart.  A second, one-variable regression, fitted to
-examples the first has not seen, turns the lead of the best family over
-"unknown" into a chance of being right, and below ``CERTAIN`` a paragraph stays
-unknown.  What is left must also share most words of one of its family's
-notices.
+examples the first has not seen, turns a family's lead over "unknown" into a
+chance of being right.  Every family that reaches ``CERTAIN`` is kept if the
+paragraph also shares most words of one of its notices.  As notices of different
+families are much alike, all but the likeliest family must be named as well.
 """
 
 from __future__ import annotations
@@ -95,6 +95,21 @@ NOTICES = {
     ),
 }
 
+# one or two words that name a family and no other
+NAMES = {
+    "agpl": ("gnu affero",),
+    "apache": ("apache", "apache.org", "apache-2.0"),
+    "bsd": ("bsd", "binary forms"),
+    "cc-by": ("by 4.0", "attribution 4.0"),
+    "cc-by-nc": ("by-nc", "attribution-noncommercial"),
+    "cc-by-sa": ("by-sa", "attribution-sharealike"),
+    "gpl": ("gnu general", "gpl-3.0-or-later"),
+    "lgpl": ("gnu lesser",),
+    "mit": ("mit", "hereby granted"),
+    "mpl": ("mozilla",),
+    "public-domain": ("cc0", "public domain"),
+}
+
 
 @dataclass
 class LicenseModel:
@@ -161,37 +176,45 @@ def learn(docs: DataFrame) -> LicenseModel:
     regression = LogisticRegression(regParam=1e-3, elasticNetParam=1.0, maxIter=30, family="multinomial")
     fitted = regression.fit(features.transform(rows.where("NOT held_out")).select("label", "features"))
     pipeline = PipelineModel([*stages, fitted])
-    unseen = pipeline.transform(rows.where("held_out")).select("label", F.inline(_lead(families)))
-    right = unseen.select((F.col("best") == F.col("label")).cast("double").alias("label"), array_to_vector(F.array("lead")).alias("features"))
+    unseen = pipeline.transform(rows.where("held_out")).select("label", F.inline(_leads(families))).where("likeliest")
+    right = unseen.select((F.col("candidate") == F.col("label")).cast("double").alias("label"), array_to_vector(F.array("lead")).alias("features"))
     calibration = LogisticRegression(regParam=1e-2).fit(right)
     return LicenseModel(pipeline, families, float(calibration.coefficients[0]), float(calibration.intercept))
 
 
-def _lead(families: list[str]) -> Column:
-    """One struct in an array: ``best``, the likeliest known family's number, and ``lead``, its log-odds against "unknown"."""
+def _leads(families: list[str]) -> Column:
+    """An array with each known family's number as ``candidate``, its ``lead``, and whether it is the ``likeliest``.
+
+    The lead is the log-odds against "unknown".
+    """
     unknown = families.index(UNKNOWN)
+    known = [i for i in range(len(families)) if i != unknown]
 
-    def lead(margins: Column) -> Column:
-        known = [F.struct(margins[i].alias("margin"), F.lit(i).alias("i")) for i in range(len(families)) if i != unknown]
-        best = F.array_max(F.array(*known))
-        return F.struct(best["i"].alias("best"), (best["margin"] - margins[unknown]).alias("lead"))
+    def leads(margins: Column) -> Column:
+        best = F.array_max(F.array(*[F.struct(margins[i].alias("margin"), F.lit(i).alias("i")) for i in known]))["i"]
+        return F.array(*[
+            F.struct(F.lit(i).alias("candidate"), (margins[i] - margins[unknown]).alias("lead"), (best == i).alias("likeliest"))
+            for i in known
+        ])
 
-    return F.transform(F.array(vector_to_array("rawPrediction")), lead)
+    return F.flatten(F.transform(F.array(vector_to_array("rawPrediction")), leads))
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """``doc_id``, ``text_hash``, paragraph ``number``, ``family`` and ``certainty`` of each confirmed statement."""
     # filtering inside the array scores each paragraph once; a later filter would be pushed down and score it again
     least = math.log(CERTAIN / (1 - CERTAIN))
-    sure = F.filter(_lead(model.families), lambda found: found["lead"] * model.slope + model.offset >= least)
+    sure = F.filter(_leads(model.families), lambda found: found["lead"] * model.slope + model.offset >= least)
     likely = model.pipeline.transform(paragraphs(docs)).select("doc_id", "text_hash", "number", "words", F.inline(sure))
     certainty = 1 / (1 + F.exp(-(F.col("lead") * model.slope + model.offset)))
-    likely = likely.select("doc_id", "text_hash", "number", "words", "best", certainty.alias("certainty"))
-    rows = [(model.families.index(f), f, n) for f, notices in NOTICES.items() if f != UNKNOWN for n in notices]
-    notices = docs.sparkSession.createDataFrame(rows, "best int, family string, notice string")
-    notices = notices.select("best", "family", F.array_distinct(words(F.col("notice"))).alias("notice"))
+    likely = likely.select("doc_id", "text_hash", "number", "words", "candidate", "likeliest", certainty.alias("certainty"))
+    rows = [(model.families.index(f), f, n, NAMES[f]) for f, notices in NOTICES.items() if f != UNKNOWN for n in notices]
+    notices = docs.sparkSession.createDataFrame(rows, "candidate int, family string, notice string, names array<string>")
+    notices = notices.select("candidate", "family", "names", F.array_distinct(words(F.col("notice"))).alias("notice"))
     shared = F.size(F.array_intersect("words", "notice")) / F.size("notice") >= SHARED_WORDS
-    confirmed = likely.join(F.broadcast(notices), "best").where(shared)
+    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    named = F.exists("names", lambda name: F.contains(line, F.concat(F.lit(" "), name, F.lit(" "))))
+    confirmed = likely.join(F.broadcast(notices), "candidate").where(shared & (F.col("likeliest") | named))
     return confirmed.groupBy("doc_id", "text_hash", "number", "family").agg(F.max("certainty").alias("certainty"))
 
 

@@ -347,9 +347,14 @@ def test_licences_are_named_and_others_left_alone(spark):
         (201, "This program is licensed under the Apache License, Version 2.0 and comes as it is"),
         (202, "The bar lost its license after a fight"),
         (203, "1." * 50_000),  # one very long word
+        (204, "Licensed under the MIT License or the Apache License, Version 2.0"),
+        (205, "Code is released under the MIT License, texts are licensed under CC BY-SA 4.0"),
+        (206, "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
         *[row for row in ODD if row[0] != 4],
     ]
     got = {r.doc_id: r.families for r in licenses.scan(_docs(spark, rows)).collect()}
     assert len(got) == len(rows)
-    assert {i: f for i, f in got.items() if f} == {200: ["mit"], 201: ["apache"]}
+    assert {i: f for i, f in got.items() if f} == {
+        200: ["mit"], 201: ["apache"], 204: ["apache", "mit"], 205: ["cc-by-sa", "mit"], 206: ["lgpl"],
+    }
     assert licenses.scan(_docs(spark, [])).count() == 0
