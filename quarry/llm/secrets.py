@@ -3,8 +3,9 @@
 Strong patterns are reported wherever they occur.  Weak ones (a login name, a
 40-character key, a server address) are everywhere in ordinary text, so they
 are reported only as parts of one credential: each needs its complements within
-``REACH`` characters.  Parts meet in a range window over their positions, so no
-pair of parts is ever written out.
+``REACH`` characters, from the end of one part to the start of the next.  Parts
+meet in running windows over their positions, so no pair of parts is ever
+written out.
 """
 
 from __future__ import annotations
@@ -85,10 +86,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ])
     by_kind = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(kinds))
     parts = by_kind.select("doc_id", "text_hash", "rank", "kind", F.inline("found"))
-    near = Window.partitionBy("doc_id", "text_hash").orderBy("start").rangeBetween(-REACH, REACH)
+    text = Window.partitionBy("doc_id", "text_hash")
+    # two running windows: one that looks ahead would be computed anew for every part
+    before = text.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
     def is_near(role: str) -> Column:
-        return F.max(F.col("kind").isin([kind.name for kind in KINDS if kind.role == role])).over(near)
+        plays = F.col("kind").isin([kind.name for kind in KINDS if kind.role == role])
+        last_end, next_start = F.max(F.when(plays, F.col("end"))).over(before), F.min(F.when(plays, F.col("start"))).over(after)
+        return (last_end >= F.col("start") - REACH) | (next_start <= F.col("end") + REACH)
 
     roles = parts.withColumns({role: is_near(role) for role in ("identifier", "secret")})
     linked = F.lit(False)

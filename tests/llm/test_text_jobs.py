@@ -147,6 +147,7 @@ def test_secrets_and_their_parts(spark):
         (2, "user=robert lives at https://a.example" + far + " api_key=123456"),
         (3, "user=robert api-key apikey=123456 at https://a.example"),
         (4, "\uffffTOKEN='a.b=c/d' \U0001f600 token=zzzzzz"),
+        (5, "token=" + "Ab9." * 100 + " user=robert at https://a.example"),
     ]
     docs = _docs(spark, rows)
     got = {r.doc_id: {(s.kind, s.start, s.end) for s in r.spans} for r in secrets.scan(docs).collect()}
@@ -158,6 +159,7 @@ def test_secrets_and_their_parts(spark):
         assert {s for s in got[doc_id] if s[0] in ("assign", "access", "hex")} == base
     assert {kind for kind, _, _ in got[2]} == {"assign"}  # login and address are too far from the key
     assert {kind for kind, _, _ in got[3]} == {"assign", "login", "endpoint"}
+    assert {kind for kind, _, _ in got[5]} == {"assign", "login", "endpoint"}  # right behind a long token
     masked = {r.doc_id: r for r in secrets.mask(docs).collect()}
     assert masked[3].text == "[SECRET] api-key [SECRET] at [SECRET]" and masked[3].n_chars == len(masked[3].text)
 
