@@ -11,6 +11,7 @@ from quarry.llm import (
     languages,
     licenses,
     likelihood,
+    minhash,
     near_duplicates,
     packing,
     secrets,
@@ -120,3 +121,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or by its host's path templates."""
     return url_templates.judge(read(spark, folder, "pages"), URL_RULES)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles and the smallest id of its group of similar documents."""
+    groups = minhash.similar_groups(read(spark, folder, "documents"))
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
