@@ -6,12 +6,12 @@ order of the forest sorts the signatures by other minima first, so similar sets
 stand side by side in most orders.  A region is what shares the first
 ``DEPTH`` minima of an order.
 
-How deep a region is searched depends on how dense it is.  First, neighbours in
-sorted order are compared, which share the longest beginnings; however large a
-crowd of near copies is, this links most of it at a cost per document.  Then only
-regions that still hold several groups are opened at their least depth, and
-members of different groups are compared.  Links count only when confirmed on
-the full sets.  Two sets at the least similarity share no region with a
+How deep a region is searched depends on how crowded it is.  One that fits in a
+task is opened at its least depth, and its members are compared.  In a larger one,
+neighbours in sorted order come first, which share the longest beginnings; this
+links most of a crowd of near copies at a cost per document, and only where
+several groups remain are members of different groups compared.  Links count
+only when confirmed on the full sets.  Two sets at the least similarity share no region with a
 chance under one in a million.
 """
 
@@ -37,7 +37,7 @@ DEPTH = 3
 MINIMA = ORDERS * DEPTH
 NEIGHBOUR_ORDERS = 4
 SPREAD = 5.0  # standard deviations by which a signature may underrate a pair
-BLOCK_SETS = 1_000  # sets of a region compared at once with as many others
+BLOCK_SETS = 2_000  # sets of a region compared at once with as many others
 BLOCK_SHINGLES = 2_000_000
 
 _BYTES = 4  # of each minimum
@@ -126,23 +126,19 @@ def similar_groups(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = S
     regions = nodes.select("node", F.explode(F.array(*map(_region, range(ORDERS)))).alias("region"))
     crowded = regions.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
     shared = checkpointed(regions.join(crowded, "region"))
-    inside = shared.select("node").distinct()
-    sets = checkpointed(_sets(docs, nodes.join(inside, "node"), width))
-
-    pairs = _neighbours(nodes.join(inside, "node"), least_agreement(percent))
-    pair = F.xxhash64("a", "b").alias("region")
-    tried = pairs.select(pair, F.explode(F.array("a", "b")).alias("node")).withColumn("root", F.col("node"))
-    links = checkpointed(_confirmed(tried.withColumn("first", F.lit(0)).withColumn("second", F.lit(0)), sets, percent))
-    roots = checkpointed(connected_components(links))
-
-    grouped = shared.join(roots, "node", "left").select("region", "node", F.coalesce("root", "node").alias("root"))
-    open_regions = grouped.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"))
-    members = grouped.join(open_regions.where("low != high").select("region", "members"), "region")
-    dealt = _dealt(members.join(nodes.select("node", "minima", "n_shingles"), "node"))
-    promising = _promising(dealt, least_agreement(percent))
-    more = _confirmed(promising, sets, percent)
-    edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)
-    final = connected_components(edges)
+
+    known = None
+    crowd = shared.where(F.col("members") > BLOCK_SETS)
+    if not crowd.isEmpty():
+        known = checkpointed(_crowd_groups(docs, nodes.join(crowd.select("node").distinct(), "node"), percent, width))
+        shared = _still_open(shared.join(known, "node", "left"))
+    members = shared.join(nodes.select("node", "minima", "n_shingles"), "node")
+    members = members if known else members.withColumn("root", F.col("node"))
+    promising = checkpointed(_promising(_dealt(members), least_agreement(percent)))
+    links = _confirmed(promising, _sets(docs, nodes, promising, width), percent)
+    if known:
+        links = links.unionByName(known.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    final = connected_components(links)
 
     rooted = nodes.join(final, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -152,8 +148,23 @@ def similar_groups(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = S
     return linked.unionByName(alone)
 
 
-def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The full set of each of ``nodes`` as ``shingles``, 8 bytes each, made again from one of its texts."""
+def _crowd_groups(docs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
+    """``(node, root)`` for the ``nodes`` that links between neighbours in sorted order join."""
+    pairs = _neighbours(nodes, least_agreement(percent))
+    both = pairs.select(F.xxhash64("a", "b").alias("region"), F.explode(F.array("a", "b")).alias("node"))
+    tried = checkpointed(both.select("*", F.col("node").alias("root"), F.lit(0).alias("first"), F.lit(0).alias("second")))
+    return connected_components(_confirmed(tried, _sets(docs, nodes, tried, width), percent))
+
+
+def _still_open(members: DataFrame) -> DataFrame:
+    """The members of regions that hold more than one group; without a ``root``, a node is its own."""
+    grouped = members.withColumn("root", F.coalesce("root", "node"))
+    several = grouped.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return grouped.join(several.select("region"), "region")
+
+
+def _sets(docs: DataFrame, nodes: DataFrame, used: DataFrame, width: int) -> DataFrame:
+    """The full set of each node in ``used`` as ``shingles``, 8 bytes each, made again from one of its texts."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +173,8 @@ def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                 found = pa.array([shingles(text, width).tobytes() for text in texts(part)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("node"), found], ["node", "shingles"])
 
-    rows = _rows(docs).select("row_hash", "text").join(nodes.select("row_hash", "node"), "row_hash")
+    own = nodes.select("row_hash", "node").join(used.select("node").distinct(), "node")
+    rows = _rows(docs).select("row_hash", "text").join(own, "row_hash")
     return rows.select("node", "text").mapInArrow(listed, "node long, shingles binary")
 
 
@@ -220,6 +232,8 @@ def _promising(dealt: DataFrame, agreement: int) -> DataFrame:
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in slices_by_key(batches):
+            if table.num_rows < 2:
+                continue
             minima, root = _matrix(table.column("minima")), table.column("root").to_numpy()
             near = np.zeros(len(root), bool)
             for start in range(0, len(root), 64):
