@@ -123,7 +123,7 @@ def similar_groups(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = S
             F.min("doc_id").alias("first_id"), F.min("row_hash").alias("row_hash")
         )
     )
-    regions = nodes.select("node", F.explode(F.array(*map(_region, range(ORDERS)))).alias("region"))
+    regions = nodes.select("node", F.posexplode(F.array(*map(_region, range(ORDERS)))).alias("order", "region"))
     crowded = regions.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
     shared = checkpointed(regions.join(crowded, "region"))
 
@@ -218,7 +218,7 @@ def _dealt(members: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least(own, other).alias("first"), F.greatest(own, other).alias("second")),
     )
-    return rows.select("region", "node", "root", "minima", F.inline(with_others))
+    return rows.select("region", "order", "node", "root", "minima", F.inline(with_others))
 
 
 def _in_groups(rows: DataFrame) -> DataFrame:
@@ -228,18 +228,23 @@ def _in_groups(rows: DataFrame) -> DataFrame:
 
 
 def _promising(dealt: DataFrame, agreement: int) -> DataFrame:
-    """The rows of ``dealt`` whose minima agree often enough with a member of another group."""
+    """The rows of ``dealt`` whose minima agree often enough with a member of another group.
+
+    Two nodes that meet in several orders count in the first of these only.
+    """
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in slices_by_key(batches):
             if table.num_rows < 2:
                 continue
             minima, root = _matrix(table.column("minima")), table.column("root").to_numpy()
-            near = np.zeros(len(root), bool)
+            near, order = np.zeros(len(root), bool), table.column("order")[0].as_py()
             for start in range(0, len(root), 64):
-                own = slice(start, start + 64)
-                alike = (minima[own, None] == minima[None]).sum(axis=2) >= agreement
-                near[own] = (alike & (root[own, None] != root)).any(axis=1)
+                same = minima[start : start + 64, None] == minima[None]
+                alike = (same.sum(axis=2) >= agreement) & (root[start : start + 64, None] != root)
+                own, other = np.nonzero(alike)
+                met = same[own, other, : order * DEPTH].reshape(len(own), order, DEPTH).all(axis=2).any(axis=1)
+                near[start + own[~met]] = True
             if near.any():
                 yield from table.select(["region", "node", "root", "first", "second"]).filter(pa.array(near)).to_batches()
 
