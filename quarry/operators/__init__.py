@@ -1,5 +1,6 @@
 """Reusable table operators built from Spark DataFrame operations."""
 
+from quarry.operators.components import connected_components
 from quarry.operators.constraints import constraint_report, flag_violations
 from quarry.operators.dedup import drop_copies, stack_by_name
 from quarry.operators.encoding import dense_index, equal_width_bins, equal_width_labels, surrogate_key
@@ -7,6 +8,7 @@ from quarry.operators.ordering import first_row, head_and_tail, top_k
 from quarry.operators.profiling import column_profile, table_profile
 
 __all__ = [
+    "connected_components",
     "column_profile",
     "constraint_report",
     "dense_index",

@@ -9,10 +9,10 @@ responses are error objects without a ``reviews`` list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import new_run_folder
+from quarry.session import checkpointed, new_run_folder
 from quarry.sources.payloads import (
     REVIEWS_SCHEMA,
     SEARCH_SCHEMA,
@@ -51,6 +51,60 @@ def latest_listings(listings: DataFrame) -> DataFrame:
     return agg.select("id", *[F.col(f"l.{f}").alias(f) for f in _LISTING_FIELDS[1:]], "searches")
 
 
+def listing_periods(listings: DataFrame) -> DataFrame:
+    """Each business's listings as periods in which ``alias``, ``name`` and ``rating`` stayed the same.
+
+    ``valid_to`` is the start of the next period, null for the last.  Of
+    listings at one time the largest search id counts, then the smallest position.
+
+    Listings are merged within each month first.  A business that most searches
+    list is so spread over many tasks, and only its few periods per month meet in one.
+    """
+    first = F.max_by(F.struct("alias", "name", "review_count", "rating"), F.struct("search_id", -F.col("position")))
+    own = listings.where(F.col("id").isNotNull()).groupBy("id", "fetched_at").agg(first.alias("listing"))
+    stints = own.select(
+        "id", F.date_trunc("month", "fetched_at").alias("month"),
+        F.struct("listing.alias", "listing.name", "listing.rating").alias("details"),
+        F.col("fetched_at").alias("valid_from"), F.col("fetched_at").alias("last_seen"), "listing.review_count", F.lit(1).cast("long").alias("listings"),
+    )
+    periods = _merged(_merged(stints, "id", "month"), "id")
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return periods.select(
+        "id", "valid_from", following.alias("valid_to"), "details.alias", "details.name", "review_count", "details.rating", "listings"
+    )
+
+
+def _merged(stints: DataFrame, *keys: str) -> DataFrame:
+    """Neighbouring ``stints`` of a key with equal details as one."""
+    order = Window.partitionBy(*keys).orderBy("valid_from")
+    before = F.lag(F.struct("details")).over(order)
+    marked = stints.withColumn("begins", (~before.eqNullSafe(F.struct("details"))).cast("int"))
+    numbered = marked.withColumn("number", F.sum("begins").over(order))
+    return numbered.groupBy(*keys, "number", "details").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max("last_seen").alias("last_seen"),
+        F.max_by("review_count", "last_seen").alias("review_count"),
+        F.sum("listings").alias("listings"),
+    ).drop("number")
+
+
+def word_ratings(reviews: DataFrame, min_count: int = 10) -> DataFrame:
+    """For every word in at least ``min_count`` rated reviews, their mean rating next to that of all other reviews.
+
+    Words are runs of letters and combining marks in lower case and count once per review.
+    """
+    rated = checkpointed(reviews.where(F.col("rating").isNotNull()).select("text", "rating"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]++"), F.lit(0)))
+    found = rated.select("rating", F.explode(words).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("rating").alias("total")
+    )
+    everything = rated.agg(F.struct(F.count(F.lit(1)).alias("reviews"), F.sum("rating").alias("total")).alias("r")).scalar()
+    others = F.try_divide(everything["total"] - F.col("total"), everything["reviews"] - F.col("reviews"))
+    return found.where(F.col("reviews") >= min_count).select(
+        "word", "reviews", (F.col("total") / F.col("reviews")).alias("rating_with"), others.alias("rating_without")
+    )
+
+
 def parse_reviews(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse stored review responses with the declared schema.
 
@@ -138,6 +192,16 @@ def business_latest_listing(spark: SparkSession, base: str) -> DataFrame:
     return latest_listings(search_listings(read_table(spark, base, "search_payloads")))
 
 
+def listing_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every business's listings as periods with unchanged details."""
+    return listing_periods(search_listings(read_table(spark, base, "search_payloads")))
+
+
+def review_word_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Mean rating of reviews with and without each word."""
+    return word_ratings(review_rows(read_table(spark, base, "review_payloads")))
+
+
 def business_reviews_flatten(spark: SparkSession, base: str) -> DataFrame:
     """Reviews of each business's latest usable review response.
 
@@ -231,3 +295,27 @@ r AS (SELECT location_id AS id, SUM(rating) AS total, COUNT(rating) AS known FRO
 SELECT l.location, l.term, AVG(b.rating) AS listed_rating, SUM(r.total) / SUM(r.known) AS review_rating
 FROM l LEFT JOIN ({_LATEST_LISTING_SQL}) b USING (id) LEFT JOIN r USING (id) GROUP BY 1, 2
 """
+
+LISTING_HISTORY_SQL = f"""
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY id, fetched_at ORDER BY search_id DESC, position) AS rn
+           FROM ({_LISTINGS_SQL}) WHERE id IS NOT NULL),
+b AS (SELECT *, row_number() OVER w = 1 OR (alias, name, rating) IS DISTINCT FROM
+             (lag(alias) OVER w, lag(name) OVER w, lag(rating) OVER w) AS begins
+      FROM l WHERE rn = 1 WINDOW w AS (PARTITION BY id ORDER BY fetched_at)),
+n AS (SELECT *, SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY id ORDER BY fetched_at) AS number FROM b),
+p AS (SELECT id, MIN(fetched_at) AS valid_from, first(alias) AS alias, first(name) AS name,
+             last(review_count ORDER BY fetched_at) AS review_count, first(rating) AS rating, COUNT(*) AS listings
+      FROM n GROUP BY id, number)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to,
+       alias, name, review_count, rating, listings
+FROM p
+"""
+
+REVIEW_WORD_RATINGS_SQL = rf"""
+WITH r AS (SELECT row_number() OVER () AS n, text, rating FROM ({_REVIEWS_SQL}) WHERE rating IS NOT NULL),
+w AS (SELECT DISTINCT n, rating, unnest(regexp_extract_all(lower(text), '[\p{{L}}\p{{M}}]+')) AS word FROM r),
+t AS (SELECT COUNT(*) AS n, SUM(rating) AS total FROM r)
+SELECT word, COUNT(*) AS reviews, AVG(rating) AS rating_with,
+       (ANY_VALUE(t.total) - SUM(rating)) / NULLIF(ANY_VALUE(t.n) - COUNT(*), 0) AS rating_without
+FROM w, t GROUP BY word HAVING COUNT(*) >= 10
+"""

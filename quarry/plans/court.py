@@ -9,23 +9,26 @@ generated ``judge_id``) and ``casetype`` dimensions.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from unicodedata import category, normalize
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import percent, ratio
-from quarry.operators import constraint_report, dense_index, drop_copies, flag_violations, stack_by_name
+from quarry.operators import connected_components, constraint_report, dense_index, drop_copies, flag_violations, stack_by_name
 from quarry.session import checkpointed, new_database
 from quarry.sources.catalog import create_table, overwrite_table
 from quarry.sources.delimited import read_delimited
 from quarry.sources.tables import SCHEMAS, read_table
 
 LENGTH_LIMIT = 255
+SPELLED_WORD = 5  # characters from which a word may hold a spelling mistake
 TRAIT_FEATURES = 1 << 14  # hash slots for judges and the other traits of a case
 
 
@@ -200,6 +203,15 @@ def _one_row_per_judge(star: StarSchema, limit: int) -> tuple[DataFrame, DataFra
     return ranked.where(good).select(*columns), rejects
 
 
+def judges_of_casetype(cases: DataFrame, name: str) -> DataFrame:
+    """One row: the distinct judges of all cases whose type id goes by ``name``, 0 if none does.
+
+    The ids are looked up first, so that cases stored with another name of the same type count.
+    """
+    ids = cases.where(F.col("casetype_name") == F.lit(name)).select("casetype_id").distinct()
+    return cases.join(ids, "casetype_id", "left_semi").agg(F.count_distinct("judge_name").alias("distinct_judges"))
+
+
 def judge_years(cases: DataFrame) -> DataFrame:
     """Per judge id: name, first and last decision year, distinct years with a
     case, and cases per such year."""
@@ -218,6 +230,71 @@ def judge_years(cases: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _accented() -> tuple[str, str]:
+    """Characters that hold combining marks, and the same ones without them; the marks themselves come last."""
+    pairs, marks = [], []
+    for char in map(chr, range(0x80, sys.maxunicode + 1)):
+        if category(char)[0] == "M":
+            marks.append(char)
+            continue
+        plain = "".join(part for part in normalize("NFD", char) if category(part)[0] != "M")
+        if plain != char and len(plain) == 1:
+            pairs.append((char, plain))
+    return "".join(char for char, _ in pairs) + "".join(marks), "".join(plain for _, plain in pairs)
+
+
+def plain_name(name: Column | str) -> Column:
+    """``name`` in lower case, without accents, with single spaces between its words only."""
+    bare = F.translate(F.lower(name), *_accented())
+    return F.trim(F.regexp_replace(bare, r"(?U)\s+", " "))
+
+
+def misspelled_pairs(names: DataFrame) -> DataFrame:
+    """``(a, b)`` for the plain names in ``names(plain)`` that differ in one letter of one longer word.
+
+    One letter added, dropped or replaced: then both names are equal after
+    leaving out at most one letter of that word.  So each name is listed
+    under every such shortened form, and only names under the same form meet.  These
+    are few, however many judges share a first or a last name.
+    """
+
+    def shortened(word: Column, place: Column) -> Column:
+        others = F.array_join(F.concat(F.slice("words", F.lit(1), place), F.array(F.lit("")), F.slice("words", place + 2, F.size("words"))), " ")
+        return F.when(
+            F.length(word) >= SPELLED_WORD,
+            F.transform(
+                F.sequence(F.lit(0), F.length(word)),
+                lambda at: F.xxhash64(place, others, F.concat(F.substring(word, F.lit(1), at), F.substring(word, at + 2, F.length(word)))),
+            ),
+        ).otherwise(F.array().cast("array<bigint>"))
+
+    listed = names.withColumn("words", F.split("plain", " "))
+    listed = listed.select("plain", F.explode(F.array_distinct(F.flatten(F.transform("words", shortened)))).alias("form"))
+    left, right = listed.withColumnRenamed("plain", "a"), listed.withColumnRenamed("plain", "b")
+    one_letter = (F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1)
+    return left.join(right, "form").where(one_letter).select("a", "b").distinct()
+
+
+def name_variants(cases: DataFrame) -> DataFrame:
+    """Per stored judge name, the name that its judge goes by, and how many spellings the judge has.
+
+    Spellings belong together if their plain forms are equal or a letter apart
+    (see :func:`misspelled_pairs`), also by way of others.  The judge's name is
+    the spelling with the most cases, of equal ones that with the smallest case id.
+    """
+    own = distinct_cases(cases, ["case_id", "judge_name"]).where(F.col("judge_name").isNotNull())
+    names = own.groupBy("judge_name").agg(F.count(F.lit(1)).alias("cases"), F.min("case_id").alias("first_case"))
+    names = checkpointed(names.withColumn("plain", plain_name("judge_name")))
+    judges = connected_components(misspelled_pairs(names.select("plain").distinct()))
+    named = names.join(judges, names.plain == judges.node, "left").select(
+        "judge_name", "cases", "first_case", F.coalesce("root", "plain").alias("judge")
+    )
+    best = F.max_by("judge_name", F.struct("cases", -F.col("first_case")))
+    shared = named.groupBy("judge").agg(best.alias("shared_name"), F.count(F.lit(1)).alias("variants"))
+    return named.join(shared, "judge").select("judge_name", "shared_name", "variants", "cases")
+
+
 def load_star(spark: SparkSession, star: StarSchema, database: str, limit: int = LENGTH_LIMIT) -> dict[str, str]:
     """Check the star tables and write them into ``database``.
 
@@ -418,8 +495,12 @@ def court_constraint_report(spark: SparkSession, base: str) -> DataFrame:
 
 def judges_in_casetype(spark: SparkSession, base: str, casetype_name: str = "criminal court motions") -> DataFrame:
     """Distinct judges who heard cases of the named type."""
-    named = _cases(spark, base).where(F.col("casetype_name") == F.lit(casetype_name))
-    return named.agg(F.count_distinct("judge_name").alias("distinct_judges"))
+    return judges_of_casetype(_cases(spark, base), casetype_name)
+
+
+def judge_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """The spellings of every judge's name, each with the judge's shared name."""
+    return name_variants(_cases(spark, base))
 
 
 def judge_tenure(spark: SparkSession, base: str) -> DataFrame:
@@ -566,3 +647,23 @@ SELECT ROW_NUMBER() OVER (ORDER BY MIN(case_id)) - 1 AS judge_id, judge_name, MI
        COUNT(*) / COUNT(DISTINCT case_year) AS cases_per_active_year
 FROM c GROUP BY judge_name
 """
+
+JUDGE_NAME_VARIANTS_SQL = r"""
+WITH RECURSIVE n AS (
+  SELECT judge_name, COUNT(*) AS cases, MIN(case_id) AS first_case,
+         trim(regexp_replace(strip_accents(lower(judge_name)), '\s+', ' ', 'g')) AS plain
+  FROM (SELECT DISTINCT case_id, judge_name FROM case_records) GROUP BY judge_name),
+p AS (SELECT DISTINCT plain, string_split(plain, ' ') AS words FROM n),
+l AS (SELECT a.plain AS a, b.plain AS b
+      FROM p a JOIN p b ON len(a.words) = len(b.words) AND abs(length(a.plain) - length(b.plain)) <= 1
+      WHERE a.plain <> b.plain
+        AND len(list_filter(list_zip(a.words, b.words), lambda w: w[1] <> w[2])) = 1
+        AND len(list_filter(list_zip(a.words, b.words), lambda w: w[1] <> w[2] AND length(w[1]) >= 5
+                            AND length(w[2]) >= 5 AND levenshtein(w[1], w[2]) = 1)) = 1),
+r(plain, judge) AS (SELECT plain, plain FROM p UNION SELECT r.plain, l.b FROM r JOIN l ON r.judge = l.a),
+j AS (SELECT plain, MIN(judge) AS judge FROM r GROUP BY plain),
+x AS (SELECT n.*, j.judge FROM n JOIN j USING (plain))
+SELECT judge_name, first_value(judge_name) OVER (PARTITION BY judge ORDER BY cases DESC, first_case) AS shared_name,
+       COUNT(*) OVER (PARTITION BY judge) AS variants, cases
+FROM x
+"""

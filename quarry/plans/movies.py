@@ -8,8 +8,10 @@ before the shuffle.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -279,6 +281,30 @@ def recommend(movies: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def liked_together(ratings: DataFrame, like: float = 4.0, least_users: int = 10, least_share: float = 0.05) -> DataFrame:
+    """Sets of two or more movies that at least ``least_users`` users, and that share of all, rate ``like`` or better.
+
+    Users are those with a known rating.  ``lift`` compares the set's share of
+    users with the one that chance would give if likes were independent.
+    """
+    known = known_ratings(ratings)
+    users = known.agg(F.count_distinct("userId")).first()[0]
+    likes = known.where(F.col("rating") >= like).groupBy("userId").agg(F.collect_set("movieId").alias("items"))
+    likes = checkpointed(likes.select("items"))
+    needed, baskets = max(least_users, math.ceil(round(users * least_share, 6))), likes.count()
+    if baskets < needed:
+        return likes.sparkSession.createDataFrame([], "movies array<bigint>, users bigint, share double, lift double")
+    # half a user less, so that rounding cannot ask for one more
+    found = checkpointed(FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / baskets).fit(likes).freqItemsets)
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("movieId"), (F.col("freq") / users).alias("alone"))
+    sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("movies"), F.col("freq").alias("users"))
+    by_chance = sets.select("movies", "users", F.explode("movies").alias("movieId")).join(single, "movieId")
+    share = F.col("users") / users
+    return by_chance.groupBy("movies", "users").agg(F.product("alone").alias("chance")).select(
+        "movies", "users", share.alias("share"), (share / F.col("chance")).alias("lift")
+    )
+
+
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movie ids found in ratings but not in the movie list, with their stored
     rating rows (repeats included); counted before the anti join."""
@@ -313,6 +339,11 @@ def _read(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "movies"), read_table(spark, base, "ratings")
 
 
+def movies_liked_together(spark: SparkSession, base: str) -> DataFrame:
+    """Sets of movies that many users like together, with their lift over chance."""
+    return liked_together(read_table(spark, base, "ratings"))
+
+
 def movie_rating_profile(spark: SparkSession, base: str, min_count: int = 10) -> DataFrame:
     """Binned rating statistics of movies with at least ``min_count`` ratings."""
     movies, ratings = _read(spark, base)
@@ -514,3 +545,20 @@ SELECT userId, COUNT(*) AS ratings, COUNT(DISTINCT movieId) AS movies,
        MAX("timestamp") - MIN("timestamp") AS span_seconds
 FROM k GROUP BY userId
 """
+
+# sets of two and three; larger ones follow from them
+MOVIES_LIKED_TOGETHER_SQL = """
+WITH k AS (SELECT DISTINCT userId, movieId, rating FROM ratings WHERE CAST(rating AS VARCHAR) <> 'nan'),
+u AS (SELECT COUNT(DISTINCT userId) AS n FROM k),
+l AS (SELECT DISTINCT userId, movieId FROM k WHERE rating >= 4),
+s AS (SELECT movieId, COUNT(*) / ANY_VALUE(u.n) AS share FROM l, u GROUP BY movieId
+      HAVING COUNT(*) >= 10 AND COUNT(*) * 20 >= ANY_VALUE(u.n)),
+f AS (SELECT l.*, s.share FROM l JOIN s USING (movieId)),
+two AS (SELECT [a.movieId, b.movieId] AS movies, COUNT(*) AS users, ANY_VALUE(a.share * b.share) AS chance
+        FROM f a JOIN f b ON a.userId = b.userId AND a.movieId < b.movieId GROUP BY 1),
+three AS (SELECT [a.movieId, b.movieId, c.movieId] AS movies, COUNT(*) AS users, ANY_VALUE(a.share * b.share * c.share) AS chance
+          FROM f a JOIN f b ON a.userId = b.userId AND a.movieId < b.movieId
+                   JOIN f c ON a.userId = c.userId AND b.movieId < c.movieId GROUP BY 1)
+SELECT movies, users, users / u.n AS share, users / u.n / chance AS lift
+FROM (SELECT * FROM two UNION ALL SELECT * FROM three), u WHERE users >= 10 AND users * 20 >= u.n
+"""

@@ -216,6 +216,54 @@ def trend_backtest(prices: DataFrame, amount: float = 1000, short: int = 50, lon
     )
 
 
+def known_closes(prices: DataFrame) -> DataFrame:
+    """``symbol, Date, Close`` of each day with a finite close above 0."""
+    return daily_prices(prices, ["symbol", "Date", "Close"]).where("Close > 0 AND Close < double('Infinity')")
+
+
+def last_known_closes(prices: DataFrame) -> DataFrame:
+    """Per symbol and calendar day the last known close on or before it, and the day it comes from.
+
+    Days run from the symbol's first known close to the latest date of all
+    prices, whoever traded then.  Every close is spread over the days until the
+    symbol's next one, so no day has to look for its price.
+    """
+    closes = known_closes(prices)
+    latest = prices.agg(F.max(text_to_date("Date")).alias("latest"))
+    following = F.lead("Date").over(Window.partitionBy("symbol").orderBy("Date"))
+    valid = closes.withColumn("following", following).join(F.broadcast(latest))
+    last_day = F.coalesce(F.date_sub("following", 1), F.col("latest"))
+    return valid.select(
+        "symbol", F.explode(F.sequence("Date", last_day)).alias("day"), F.col("Close").alias("close"), F.col("Date").alias("price_date")
+    )
+
+
+def market_beta(prices: DataFrame) -> DataFrame:
+    """Per symbol, how its daily returns move with the market's, the mean return of all symbols that have one.
+
+    A return is the change since the symbol's previous known close.  ``beta`` is
+    the covariance with the market over its variance, over the symbol's own days.
+    Both figures are null with fewer than two days or a market that never moves,
+    and the correlation also if the symbol never does.
+    """
+    before = F.lag("Close").over(Window.partitionBy("symbol").orderBy("Date"))
+    returns = known_closes(prices).select("symbol", "Date", (F.col("Close") / before - 1).alias("own")).where("own IS NOT NULL")
+    market = returns.groupBy("Date").agg(F.avg("own").alias("market"))
+    both = returns.join(market, "Date").groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.covar_pop("own", "market").alias("together"),
+        F.var_pop("market").alias("spread"),
+        F.corr("own", "market").alias("correlation"),
+        *[(F.min(c) < F.max(c)).alias(f"{c}_moves") for c in ("own", "market")],
+    )
+    moves = (F.col("days") > 1) & F.col("market_moves")
+    return both.select(
+        "symbol", "days",
+        F.when(moves, F.col("together") / F.col("spread")).alias("beta"),
+        F.when(moves & F.col("own_moves"), F.col("correlation")).alias("correlation"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 
@@ -228,6 +276,16 @@ def stock_min_volume_since(spark: SparkSession, base: str, start: str = "2010-01
     return min_volume_since(_prices(spark, base), start)
 
 
+def price_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """The last known close of every symbol on every calendar day."""
+    return last_known_closes(_prices(spark, base))
+
+
+def stock_market_beta(spark: SparkSession, base: str) -> DataFrame:
+    """Beta and correlation of every symbol against the mean return of all."""
+    return market_beta(_prices(spark, base))
+
+
 def stock_up_days(spark: SparkSession, base: str) -> DataFrame:
     """Up days and all days per symbol."""
     return up_days(_prices(spark, base))
@@ -362,3 +420,26 @@ SELECT symbol, 1000.0 * COALESCE(PRODUCT(following / Close) FILTER (WHERE invest
        1000.0 / arg_min(Close, d) * arg_max(Close, d) AS hold_value, COUNT(*) FILTER (WHERE invested) AS days_invested
 FROM b GROUP BY symbol
 """
+
+_KNOWN_CLOSES_SQL = """
+SELECT DISTINCT symbol, CAST(Date AS DATE) AS Date, Close FROM stock_prices
+WHERE Close > 0 AND CAST(Close AS VARCHAR) NOT IN ('nan', 'inf')
+"""
+
+PRICE_AS_OF_SQL = f"""
+WITH c AS ({_KNOWN_CLOSES_SQL}),
+d AS (SELECT symbol, unnest(generate_series(MIN(Date), (SELECT MAX(CAST(Date AS DATE)) FROM stock_prices), INTERVAL 1 DAY)) AS day
+      FROM c GROUP BY symbol)
+SELECT d.symbol, CAST(d.day AS DATE) AS day, c.Close AS close, c.Date AS price_date
+FROM d ASOF JOIN c ON d.symbol = c.symbol AND d.day >= c.Date
+"""
+
+STOCK_MARKET_BETA_SQL = f"""
+WITH c AS ({_KNOWN_CLOSES_SQL}),
+r AS (SELECT symbol, Date, Close / LAG(Close) OVER (PARTITION BY symbol ORDER BY Date) - 1 AS own FROM c),
+k AS (SELECT *, AVG(own) OVER (PARTITION BY Date) AS market FROM r WHERE own IS NOT NULL)
+SELECT symbol, COUNT(*) AS days,
+       CASE WHEN MIN(market) < MAX(market) THEN COVAR_POP(own, market) / VAR_POP(market) END AS beta,
+       CASE WHEN MIN(market) < MAX(market) AND MIN(own) < MAX(own) THEN CORR(own, market) END AS correlation
+FROM k GROUP BY symbol
+"""

@@ -462,6 +462,43 @@ def merge_sales(spark: SparkSession, table: str, loads: list[DataFrame]) -> Data
     return spark.table(table)
 
 
+def rank_traders(sales: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """Score every trader by who buys from them: a buyer passes ``damping`` of their own score on to
+    their sellers, in proportion to the purchases made from each.
+
+    What is not passed on, and the scores of those who buy nothing, is shared
+    equally by all.  Scores add up to 1.  Passes repeat until none changes a
+    score by more than a part of it that bounds the remaining error by ``tolerance``.
+    """
+    distinct = drop_copies(sales, ["sale_id"], ["sale_id", "buyer_id", "seller_id"]).where("buyer_id != seller_id")
+    deals = checkpointed(distinct.groupBy("buyer_id", "seller_id").agg(F.count(F.lit(1)).alias("n")))
+    sides = deals.select("n", F.inline(F.array(
+        F.struct(F.col("buyer_id").alias("user_id"), F.lit(1).alias("bought"), F.lit(0).alias("sold")),
+        F.struct(F.col("seller_id").alias("user_id"), F.lit(0).alias("bought"), F.lit(1).alias("sold")),
+    )))
+    traders = checkpointed(sides.groupBy("user_id").agg(
+        F.sum(F.col("n") * F.col("bought")).alias("purchases"), F.sum(F.col("n") * F.col("sold")).alias("sales")
+    ))
+    count = traders.count()
+    scores = traders.withColumn("score", F.lit(1.0 / max(count, 1)))
+    change = 1.0 if count else 0.0
+    while change > tolerance * (1 - damping):
+        given = deals.join(
+            scores.where("purchases > 0").select(F.col("user_id").alias("buyer_id"), (F.col("score") / F.col("purchases")).alias("each")),
+            "buyer_id",
+        )
+        gained = given.groupBy(F.col("seller_id").alias("user_id")).agg(F.sum(F.col("each") * F.col("n")).alias("gained"))
+        idle = scores.where("purchases = 0").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+        equal = (1 - damping) / count + damping * idle / count
+        score = F.lit(equal) + damping * F.coalesce("gained", F.lit(0.0))
+        following = checkpointed(
+            scores.join(gained, "user_id", "left").select("user_id", "purchases", "sales", score.alias("score"), F.col("score").alias("last"))
+        )
+        change = following.agg(F.max(F.abs(F.col("score") - F.col("last")) / F.col("score"))).first()[0]
+        scores = following.drop("last")
+    return scores.select("user_id", "score", "purchases", "sales")
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 
@@ -489,6 +526,11 @@ def edu_emails(spark: SparkSession, base: str, suffix: str = ".edu") -> DataFram
     return emails_with_suffix(_t(spark, base, "ticket_users"), suffix)
 
 
+def trader_ranks(spark: SparkSession, base: str) -> DataFrame:
+    """How central every ticket trader is in the market."""
+    return rank_traders(read_table(spark, base, "ticket_sales"))
+
+
 def top_venues_by_events(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """The ``k`` venues hosting the most events."""
     return top_venues(_t(spark, base, "ticket_events"), k)

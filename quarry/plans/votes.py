@@ -161,6 +161,27 @@ def read_vote_export(spark: SparkSession, path: str, timestamp_format: str = "yy
     return read_delimited(spark, path, SCHEMAS["vote_batches"], timestamp_format=timestamp_format)
 
 
+def count_jumps(votes: DataFrame, window: int = 24, limit: float = 3.0) -> DataFrame:
+    """Hours whose votes lie more than ``limit`` sample deviations from the mean of the state's ``window`` hours before.
+
+    Hours without a batch are skipped, and an hour needs ``window`` others before it.
+    """
+    batches = drop_copies(votes, ["batch_id"], ["batch_id", "state", "timestamp", "new_votes"])
+    hours = batches.groupBy("state", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour")).agg(
+        F.coalesce(F.sum("new_votes"), F.lit(0)).alias("votes")
+    )
+    state = Window.partitionBy("state").orderBy("hour")
+    before = state.rowsBetween(-window, -1)
+    paced = hours.select(
+        "state", "hour", "votes",
+        F.avg("votes").over(before).alias("pace"),
+        F.stddev_samp("votes").over(before).alias("spread"),
+        F.row_number().over(state).alias("place"),
+    )
+    jumped = F.abs(F.col("votes") - F.col("pace")) > limit * F.col("spread")
+    return paced.where((F.col("place") > window) & jumped).drop("place")
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 
@@ -198,6 +219,11 @@ def votes_state_totals(spark: SparkSession, base: str) -> DataFrame:
     return state_totals(read_table(spark, base, "vote_batches"))
 
 
+def vote_count_jumps(spark: SparkSession, base: str) -> DataFrame:
+    """Hours in which a state's count left its usual pace."""
+    return count_jumps(read_table(spark, base, "vote_batches"))
+
+
 def votes_late_batches(spark: SparkSession, base: str) -> DataFrame:
     """Per-state count and votes of batches that arrived over an hour late."""
     return late_batches(read_table(spark, base, "vote_batches"))
@@ -265,3 +291,11 @@ SELECT *, CAST(running_cand_a AS DOUBLE) / NULLIF(running_votes, 0) AS running_s
           CAST(running_cand_b AS DOUBLE) / NULLIF(running_votes, 0) AS running_share_b
 FROM r
 """
+
+VOTE_COUNT_JUMPS_SQL = """
+WITH h AS (SELECT state, date_trunc('hour', "timestamp") AS hour, CAST(COALESCE(SUM(new_votes), 0) AS BIGINT) AS votes
+           FROM (SELECT DISTINCT batch_id, state, "timestamp", new_votes FROM vote_batches) GROUP BY 1, 2),
+p AS (SELECT *, AVG(votes) OVER w AS pace, STDDEV_SAMP(votes) OVER w AS spread, COUNT(*) OVER w AS hours FROM h
+      WINDOW w AS (PARTITION BY state ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT state, hour, votes, pace, spread FROM p WHERE hours = 24 AND abs(votes - pace) > 3 * spread
+"""
