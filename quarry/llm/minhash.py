@@ -25,9 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.graph import connected_components
 from quarry.llm.grouped import slices_by_key
 from quarry.llm.text import spaced_words, texts
+from quarry.operators import connected_components
 from quarry.session import checkpointed
 
 SHINGLE_WORDS = 5

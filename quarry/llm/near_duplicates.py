@@ -26,8 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.graph import connected_components
 from quarry.llm.text import spaced_words, texts
+from quarry.operators import connected_components
 from quarry.session import checkpointed
 
 BITS = 64

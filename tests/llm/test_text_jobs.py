@@ -25,7 +25,7 @@ from quarry.llm import (
     toxicity,
     url_templates,
 )
-from quarry.llm.graph import connected_components
+from quarry.operators import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "the quick brown fox jumps over a lazy dog while seven green parrots watch from an old oak tree".split()
