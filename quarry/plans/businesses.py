@@ -105,13 +105,13 @@ def word_ratings(reviews: DataFrame, min_count: int = 10) -> DataFrame:
     )
 
 
-def parse_reviews(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse stored review responses with the declared schema.
+def parse_reviews(responses: DataFrame, schema: str = REVIEWS_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """Parse stored review responses with the declared schema, or a part of it.
 
     Returns ``(usable, set_aside)``: responses with a ``reviews`` list, and
     error responses (or invalid JSON) with their stored text.
     """
-    parsed = parse_json(responses, REVIEWS_SCHEMA)
+    parsed = parse_json(responses, schema)
     has_list = F.col("json_ok") & F.col("doc.reviews").isNotNull()
     usable = parsed.where(has_list).select("location_id", "fetched_at", F.col("doc.reviews").alias("reviews"))
     set_aside = parsed.where(~has_list).select("location_id", "fetched_at", "payload")
@@ -121,7 +121,7 @@ def parse_reviews(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 def review_rows(responses: DataFrame) -> DataFrame:
     """One row per review in each business's latest usable response, tagged
     with the business id; a latest response with no reviews gives no rows."""
-    usable, _ = parse_reviews(responses)
+    usable, _ = parse_reviews(responses, "reviews ARRAY<STRUCT<id: STRING, text: STRING, rating: BIGINT, time_created: STRING>>")
     latest = latest_per_key(usable, ["location_id"], ["fetched_at"])
     return latest.select("location_id", F.explode("reviews").alias("r")).select(
         F.col("r.id").alias("id"), F.col("r.text").alias("text"), F.col("r.rating").alias("rating"),
@@ -129,11 +129,28 @@ def review_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def still_good(reviews: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per reviewed business: mean review rating, its latest listing's
+def review_totals(responses: DataFrame) -> DataFrame:
+    """Per business, the number of ``reviews`` in its latest usable response, how
+    many are ``rated`` and the sum of their ratings as ``total``.
+
+    Responses are reduced to these figures before the latest is picked.
+    """
+    usable, _ = parse_reviews(responses, "reviews ARRAY<STRUCT<rating: BIGINT>>")
+    ratings = F.filter("reviews.rating", lambda rating: rating.isNotNull())
+    figures = usable.select(
+        "location_id", "fetched_at",
+        F.size("reviews").cast("long").alias("reviews"),
+        F.size(ratings).cast("long").alias("rated"),
+        F.aggregate(ratings, F.lit(0).cast("long"), lambda total, rating: total + rating).alias("total"),
+    )
+    return latest_per_key(figures, ["location_id"], ["fetched_at"]).drop("fetched_at")
+
+
+def still_good(totals: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per business with reviews (see :func:`review_totals`): mean review rating, its latest listing's
     fields, and ``still_good`` ('yes' when the mean is at least the listed
     rating, otherwise 'no', also when the rating is unknown)."""
-    means = reviews.groupBy("location_id").agg(F.avg("rating").alias("mean_rating"))
+    means = totals.where("reviews > 0").select("location_id", F.try_divide("total", "rated").alias("mean_rating"))
     listed = listings.select(F.col("id").alias("location_id"), *_LISTING_FIELDS[1:])
     joined = means.join(listed, "location_id", "left")
     return joined.select(
@@ -142,7 +159,7 @@ def still_good(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def rating_gap(listings: DataFrame, latest: DataFrame, reviews: DataFrame) -> DataFrame:
+def rating_gap(listings: DataFrame, latest: DataFrame, totals: DataFrame) -> DataFrame:
     """Per search location and term: the mean rating of its businesses' latest
     listings next to the mean of all their latest fetched reviews.
 
@@ -150,23 +167,22 @@ def rating_gap(listings: DataFrame, latest: DataFrame, reviews: DataFrame) -> Da
     left out, and a business without reviews still counts in the first mean.
     """
     listed = listings.where(F.col("id").isNotNull()).select("location", "term", "id").distinct()
-    totals = reviews.groupBy(F.col("location_id").alias("id")).agg(
-        F.sum("rating").alias("total"), F.count("rating").alias("known")
+    joined = listed.join(latest.select("id", "rating"), "id", "left").join(
+        totals.select(F.col("location_id").alias("id"), "total", "rated"), "id", "left"
     )
-    joined = listed.join(latest.select("id", "rating"), "id", "left").join(totals, "id", "left")
     return joined.groupBy("location", "term").agg(
         F.avg("rating").alias("listed_rating"),
-        F.try_divide(F.sum("total"), F.sum("known")).alias("review_rating"),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("review_rating"),
     )
 
 
-def fetch_coverage(listings: DataFrame, responses: DataFrame, reviews: DataFrame) -> DataFrame:
+def fetch_coverage(listings: DataFrame, responses: DataFrame, totals: DataFrame) -> DataFrame:
     """Per search location and term: distinct businesses listed, how many
     have any stored review response (errors included), and how many reviews
     those businesses have in their latest usable response."""
     listed = listings.where(F.col("id").isNotNull()).select("location", "term", "id").distinct()
     fetched = responses.select(F.col("location_id").alias("id")).distinct().withColumn("fetched", F.lit(True))
-    counts = reviews.groupBy(F.col("location_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    counts = totals.select(F.col("location_id").alias("id"), F.col("reviews").alias("n"))
     return (
         listed.join(fetched, "id", "left")
         .join(counts, "id", "left")
@@ -216,22 +232,21 @@ def business_reviews_flatten(spark: SparkSession, base: str) -> DataFrame:
 
 def business_still_good(spark: SparkSession, base: str) -> DataFrame:
     """Whether each reviewed business's mean review rating reaches its listed rating."""
-    reviews = review_rows(read_table(spark, base, "review_payloads"))
-    listings = latest_listings(search_listings(read_table(spark, base, "search_payloads")))
-    return still_good(reviews, listings)
+    totals = review_totals(read_table(spark, base, "review_payloads"))
+    return still_good(totals, latest_listings(search_listings(read_table(spark, base, "search_payloads"))))
 
 
 def location_rating_gap(spark: SparkSession, base: str) -> DataFrame:
     """Mean listed rating next to mean fetched review rating, per location and term."""
     listings = search_listings(read_table(spark, base, "search_payloads"))
-    return rating_gap(listings, latest_listings(listings), review_rows(read_table(spark, base, "review_payloads")))
+    return rating_gap(listings, latest_listings(listings), review_totals(read_table(spark, base, "review_payloads")))
 
 
 def review_fetch_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per location and term: businesses listed, fetched and their reviews."""
     responses = read_table(spark, base, "review_payloads")
     listings = search_listings(read_table(spark, base, "search_payloads"))
-    return fetch_coverage(listings, responses, review_rows(responses))
+    return fetch_coverage(listings, responses, review_totals(responses))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -7,42 +7,58 @@ fetch whose body is valid JSON and set the invalid bodies aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import first_matching
 from quarry.session import checkpointed, new_run_folder
-from quarry.sources.payloads import SHOW_SCHEMA, latest_per_key, parse_json, position_exploded, write_set_aside
+from quarry.sources.payloads import (
+    EPISODE_FIELDS,
+    latest_per_key,
+    parse_json,
+    position_exploded,
+    show_schema,
+    write_set_aside,
+)
 from quarry.sources.tables import read_table
 
 
-def parse_shows(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse stored show documents with the declared schema.
+def parse_shows(payloads: DataFrame, *fields: str) -> tuple[DataFrame, DataFrame]:
+    """Parse stored show documents, with all ``fields`` of their episodes or the given ones.
 
-    Returns ``(valid, invalid)``: ``valid`` has ``show_id, fetched_at, doc``;
-    ``invalid`` keeps ``show_id, fetched_at, payload`` of bodies that are not
-    valid JSON.
+    Returns ``(valid, invalid)``: ``valid`` has ``show_id, fetched_at,
+    episodes``; ``invalid`` keeps ``show_id, fetched_at, payload`` of bodies that
+    are not valid JSON.
     """
-    parsed = parse_json(payloads, SHOW_SCHEMA)
-    valid = parsed.where("json_ok").select("show_id", "fetched_at", "doc")
+    parsed = parse_json(payloads, show_schema(*(fields or EPISODE_FIELDS)))
+    valid = parsed.where("json_ok").select("show_id", "fetched_at", F.col("doc._embedded.episodes").alias("episodes"))
     invalid = parsed.where("NOT json_ok").select("show_id", "fetched_at", "payload")
     return valid, invalid
 
 
+def latest_valid(payloads: DataFrame, fields: list[str], *columns: Column) -> DataFrame:
+    """``show_id`` and ``columns`` of each show's latest valid document.
+
+    The columns are worked out from the ``fields`` of each document's
+    ``episodes`` before the latest one is picked, so whole documents are neither
+    sorted nor shuffled.
+    """
+    valid, _ = parse_shows(payloads, *fields)
+    return latest_per_key(valid.select("show_id", "fetched_at", *columns), ["show_id"], ["fetched_at"]).drop("fetched_at")
+
+
 def latest_episode_lists(payloads: DataFrame) -> DataFrame:
     """``show_id, episodes``: the episode list of each show's latest valid document."""
-    valid, _ = parse_shows(payloads)
-    latest = latest_per_key(valid, ["show_id"], ["fetched_at"])
-    return latest.select("show_id", F.col("doc._embedded.episodes").alias("episodes"))
+    return latest_valid(payloads, [*EPISODE_FIELDS], F.col("episodes"))
 
 
-def episode_field(lists: DataFrame, season: int, number: int, field: str) -> DataFrame:
-    """Per show, ``field`` of the first listed episode with that season and
-    number; null when none matches or the list is empty."""
+def episode_field(payloads: DataFrame, season: int, number: int, field: str) -> DataFrame:
+    """Per show, ``field`` of the first episode with that season and number in its
+    latest valid document; null when none matches or the list is empty."""
     match = first_matching(
         "episodes", lambda e: (e["season"] == F.lit(season)) & (e["number"] == F.lit(number))
     )
-    return lists.select("show_id", match[field].alias(field))
+    return latest_valid(payloads, ["season", "number", field], match[field].alias(field))
 
 
 def episode_rows(lists: DataFrame) -> DataFrame:
@@ -57,10 +73,10 @@ def episode_rows(lists: DataFrame) -> DataFrame:
     )
 
 
-def episode_counts(lists: DataFrame) -> DataFrame:
-    """Per show: episodes listed, distinct seasons, and the first and last
-    non-empty air dates as dates.  Computed inside each row with array
-    functions, so no episode rows are shuffled."""
+def episode_counts(payloads: DataFrame) -> DataFrame:
+    """Per show, from its latest valid document: episodes listed, distinct
+    seasons, and the first and last non-empty air dates as dates.  Computed
+    inside each document with array functions, so no episode rows are shuffled."""
     eps = F.col("episodes")
     seasons = F.array_distinct(F.filter(F.transform(eps, lambda e: e["season"]), lambda s: s.isNotNull()))
     dates = F.filter(
@@ -70,8 +86,9 @@ def episode_counts(lists: DataFrame) -> DataFrame:
         ),
         lambda d: d.isNotNull(),
     )
-    return lists.select(
-        "show_id",
+    return latest_valid(
+        payloads,
+        ["season", "airdate"],
         F.when(eps.isNull(), F.lit(0)).otherwise(F.size(eps)).cast("bigint").alias("episodes"),
         F.when(eps.isNull(), F.lit(0)).otherwise(F.size(seasons)).cast("bigint").alias("seasons"),
         F.array_min(dates).alias("first_airdate"),
@@ -89,8 +106,8 @@ def fetch_changes(payloads: DataFrame) -> DataFrame:
     per show are picked with ``max_by`` aggregates, so a show fetched very
     often is reduced map-side rather than gathered into one task.
     """
-    valid, _ = parse_shows(payloads)
-    eps = F.col("doc._embedded.episodes")
+    valid, _ = parse_shows(payloads, "id")
+    eps = F.col("episodes")
     fetches = valid.select(
         "show_id",
         "fetched_at",
@@ -127,7 +144,7 @@ def _payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _set_aside_invalid(spark: SparkSession, payloads: DataFrame) -> None:
-    _, invalid = parse_shows(payloads)
+    _, invalid = parse_shows(payloads, "id")
     write_set_aside(invalid, f"{new_run_folder(spark, 'shows')}/invalid_payloads")
 
 
@@ -139,12 +156,12 @@ def show_premiere_date(spark: SparkSession, base: str) -> DataFrame:
     """
     payloads = _payloads(spark, base)
     _set_aside_invalid(spark, payloads)
-    return episode_field(latest_episode_lists(payloads), 1, 1, "airdate")
+    return episode_field(payloads, 1, 1, "airdate")
 
 
 def episode_summary_lookup(spark: SparkSession, base: str, season: int = 2, number: int = 5) -> DataFrame:
     """Summary of one episode (default season 2, episode 5) per show."""
-    return episode_field(latest_episode_lists(_payloads(spark, base)), season, number, "summary")
+    return episode_field(_payloads(spark, base), season, number, "summary")
 
 
 def show_episodes_flatten(spark: SparkSession, base: str) -> DataFrame:
@@ -165,7 +182,7 @@ def show_fetch_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def show_episode_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per-show episode and season counts with first and last air dates."""
-    return episode_counts(latest_episode_lists(_payloads(spark, base)))
+    return episode_counts(_payloads(spark, base))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -462,7 +462,7 @@ def merge_sales(spark: SparkSession, table: str, loads: list[DataFrame]) -> Data
     return spark.table(table)
 
 
-def rank_traders(sales: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def rank_traders(sales: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Score every trader by who buys from them: a buyer passes ``damping`` of their own score on to
     their sellers, in proportion to the purchases made from each.
 

@@ -17,12 +17,11 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
-# A show document with its embedded episode list.
-SHOW_SCHEMA = (
-    "id BIGINT, name STRING, language STRING, premiered STRING, "
-    "_embedded STRUCT<episodes: ARRAY<STRUCT<id: BIGINT, name: STRING, season: BIGINT, "
-    "number: BIGINT, airdate: STRING, runtime: BIGINT, summary: STRING>>>"
-)
+# What a show document's embedded episode list holds per episode.
+EPISODE_FIELDS = {
+    "id": "BIGINT", "name": "STRING", "season": "BIGINT", "number": "BIGINT", "airdate": "STRING", "runtime": "BIGINT",
+    "summary": "STRING",
+}
 
 # A business search response.
 SEARCH_SCHEMA = (
@@ -39,6 +38,12 @@ REVIEWS_SCHEMA = (
 )
 
 
+def show_schema(*fields: str) -> str:
+    """A show document with these fields of its episodes; other ones are not converted."""
+    own = ", ".join(f"{name}: {EPISODE_FIELDS[name]}" for name in fields)
+    return f"_embedded STRUCT<episodes: ARRAY<STRUCT<{own}>>>"
+
+
 def parse_json(df: DataFrame, schema_ddl: str, *, payload: str = "payload", out: str = "doc") -> DataFrame:
     """Parse the JSON text column ``payload`` into struct column ``out``.
 

@@ -7,11 +7,13 @@ stopped: no input file is read twice and no row is counted twice.
 """
 
 from quarry.streaming.aggregates import start_movie_rating_stats, start_sales_event_totals, start_votes_hourly
+from quarry.streaming.quiet import start_quiet_events
 from quarry.streaming.upsert import read_review_store, start_review_upsert
 
 __all__ = [
     "read_review_store",
     "start_movie_rating_stats",
+    "start_quiet_events",
     "start_review_upsert",
     "start_sales_event_totals",
     "start_votes_hourly",

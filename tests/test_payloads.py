@@ -39,12 +39,12 @@ def test_latest_valid_document_and_first_match(spark):
         (1, t2, '{"_embedded": {"episodes": [{"season": 1, "num'),  # made-up truncated body
         (2, t0, '{"_embedded": {"episodes": []}}'),
     ]
-    lists = shows.latest_episode_lists(_shows(spark, rows))
-    got = {r.show_id: r.airdate for r in shows.episode_field(lists, 1, 1, "airdate").collect()}
+    stored = _shows(spark, rows)
+    got = {r.show_id: r.airdate for r in shows.episode_field(stored, 1, 1, "airdate").collect()}
     assert got == {1: "2002-02-02", 2: None}
-    _, invalid = shows.parse_shows(_shows(spark, rows))
+    _, invalid = shows.parse_shows(stored)
     assert [(r.show_id, r.fetched_at) for r in invalid.collect()] == [(1, t2)]
-    counts = {r.show_id: r for r in shows.episode_counts(lists).collect()}
+    counts = {r.show_id: r for r in shows.episode_counts(stored).collect()}
     assert (counts[2].episodes, counts[2].seasons, counts[2].first_airdate) == (0, 0, None)
     assert counts[1].last_airdate == dt.date(2003, 3, 3)
 
@@ -54,7 +54,7 @@ def test_unexpected_value_types_do_not_spoil_a_document(spark):
     episode = '{"_embedded": {"episodes": [{"season": "1", "number": 1.0, "runtime": %s, "airdate": "2001-01-01"}]}}'
     rows = [(i, dt.datetime(2024, 1, 1), episode % runtime) for i, runtime in enumerate(('"30"', "30.5", '"long"', "{"))]
     valid, invalid = shows.parse_shows(_shows(spark, rows))
-    got = {r.show_id: r.doc._embedded.episodes[0] for r in valid.collect()}
+    got = {r.show_id: r.episodes[0] for r in valid.collect()}
     assert {i: (e.season, e.number, e.runtime) for i, e in got.items()} == {0: (1, 1, 30), 1: (1, 1, 30), 2: (1, 1, None)}
     assert [r.show_id for r in invalid.collect()] == [3]
 
@@ -64,7 +64,7 @@ def test_rating_gap_counts_each_business_once(spark):
         [("L", "taco", "a"), ("L", "taco", "a"), ("L", "taco", "b"), ("M", "taco", "c")], "location string, term string, id string"
     )
     latest = spark.createDataFrame([("a", 4.0), ("b", 2.0), ("c", None)], "id string, rating double")
-    reviews = spark.createDataFrame([("a", 5), ("a", 5), ("a", None), ("b", 2)], "location_id string, rating long")
+    reviews = spark.createDataFrame([("a", 3, 2, 10), ("b", 1, 1, 2)], "location_id string, reviews long, rated long, total long")
     got = {r.location: (r.listed_rating, r.review_rating) for r in businesses.rating_gap(listings, latest, reviews).collect()}
     assert got == {"L": (3.0, 4.0), "M": (None, None)}
 

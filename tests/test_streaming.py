@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from quarry.session import new_database
 from quarry.sources.tables import SCHEMAS
-from quarry.streaming import read_review_store, start_movie_rating_stats, start_review_upsert, start_votes_hourly
+from quarry.streaming import (
+    read_review_store,
+    start_movie_rating_stats,
+    start_quiet_events,
+    start_review_upsert,
+    start_votes_hourly,
+)
+from quarry.streaming.quiet import REPORT_SCHEMA
 from quarry.streaming.upsert import compact_review_store, store_rows, write_batch
 
 
@@ -96,3 +103,27 @@ def test_rows_far_older_than_earlier_ones_are_not_dropped(spark):
     start_movie_rating_stats(spark, landing, table, checkpoint).awaitTermination()
     r = spark.table(table).collect()[0]
     assert (r.rating_count, r.rating_mean) == (2, 3.0)
+
+
+def test_events_that_stop_selling_are_reported_once(spark):
+    landing, checkpoint, run = _folders()
+    events = spark.createDataFrame(
+        [(1, dt.datetime(2024, 12, 1)), (2, dt.datetime(2024, 1, 20)), (3, None)], "event_id long, start_time timestamp_ntz"
+    )
+
+    def sale(number, event, month, day, quantity=1):
+        return (number, 0, 0, 0, event, quantity, None, None, dt.datetime(2024, month, day))
+
+    def run_once(rows):
+        _land(spark, rows, SCHEMAS["ticket_sales"], landing)
+        start_quiet_events(spark, landing, events, f"{run}/reports", checkpoint).awaitTermination()
+        found = spark.read.schema(REPORT_SCHEMA).parquet(f"{run}/reports").orderBy("event_id", "quiet_at").collect()
+        return [(row.event_id, row.quiet_at, row.last_sale, row.sales, row.tickets) for row in found]
+
+    first = (1, dt.datetime(2024, 2, 4), dt.datetime(2024, 1, 5), 2, 3)
+    assert run_once([sale(1, 1, 1, 1), sale(2, 1, 1, 5, 2), sale(2, 1, 1, 5, 2), sale(3, 2, 1, 2), sale(4, 3, 1, 3)]) == []
+    # another event's sale shows that time has passed
+    assert run_once([sale(5, 2, 2, 5)]) == [first]
+    # it sells again, 30 days apart to the day, and stops again
+    assert run_once([sale(6, 1, 3, 1), sale(7, 1, 3, 31)]) == [first]
+    assert run_once([sale(8, 1, 6, 1)]) == [first, (1, dt.datetime(2024, 4, 30), dt.datetime(2024, 3, 31), 4, 5)]
