@@ -1,6 +1,6 @@
 """Find licence statements in documents and name the licence family.
 
-Each paragraph (line) is classified by logistic regression over its one- and
+Each paragraph (a line, together with those that it was wrapped over) is classified by logistic regression over its one- and
 two-word runs.  It is trained on the notices below, whole, in part and inside
 other text, against ordinary paragraphs of the corpus; an L1 penalty keeps only
 runs that tell families apart.  A second, one-variable regression, fitted to
@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpointed
 
+CORPUS_DOCUMENTS = 750  # about so many are read for
 CORPUS_PARAGRAPHS = 3_000  # ordinary paragraphs to train on
 FEATURES = 1 << 14
 CERTAIN = 0.5
 SHARED_WORDS = 0.6
 UNKNOWN = "unknown"
+WRAPPED = 45, 120  # characters in a line that may go on in the next
+_MARKS = " \t\r#*/;-"  # around blank lines in comments
 
 # usual notices of each licence family
 NOTICES = {
@@ -125,21 +128,52 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++(?:[.-][\p{L}\p{N}]++)*+"), F.lit(0))
 
 
+def _unwrapped(lines: Column) -> Column:
+    """The number of each paragraph's first line, and its text.
+
+    A line goes on in the next one if it is about as long as wrapped lines are
+    and does not end a sentence, unless the next is blank but for comment marks.
+    """
+
+    def starts(goes_on: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.size(goes_on) - 1), lambda i: (i == 0) | ~F.get(goes_on, i - 1))
+
+    def blank(line: Column) -> Column:
+        return F.trim(line, F.lit(_MARKS)) == ""
+
+    def joined(own: Column) -> Column:
+        goes_on = F.transform(own, lambda line, i: F.length(line).between(*WRAPPED) & ~F.right(F.rtrim(line), F.lit(1)).isin(*".!?:;") & ~blank(
+            F.coalesce(F.get(own, i + 1), F.lit(""))
+        ))
+        return _let(_let(goes_on, starts), lambda first: F.transform(first, lambda start, k: F.struct(
+            start.alias("number"),
+            F.array_join(F.slice(own, start + 1, F.coalesce(F.get(first, k + 1), F.size(own)) - start), " ").alias("paragraph"),
+        )))
+
+    return _let(lines, joined)
+
+
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, the paragraph's number in the text, and its words; blank ones are left out."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.where("trim(line) != ''").select("doc_id", "text_hash", "number", words(F.col("line")).alias("words"))
+    """``doc_id``, ``text_hash``, the number of the paragraph's first line, and its words; blank ones are left out."""
+    found = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(_unwrapped(F.split("text", "\n"))))
+    return found.where("trim(paragraph) != ''").select("doc_id", "text_hash", "number", words(F.col("paragraph")).alias("words"))
 
 
 def examples(docs: DataFrame) -> DataFrame:
     """Labelled paragraphs: ``family``, ``words`` and ``held_out``, which is for calibration.
 
-    Ordinary paragraphs come from the documents with the smallest hashes.
+    Ordinary paragraphs come from documents chosen by their hashes.
     """
     spark = docs.sparkSession
     rows = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
     notices = spark.createDataFrame(rows, "family string, notice string").select("family", words(F.col("notice")).alias("notice"))
-    plain = paragraphs(docs.orderBy(F.xxhash64("doc_id", "text")).limit(CORPUS_PARAGRAPHS // 4))
+    every = max(1, docs.count() // CORPUS_DOCUMENTS)
+    plain = paragraphs(docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0))
     plain = plain.orderBy(F.xxhash64("words"), "words").limit(CORPUS_PARAGRAPHS)
     # a paragraph that holds the longer part of a notice is no example of ordinary text
     shared = F.size(F.array_intersect("words", "notice")) / F.size(F.array_distinct("notice"))
@@ -221,7 +255,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 def scan(docs: DataFrame, model: LicenseModel | None = None) -> DataFrame:
     """Every row's ``doc_id``, its licence ``families`` in order of name, and the ``statements`` they come from.
 
-    A statement has the ``paragraph`` (line number from 0), ``family`` and
+    A statement has the ``paragraph`` (number of its first line, from 0), ``family`` and
     ``certainty``.  Rows without one, null and empty texts included, have empty arrays.
     """
     found = find_licenses(docs, model or learn(docs)).groupBy("doc_id", "text_hash").agg(

@@ -1,17 +1,21 @@
 """A toxicity classifier that does not react to which group a text mentions.
 
 Logistic regression over the words present in a text and their first letters,
-which inflected forms share, fitted to labelled documents.  Each identity term in a training text is also swapped for another
-one, and the fit is penalised for every change of score that causes, so that
-neutral mentions of a group frequent in toxic texts stay unsuspicious.  An L1
+which inflected forms share, fitted to labelled documents.  The identity terms of
+every training text are also swapped for other ones, and the fit is penalised
+for each change of score that causes, whether by whole words or by their first
+letters, so that neutral mentions of a group frequent in toxic texts stay unsuspicious.  An L1
 penalty leaves only words that carry evidence, which is all that scoring needs
 to look up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +30,11 @@ RAREST = 500
 THRESHOLD = 0.3
 STEMS = (4, 5, 6, 7)  # letters that a word's forms may have in common
 SPARSITY = 7e-4
-FAIRNESS = 1.0
-STEPS = 200
+FAIRNESS = 3.0
+SWAPS = 3  # versions of each training text with other identity terms
+STEPS = 250
+JOINING = 1_000  # features that may join the fit at once
+SETTLED = 2e-4  # no weight moves further in a step
 
 # words that name groups of people without judging them
 IDENTITY_TERMS = (
@@ -49,14 +56,40 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.bias + sum(self.weights[word] for word in sorted(found))))))
 
 
+class Example(NamedTuple):
+    """A labelled text's evidence, and what each swap of its identity terms takes from it and adds to it."""
+
+    toxic: int
+    found: list[bytes]
+    swaps: list[tuple[list[bytes], list[bytes]]]
+
+
 def evidence(text: bytes) -> set[bytes]:
     """The text's words, and as ``stem-`` the beginnings of its longer words."""
-    words = set(plain_words(text))
+    return _with_stems(set(plain_words(text)))
+
+
+def _with_stems(words: set[bytes]) -> set[bytes]:
     spelled = [word.decode() for word in words if len(word) > STEMS[0]]
     stems = {word[:size] + "-" for size in STEMS for word in spelled if len(word) > size}
     return words.union(map(str.encode, stems))
 
 
+def swapped_evidence(text: bytes, identity_terms: Sequence[str], swaps: int = SWAPS) -> list[tuple[set[bytes], set[bytes]]]:
+    """What the evidence loses and gains when every identity term in the text becomes another one, ``swaps`` times."""
+    words, terms = set(plain_words(text)), [term.encode() for term in identity_terms]
+    own = [i for i, term in enumerate(terms) if term in words]
+    if not own or len(terms) < 2:
+        return []
+    before, changed = _with_stems(words), []
+    for swap in range(swaps):
+        # other steps through the list for other texts, so that all pairs of terms occur
+        step = 1 + (crc32(text) + swap * 7) % (len(terms) - 1)
+        after = _with_stems(words.difference(terms[i] for i in own) | {terms[(i + step) % len(terms)] for i in own})
+        changed.append((before - after, after - before))
+    return changed
+
+
 def learn(
     docs: DataFrame,
     labels: DataFrame,
@@ -75,57 +108,113 @@ def learn(
     # an id may have several rows, all copies counting once
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
 
+    terms = list(identity_terms)
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [b" ".join(sorted(evidence(text))) for text in texts(batch)]
-            yield batch.set_column(2, "words", pa.array(words, pa.binary()))
-
-    schema = sample.select("doc_id", "toxic", F.lit(b"").alias("words")).schema
-    found = sample.mapInArrow(listed, schema).toLocalIterator()
-    examples = {row.doc_id: (int(row.toxic), bytes(row.words).split()) for row in found}
-    return fit([examples[key] for key in sorted(examples)], identity_terms, fairness)
-
-
-def fit(
-    examples: list[tuple[int, list[bytes]]], identity_terms: Sequence[str], fairness: float
-) -> ToxicityModel:
+            found, swaps = [], []
+            for text in texts(batch):
+                found.append(sorted(evidence(text)))
+                swaps.append([{"lost": sorted(lost), "gained": sorted(gained)} for lost, gained in swapped_evidence(text, terms)])
+            columns = [batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.list_(pa.binary()))]
+            side = pa.list_(pa.binary())
+            columns.append(pa.array(swaps, pa.list_(pa.struct({"lost": side, "gained": side}))))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "found", "swaps"])
+
+    kinds = {name: sample.schema[name].dataType.simpleString() for name in ("doc_id", "toxic")}
+    schema = f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, found array<binary>, swaps array<struct<lost: array<binary>, gained: array<binary>>>"
+    examples = {
+        row.doc_id: Example(int(row.toxic), list(map(bytes, row.found)), [(swap.lost, swap.gained) for swap in row.swaps])
+        for row in sample.mapInArrow(listed, schema).toLocalIterator()
+    }
+    return fit([examples[key] for key in sorted(examples)], fairness)
+
+
+class _Rows:
+    """Sparse rows of numbered features with their values."""
+
+    def __init__(self, rows: list[list[tuple[int, int]]], width: int) -> None:
+        self.count, self.width = len(rows), width
+        self.row = np.repeat(np.arange(len(rows)), [len(row) for row in rows]).astype(np.int64)
+        entries = np.array([entry for row in rows for entry in row], np.int64).reshape(-1, 2)
+        self.feature, self.value = entries[:, 0], entries[:, 1].astype(float)
+
+    def only(self, features: np.ndarray) -> _Rows:
+        """The same rows with the given features only, numbered anew in their order."""
+        number = np.full(self.width, -1)
+        number[features] = np.arange(len(features))
+        kept = number[self.feature] >= 0
+        part = _Rows([], len(features))
+        part.count = self.count
+        part.row, part.feature, part.value = self.row[kept], number[self.feature[kept]], self.value[kept]
+        return part
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * weights[self.feature], self.count)
+
+    def back(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.feature, self.value * values[self.row], self.width)
+
+
+def fit(examples: list[Example], fairness: float) -> ToxicityModel:
     """Accelerated proximal gradient descent on log loss, L1 penalty and the swap penalty."""
     if not examples:
         return ToxicityModel(0.0, {})
-    identities = [term.encode() for term in identity_terms]
-    numbers = {word: i for i, word in enumerate(identities)}
-    rows = [[numbers.setdefault(word, len(numbers)) for word in words] for _, words in examples]
-    sizes = np.array([len(row) for row in rows])
-    feature = np.fromiter((i for row in rows for i in row), np.int64, sizes.sum())
-    example = np.repeat(np.arange(len(rows)), sizes)
-    common = np.bincount(feature, minlength=len(numbers)) >= max(LEAST_DOCUMENTS, len(rows) // RAREST)
-    common[: len(identities)] = True
-    order = np.cumsum(common) - 1
-    feature, example = order[feature[common[feature]]], example[common[feature]]
-    toxic = np.array([label for label, _ in examples], float)
-
-    # every identity term of an example against another one
-    swapped = feature[feature < len(identities)]
-    other = np.random.default_rng(11).integers(1, max(2, len(identities)), len(swapped))
-    other = (swapped + other) % max(1, len(identities))
-
-    weights = ahead = np.zeros(int(common.sum()))
-    bias = bias_ahead = float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
-    rate = 4 / (np.sqrt(np.bincount(example, minlength=len(rows)).mean()) + 1 + 16 * fairness * len(swapped) / len(rows))
-    for step in range(STEPS):
-        logits = bias_ahead + np.bincount(example, ahead[feature], len(rows))
-        error = (1 / (1 + np.exp(-logits)) - toxic) / len(rows)
-        slope = np.bincount(feature, error[example], len(ahead))
-        change = 2 * fairness * (ahead[swapped] - ahead[other]) / len(rows)
-        slope += np.bincount(swapped, change, len(ahead)) - np.bincount(other, change, len(ahead))
-        moved = ahead - rate * slope
-        following = np.sign(moved) * np.maximum(np.abs(moved) - rate * SPARSITY, 0)
-        next_bias = bias_ahead - rate * error.sum()
-        momentum = step / (step + 3)
-        ahead, weights = following + momentum * (following - weights), following
-        bias_ahead, bias = next_bias + momentum * (next_bias - bias), next_bias
-    names = np.array(list(numbers), dtype=object)[common]
-    return ToxicityModel(bias, {names[i]: float(weights[i]) for i in np.flatnonzero(weights)})
+    seen = Counter(word for example in examples for word in example.found)
+    least = max(LEAST_DOCUMENTS, len(examples) // RAREST)
+    numbers = {word: i for i, word in enumerate(sorted(word for word, n in seen.items() if n >= least))}
+    constant = len(numbers)  # one more feature, in every text, takes the bias
+
+    def known(words: Iterable[bytes], value: int) -> list[tuple[int, int]]:
+        return [(numbers[word], value) for word in map(bytes, words) if word in numbers]
+
+    texts_found = _Rows([[*known(example.found, 1), (constant, 1)] for example in examples], constant + 1)
+    changes = _Rows([known(lost, 1) + known(gained, -1) for example in examples for lost, gained in example.swaps], constant + 1)
+    toxic = np.array([example.toxic for example in examples], float)
+    weight = fairness / max(1, changes.count)
+
+    weights, active = np.zeros(constant + 1), np.zeros(constant + 1, bool)
+    weights[constant], active[constant] = np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)), True
+    while True:
+        # most features never get a weight, so only those that pull hardest take part, until no other one would
+        pull = np.abs(_slope(texts_found, changes, toxic, weight, weights))
+        missing = np.flatnonzero(~active & (pull > SPARSITY))
+        if not len(missing):
+            break
+        active[missing[np.argsort(-pull[missing], kind="stable")[:JOINING]]] = True
+        own = np.flatnonzero(active)
+        weights[own] = _descend(texts_found.only(own), changes.only(own), toxic, weight, weights[own])
+    return ToxicityModel(float(weights[constant]), {word: float(weights[i]) for word, i in numbers.items() if weights[i]})
+
+
+def _slope(found: _Rows, changes: _Rows, toxic: np.ndarray, weight: float, weights: np.ndarray) -> np.ndarray:
+    error = (1 / (1 + np.exp(-found.times(weights))) - toxic) / len(toxic)
+    return found.back(error) + 2 * weight * changes.back(changes.times(weights))
+
+
+def _descend(found: _Rows, changes: _Rows, toxic: np.ndarray, weight: float, weights: np.ndarray) -> np.ndarray:
+    """The best weights of some features, from the given ones on; the last one, the bias, is not penalised."""
+    # the steepest the slope can change, by power iteration
+    steep, most = np.random.default_rng(11).random(found.width), 1.0
+    for _ in range(20):
+        steep = found.back(found.times(steep)) / (4 * len(toxic)) + 2 * weight * changes.back(changes.times(steep))
+        most = float(np.linalg.norm(steep))
+        steep /= most
+    rate, ahead, momentum = 0.9 / most, weights, 1.0
+    penalty = np.full(found.width, rate * SPARSITY)
+    penalty[-1] = 0
+    for _ in range(STEPS):
+        moved = ahead - rate * _slope(found, changes, toxic, weight, ahead)
+        following = np.sign(moved) * np.maximum(np.abs(moved) - penalty, 0)
+        # start afresh where momentum points uphill
+        momentum = 1.0 if (ahead - following) @ (following - weights) > 0 else momentum
+        next_momentum = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
+        ahead = following + (momentum - 1) / next_momentum * (following - weights)
+        settled = np.abs(following - weights).max() < SETTLED
+        weights, momentum = following, next_momentum
+        if settled:
+            break
+    return weights
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

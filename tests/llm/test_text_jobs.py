@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 from math import log10
@@ -267,14 +268,18 @@ def test_documents_without_stated_languages_are_kept(spark):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(row for row in ODD if row[0] not in (1, 2, 3))
 
 
-def test_swapped_identities_keep_their_score():
-    # made-up sentences: one group is mentioned in most toxic ones
-    examples = []
-    for i in range(400):
-        toxic = int(i % 4 == 0)
-        group = b"women" if toxic or i % 10 == 1 else b"men"
-        examples.append((toxic, [b"people", group, b"say%d" % (i % 7), *([b"scum"] if toxic and i % 8 else [])]))
-    free, fair = (toxicity.fit(examples, ("women", "men"), strength) for strength in (0.0, 30.0))
+def test_swapping_a_group_hardly_changes_toxicity():
+    # made-up sentences in which toxic texts mention one group more often
+    def example(i):
+        toxic = i % 4 == 0
+        group = "women" if toxic or i % 10 == 1 else "men"
+        text = f"People {group} say{i % 7} {'scum' if toxic and i % 8 else ''}".encode()
+        swaps = toxicity.swapped_evidence(text, ("women", "men"))
+        return toxicity.Example(int(toxic), sorted(toxicity.evidence(text)), [(sorted(a), sorted(b)) for a, b in swaps])
+
+    examples = [example(i) for i in range(400)]
+    assert (b"wome-" in examples[0].swaps[0][0]) and examples[0].swaps[0][1] == [b"men"]
+    free, fair = (toxicity.fit(examples, strength) for strength in (0.0, toxicity.FAIRNESS))
     gap = [abs(m.score(b"women say3") - m.score(b"men say3")) for m in (free, fair)]
     assert gap[1] < gap[0] / 3
     assert fair.score(b"people are scum") > 0.5 > fair.score(b"people say3")
@@ -360,3 +365,28 @@ def test_licences_are_named_and_others_left_alone(spark):
         200: ["mit"], 201: ["apache"], 204: ["apache", "mit"], 205: ["cc-by-sa", "mit"], 206: ["lgpl"],
     }
     assert licenses.scan(_docs(spark, [])).count() == 0
+
+
+# the beginnings of three well-known notices, as files carry them
+LONG_NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+    " documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the"
+    " rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+    " following conditions are met:",
+    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
+    " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later"
+    " version.",
+}
+
+
+def test_wrapped_notices_are_found_where_they_start(spark):
+    rows = [(300 + i, "\n".join(_text(10 * i + j, 25) for j in range(5))) for i in range(100)]
+    expected = {}
+    for mark in ("", "# ", " * ", "// "):
+        for family, notice in LONG_NOTICES.items():
+            lines = ["Some tool", "", *textwrap.wrap(notice, 72), "", "import everything"]
+            expected[len(expected)] = (family, 2)
+            rows.append((len(expected) - 1, "\n".join((mark + line).rstrip() for line in lines)))
+    got = {r.doc_id: {(s.family, s.paragraph) for s in r.statements} for r in licenses.scan(_docs(spark, rows)).collect()}
+    assert {i: found for i, found in got.items() if found} == {i: {one} for i, one in expected.items()}
