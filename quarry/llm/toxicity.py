@@ -11,7 +11,6 @@ to look up.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -114,40 +113,39 @@ def learn(
         for batch in batches:
             found, swaps = [], []
             for text in texts(batch):
-                found.append(sorted(evidence(text)))
-                swaps.append([{"lost": sorted(lost), "gained": sorted(gained)} for lost, gained in swapped_evidence(text, terms)])
-            columns = [batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.list_(pa.binary()))]
-            side = pa.list_(pa.binary())
-            columns.append(pa.array(swaps, pa.list_(pa.struct({"lost": side, "gained": side}))))
+                found.append(b" ".join(sorted(evidence(text))))
+                changed = swapped_evidence(text, terms)
+                swaps.append([{"lost": b" ".join(sorted(lost)), "gained": b" ".join(sorted(gained))} for lost, gained in changed])
+            columns = [batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.binary())]
+            columns.append(pa.array(swaps, pa.list_(pa.struct({"lost": pa.binary(), "gained": pa.binary()}))))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "found", "swaps"])
 
     kinds = {name: sample.schema[name].dataType.simpleString() for name in ("doc_id", "toxic")}
-    schema = f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, found array<binary>, swaps array<struct<lost: array<binary>, gained: array<binary>>>"
-    examples = {
-        row.doc_id: Example(int(row.toxic), list(map(bytes, row.found)), [(swap.lost, swap.gained) for swap in row.swaps])
-        for row in sample.mapInArrow(listed, schema).toLocalIterator()
-    }
-    return fit([examples[key] for key in sorted(examples)], fairness)
+    schema = f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, found binary, swaps array<struct<lost: binary, gained: binary>>"
+
+    def examples() -> Iterator[Example]:
+        seen = set()
+        for row in sample.mapInArrow(listed, schema).toLocalIterator():
+            if row.doc_id not in seen:
+                seen.add(row.doc_id)
+                swaps = [(bytes(swap.lost).split(), bytes(swap.gained).split()) for swap in row.swaps]
+                yield Example(int(row.toxic), bytes(row.found).split(), swaps)
+
+    return fit(examples(), fairness)
 
 
 class _Rows:
     """Sparse rows of numbered features with their values."""
 
-    def __init__(self, rows: list[list[tuple[int, int]]], width: int) -> None:
-        self.count, self.width = len(rows), width
-        self.row = np.repeat(np.arange(len(rows)), [len(row) for row in rows]).astype(np.int64)
-        entries = np.array([entry for row in rows for entry in row], np.int64).reshape(-1, 2)
-        self.feature, self.value = entries[:, 0], entries[:, 1].astype(float)
+    def __init__(self, row: np.ndarray, feature: np.ndarray, value: np.ndarray, count: int, width: int) -> None:
+        self.row, self.feature, self.value, self.count, self.width = row, feature, value, count, width
 
     def only(self, features: np.ndarray) -> _Rows:
         """The same rows with the given features only, numbered anew in their order."""
         number = np.full(self.width, -1)
         number[features] = np.arange(len(features))
         kept = number[self.feature] >= 0
-        part = _Rows([], len(features))
-        part.count = self.count
-        part.row, part.feature, part.value = self.row[kept], number[self.feature[kept]], self.value[kept]
-        return part
+        return _Rows(self.row[kept], number[self.feature[kept]], self.value[kept], self.count, len(features))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.value * weights[self.feature], self.count)
@@ -156,21 +154,44 @@ class _Rows:
         return np.bincount(self.feature, self.value * values[self.row], self.width)
 
 
-def fit(examples: list[Example], fairness: float) -> ToxicityModel:
-    """Accelerated proximal gradient descent on log loss, L1 penalty and the swap penalty."""
-    if not examples:
-        return ToxicityModel(0.0, {})
-    seen = Counter(word for example in examples for word in example.found)
-    least = max(LEAST_DOCUMENTS, len(examples) // RAREST)
-    numbers = {word: i for i, word in enumerate(sorted(word for word, n in seen.items() if n >= least))}
-    constant = len(numbers)  # one more feature, in every text, takes the bias
+def _listed(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and feature of every entry of the rows."""
+    rows = np.repeat(np.arange(len(words)), [len(own) for own in words])
+    return rows, np.concatenate([np.zeros(0, np.int32), *words])
 
-    def known(words: Iterable[bytes], value: int) -> list[tuple[int, int]]:
-        return [(numbers[word], value) for word in map(bytes, words) if word in numbers]
 
-    texts_found = _Rows([[*known(example.found, 1), (constant, 1)] for example in examples], constant + 1)
-    changes = _Rows([known(lost, 1) + known(gained, -1) for example in examples for lost, gained in example.swaps], constant + 1)
-    toxic = np.array([example.toxic for example in examples], float)
+def fit(examples: Iterable[Example], fairness: float) -> ToxicityModel:
+    """Accelerated proximal gradient descent on log loss, L1 penalty and the swap penalty.
+
+    Words are numbered as examples pass by, so that their texts need not be kept.
+    """
+    numbers: dict[bytes, int] = {}
+
+    def numbered(words: list[bytes]) -> np.ndarray:
+        return np.fromiter((numbers.setdefault(word, len(numbers)) for word in words), np.int32, len(words))
+
+    labels, found, lost, gained = [], [], [], []
+    for example in examples:
+        labels.append(example.toxic)
+        found.append(numbered(example.found))
+        for before, after in example.swaps:
+            lost.append(numbered(before))
+            gained.append(numbered(after))
+    if not labels:
+        return ToxicityModel(0.0, {})
+    toxic, count = np.array(labels, float), len(labels)
+    row, feature = _listed(found)
+    common = np.bincount(feature, minlength=len(numbers)) >= max(LEAST_DOCUMENTS, count // RAREST)
+    names = [word for word, kept in zip(numbers, common.tolist(), strict=True) if kept]
+    constant = len(names)  # one more feature, in every text, takes the bias
+    row, feature = np.append(row, np.arange(count)), np.append(feature, np.full(count, len(numbers)))
+    every = np.flatnonzero(np.append(common, True))
+    texts_found = _Rows(row, feature, np.ones(len(row)), count, len(numbers) + 1).only(every)
+    (lost_row, lost_feature), (gained_row, gained_feature) = _listed(lost), _listed(gained)
+    value = np.repeat([1.0, -1.0], [len(lost_row), len(gained_row)])
+    changes = _Rows(
+        np.append(lost_row, gained_row), np.append(lost_feature, gained_feature), value, len(lost), len(numbers) + 1
+    ).only(every)
     weight = fairness / max(1, changes.count)
 
     weights, active = np.zeros(constant + 1), np.zeros(constant + 1, bool)
@@ -184,7 +205,7 @@ def fit(examples: list[Example], fairness: float) -> ToxicityModel:
         active[missing[np.argsort(-pull[missing], kind="stable")[:JOINING]]] = True
         own = np.flatnonzero(active)
         weights[own] = _descend(texts_found.only(own), changes.only(own), toxic, weight, weights[own])
-    return ToxicityModel(float(weights[constant]), {word: float(weights[i]) for word, i in numbers.items() if weights[i]})
+    return ToxicityModel(float(weights[constant]), {word: float(value) for word, value in zip(names, weights[:-1], strict=True) if value})
 
 
 def _slope(found: _Rows, changes: _Rows, toxic: np.ndarray, weight: float, weights: np.ndarray) -> np.ndarray:
