@@ -141,7 +141,8 @@ def differing(keys: Column, other_keys: Column, cells: Column, other_cells: Colu
                 own,
                 lambda mine: F.coalesce(
                     *[peel(table(mine, width, seed), width, seed) for seed, width in enumerate(RETRY_CELLS, 1)],
-                    F.size(mine),
+                    # those that occur once
+                    2 * F.size(F.array_distinct(mine)) - F.size(mine),
                 ),
             )
 
