@@ -11,7 +11,7 @@ from quarry.sources.tables import read_table
 
 _WRITES = {
     "court_star_load", "court_outcome_rollup", "show_episodes_flatten", "show_premiere_date", "business_reviews_flatten",
-    "ticket_sales_load", "movie_recommendations",
+    "ticket_sales_load", "movie_recommendations", "movies_liked_together", "trader_ranks",
 }
 
 
@@ -25,8 +25,7 @@ def test_plan_stays_in_the_jvm(spark, sf001, job):
     assert "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan
     assert "ArrowEvalPython" not in plan
-    if job.__name__ != "approx_most_rated_movies":
-        assert "MapInPandas" not in plan
+    assert "MapInPandas" not in plan
 
 
 def _same(a, b):
