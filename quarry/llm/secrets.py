@@ -10,10 +10,13 @@ written out.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 REACH = 200  # characters between the parts of one credential
 SHORTEST_VALUE = 6
@@ -49,29 +52,43 @@ BASE = 3  # the first kinds, which stand on their own
 _EDGE, _STAND_IN = "\uffff", "\ufffe"
 
 
-def matches(text: Column, kind: Kind) -> Column:
-    """``start`` and ``end`` (code points, end exclusive) of the kind's matches, leftmost first."""
+def pieces(text: Column, kind: Kind) -> Column:
+    """The text cut before and after each match of the kind, leftmost first: every piece's ``size`` in code points, and
+    whether it ``is_match``."""
     marked = F.regexp_replace(F.replace(text, F.lit(_EDGE), F.lit(_STAND_IN)), kind.pattern, f"{_EDGE}$0{_EDGE}")
-    # every second part is a match
-    parts = F.transform(
+    # every second piece is a match
+    return F.transform(
         F.split(marked, _EDGE),
-        lambda part, i: F.struct(
-            F.length(part).alias("size"),
-            (i % 2 == 1)
-            & (F.length(F.regexp_extract(part, kind.pattern, 1)) >= SHORTEST_VALUE if kind.has_value else F.lit(True)),
+        lambda piece, i: F.struct(
+            F.length(piece).alias("size"),
+            (
+                (i % 2 == 1)
+                & (F.length(F.regexp_extract(piece, kind.pattern, 1)) >= SHORTEST_VALUE if kind.has_value else F.lit(True))
+            ).alias("is_match"),
         ),
     )
-    spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), spans.alias("spans"))
 
-    def step(state: Column, part: Column) -> Column:
-        end = state["at"] + part["size"]
-        span = F.struct(state["at"].alias("start"), end.alias("end"))
-        return F.struct(
-            end.alias("at"), F.when(part["col2"], F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans")
-        )
 
-    return F.aggregate(parts, start, step, lambda state: state["spans"])
+def find_matches(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, rank, kind, start, end`` of every match in every distinct row of ``docs``.
+
+    Places are sums of piece sizes over a window, so the time does not grow
+    faster than the number of matches, however many a text holds.
+    """
+    kinds = F.array(*[
+        F.struct(F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), pieces(F.col("text"), kind).alias("pieces"))
+        for rank, kind in enumerate(KINDS)
+    ])
+    by_kind = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(kinds))
+    # repeated rows are reduced to one here
+    distinct = by_kind.where(F.size("pieces") > 1).groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("rank", "kind", "pieces")).alias("kinds")
+    )
+    cut = distinct.select("doc_id", "text_hash", F.inline("kinds"))
+    cut = cut.select("doc_id", "text_hash", "rank", "kind", F.posexplode("pieces").alias("place", "piece"))
+    so_far = Window.partitionBy("doc_id", "text_hash", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = cut.withColumn("end", F.sum("piece.size").over(so_far)).where("piece.is_match")
+    return ends.select("doc_id", "text_hash", "rank", "kind", (F.col("end") - F.col("piece.size")).alias("start"), "end")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -80,12 +97,6 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``spans`` are structs of ``start``, ``rank`` (of the kind), ``kind`` and
     ``end``, in that order.  Null and empty texts hold none.
     """
-    kinds = F.array(*[
-        F.struct(F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"), matches(F.col("text"), kind).alias("found"))
-        for rank, kind in enumerate(KINDS)
-    ])
-    by_kind = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(kinds))
-    parts = by_kind.select("doc_id", "text_hash", "rank", "kind", F.inline("found"))
     text = Window.partitionBy("doc_id", "text_hash")
     # two running windows: one that looks ahead would be computed anew for every part
     before = text.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -96,7 +107,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         last_end, next_start = F.max(F.when(plays, F.col("end"))).over(before), F.min(F.when(plays, F.col("start"))).over(after)
         return (last_end >= F.col("start") - REACH) | (next_start <= F.col("end") + REACH)
 
-    roles = parts.withColumns({role: is_near(role) for role in ("identifier", "secret")})
+    roles = find_matches(docs).withColumns({role: is_near(role) for role in ("identifier", "secret")})
     linked = F.lit(False)
     for rank, kind in enumerate(KINDS):
         complete = F.lit(True)
@@ -104,7 +115,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             complete = complete & F.col(role)
         linked = F.when(F.col("rank") == rank, complete).otherwise(linked)
     return roles.where(linked).groupBy("doc_id", "text_hash").agg(
-        F.sort_array(F.collect_set(F.struct("start", "rank", "kind", "end"))).alias("spans")
+        F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end"))).alias("spans")
     )
 
 
@@ -128,25 +139,25 @@ def mask(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     same = F.col("own_id").eqNullSafe(F.col("found_id")) & (F.col("own_hash") == F.col("found_hash"))
     joined = rows.join(found, same, "left")
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_masked(F.col("row.text"), F.col("spans")))
-    new = {"text": text} | ({"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {})
-    masked = joined.select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
-    return masked.withColumns({name: value for name, value in new.items() if name != "text"})
-
-
-def _masked(text: Column, spans: Column) -> Column:
-    """Overlapping spans share one mask."""
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("kept"))
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        kept = F.when(span["start"] >= state["at"], F.array_append(state["kept"], F.concat(before, F.lit(MASK))))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), kept.otherwise(state["kept"]).alias("kept")
-        )
-
-    def finish(state: Column) -> Column:
-        rest = F.substring(text, (state["at"] + 1).cast("int"), F.length(text))
-        return F.concat(F.array_join(state["kept"], ""), rest)
-
-    return F.aggregate(spans, begin, step, finish)
+    # only texts that hold a secret go through Python
+    masked = _masked(F.when(F.col("spans").isNotNull(), F.col("row.text")), F.col("spans.start"), F.col("spans.end"))
+    joined = joined.withColumn("masked", F.coalesce(masked, "row.text"))
+    new = {"text": F.col("masked")} | ({"n_chars": F.length("masked").cast("bigint")} if "n_chars" in docs.columns else {})
+    return joined.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+
+
+@F.pandas_udf(StringType())
+def _masked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Each text with its spans, in order of their starts, masked; overlapping ones share one mask."""
+
+    def masked(text: str | None, starts: Iterable[int], ends: Iterable[int]) -> str | None:
+        if text is None:
+            return None
+        kept, at = [], 0
+        for start, end in zip(starts, ends, strict=True):
+            if start >= at:
+                kept += text[at:start], MASK
+            at = max(at, end)
+        return "".join([*kept, text[at:]])
+
+    return pd.Series([masked(*row) for row in zip(texts, starts, ends, strict=True)], dtype=object)

@@ -165,6 +165,15 @@ def test_secrets_and_their_parts(spark):
     assert masked[3].text == "[SECRET] api-key [SECRET] at [SECRET]" and masked[3].n_chars == len(masked[3].text)
 
 
+def test_a_text_full_of_secrets(spark):
+    # made-up credentials
+    text = "é token=abcdef123 \U0001f600 password: hunter22 and " * 20_000
+    docs = _docs(spark, [(1, text), (1, text), (2, "none here")])
+    masked = sorted((r.doc_id, r.text) for r in secrets.mask(docs).collect())
+    expected = text.replace("token=abcdef123", secrets.MASK).replace("password: hunter22", secrets.MASK)
+    assert masked == [(1, expected), (1, expected), (2, "none here")]
+
+
 def test_likelihood_counts_match_a_plain_count(spark):
     rows = [row for row in ODD if row[0] != 4] + [(30 + i, _text(i, 20) + f" new{i}") for i in range(20)]
     split = re.compile("[^\x20\x09-\x0d]+")
