@@ -134,24 +134,36 @@ def differing(keys: Column, other_keys: Column, cells: Column, other_cells: Colu
     )
 
     def in_groups(both: Column, groups: Column) -> Column:
-        def group(number: Column) -> Column:
-            own = F.filter(both, lambda key: F.pmod(key, groups) == number)
+        """``both`` is sorted, so each group, a range of digests, is one slice of it."""
+
+        def group(key: Column) -> Column:
+            return F.shiftright((F.shiftright(key, 32) + (1 << 31)) * groups, 32)
+
+        def starts_group(i: Column) -> Column:
+            return (i == 0) | (group(F.get(both, i)) != group(F.get(both, i - 1)))
+
+        def apart(mine: Column) -> Column:
             # a table of both texts' digests is the difference of their tables
-            return _let(
-                own,
-                lambda mine: F.coalesce(
-                    *[peel(table(mine, width, seed), width, seed) for seed, width in enumerate(RETRY_CELLS, 1)],
-                    # those that occur once
-                    2 * F.size(F.array_distinct(mine)) - F.size(mine),
+            return F.coalesce(
+                *[peel(table(mine, width, seed), width, seed) for seed, width in enumerate(RETRY_CELLS, 1)],
+                # those that occur once
+                2 * F.size(F.array_distinct(mine)) - F.size(mine),
+            )
+
+        def counts(starts: Column) -> Column:
+            return F.transform(
+                starts,
+                lambda start, k: _let(
+                    F.slice(both, start + 1, F.coalesce(F.get(starts, k + 1), F.size(both)) - start), apart
                 ),
             )
 
-        counts = F.transform(F.sequence(F.lit(0).cast(_LONG), groups - 1), group)
-        return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+        starts = F.filter(F.sequence(F.lit(0), F.size(both) - 1), starts_group)
+        return F.aggregate(_let(starts, counts), F.lit(0), lambda total, count: total + count)
 
     few = peel(left, FINGERPRINT_CELLS, 0)
     groups = F.ceil((F.size(keys) + F.size(other_keys)) / GROUP)
-    return F.coalesce(few, _let(F.concat(keys, other_keys), lambda both: _let(groups, lambda n: in_groups(both, n))))
+    return F.coalesce(few, _let(F.sort_array(F.concat(keys, other_keys)), lambda both: _let(groups, lambda n: in_groups(both, n))))
 
 
 def likeness(keys: Column, other_keys: Column, cells: Column, other_cells: Column) -> Column:
