@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quarry.functions import percent, ratio
 from quarry.operators import connected_components, constraint_report, dense_index, drop_copies, flag_violations, stack_by_name
 from quarry.session import checkpointed, new_database
-from quarry.sources.catalog import create_table, overwrite_table
+from quarry.sources.catalog import append_table, create_table, merge_new_keys, overwrite_table
 from quarry.sources.delimited import read_delimited
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -91,15 +91,30 @@ def judge_combinations(cases: DataFrame) -> DataFrame:
     )
 
 
+def first_cases(combinations: DataFrame) -> DataFrame:
+    """``judge_name`` with the smallest case id carrying it, from :func:`judge_combinations`."""
+    named = combinations.where(F.col("judge_name").isNotNull())
+    return named.groupBy("judge_name").agg(F.min("first_case_id").alias("first_case_id"))
+
+
 def judge_keys_of(combinations: DataFrame) -> DataFrame:
     """``judge_name, judge_id`` from :func:`judge_combinations`: distinct names
     numbered 0, 1, 2, ... by the smallest case id carrying each name."""
-    firsts = (
-        combinations.where(F.col("judge_name").isNotNull())
-        .groupBy("judge_name")
-        .agg(F.min("first_case_id").alias("first_case_id"))
-    )
-    return dense_index(firsts, "first_case_id", "judge_id").select("judge_name", "judge_id")
+    return dense_index(first_cases(combinations), "first_case_id", "judge_id").select("judge_name", "judge_id")
+
+
+def continued_keys(combinations: DataFrame, given: DataFrame) -> DataFrame:
+    """``given(judge_name, judge_id)`` and the further names of ``combinations``.
+
+    These take the ids not in use, lowest first, by the smallest case id
+    carrying each name.  So names numbered by a run that stopped halfway keep
+    their ids, and the others get those that the run had meant for them.
+    """
+    new = checkpointed(first_cases(combinations).join(given, "judge_name", "left_anti"))
+    ids = combinations.sparkSession.range(given.count() + new.count()).withColumnRenamed("id", "judge_id")
+    free = dense_index(ids.join(given, "judge_id", "left_anti"), "judge_id", "place").select("place", "judge_id")
+    numbered = dense_index(new, "first_case_id", "place").join(free, "place")
+    return given.select("judge_name", "judge_id").unionByName(numbered.select("judge_name", "judge_id"))
 
 
 def judge_keys(cases: DataFrame) -> DataFrame:
@@ -120,11 +135,13 @@ class StarSchema:
 
     The judge combinations are read from the export once and stored in the
     session's shared checkpoint folder; the judge keys and the judges table
-    both come from that small table.
+    both come from that small table.  Judges in ``given(judge_name, judge_id)``
+    keep their ids.
     """
 
-    def __init__(self, source: DataFrame) -> None:
+    def __init__(self, source: DataFrame, given: DataFrame | None = None) -> None:
         self.source = source
+        self.given = given
 
     @cached_property
     def combinations(self) -> DataFrame:
@@ -132,7 +149,7 @@ class StarSchema:
 
     @cached_property
     def keys(self) -> DataFrame:
-        return judge_keys_of(self.combinations)
+        return judge_keys_of(self.combinations) if self.given is None else continued_keys(self.combinations, self.given)
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -186,12 +203,15 @@ def _checked(rules: TableRules, df: DataFrame, limit: int) -> tuple[DataFrame, D
     return good, bad
 
 
-def _one_row_per_judge(star: StarSchema, limit: int) -> tuple[DataFrame, DataFrame]:
+def _one_row_per_judge(star: StarSchema, limit: int, loaded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The judges table and its rejects: of each judge's rows that break no
     not-null or length rule, the one with the smallest case id is kept, so that
-    every case finds its judge even if the export names two parties."""
+    every case finds its judge even if the export names two parties.  Judges in
+    the table ``loaded`` are left out."""
     columns = list(JUDGES.columns)
     rows = star.combinations.join(star.keys, "judge_name", "inner")
+    if loaded is not None:
+        rows = rows.join(loaded, JUDGES.key, "left_anti")
     flagged = flag_violations(rows, key=None, not_null=list(JUDGES.not_null), max_length=list(JUDGES.max_length), limit=limit)
     order = Window.partitionBy("judge_id").orderBy(F.size("violations") > 0, "first_case_id", *columns)
     ranked = checkpointed(flagged.withColumn("place", F.row_number().over(order)))
@@ -321,6 +341,38 @@ def load_star(spark: SparkSession, star: StarSchema, database: str, limit: int =
     return names
 
 
+def given_judges(spark: SparkSession, database: str) -> DataFrame:
+    """``judge_name, judge_id`` of every judge numbered so far, also of those whose rows are in ``rejects``."""
+    refused = spark.table(f"{database}.rejects").where(F.col("table_name") == JUDGES.name)
+    refused = refused.select(F.from_json("row_json", "judge_name STRING, judge_id BIGINT").alias("row")).select("row.*")
+    named = spark.table(f"{database}.{JUDGES.name}").select("judge_name", "judge_id").union(refused)
+    return checkpointed(named.where("judge_name IS NOT NULL AND judge_id IS NOT NULL").distinct())
+
+
+def update_star(spark: SparkSession, export: DataFrame, database: str, limit: int = LENGTH_LIMIT) -> None:
+    """Add the cases of a later export that the star tables in ``database`` lack, with their judges and case types.
+
+    Nothing already loaded changes, and judges keep their ids.  Only the missing
+    cases are split and checked; rows breaking a rule are added to ``rejects``
+    once.  Judges and case types are written before the cases that need
+    them, and every step adds missing keys only: so the same export can be loaded
+    again, also after a stop, and leaves the tables as one complete run does.
+    """
+    cases = spark.table(f"{database}.{CASES.name}").select(CASES.key)
+    missing = checkpointed(export.join(cases, CASES.key, "left_anti"))
+    star = StarSchema(missing, given_judges(spark, database))
+    for rules in (JUDGES, CASETYPE, CASES):
+        name = f"{database}.{rules.name}"
+        loaded = spark.table(name).select(rules.key)
+        if rules is JUDGES:
+            good, bad = _one_row_per_judge(star, limit, loaded)
+        else:
+            rows = star.cases if rules is CASES else star.casetype
+            good, bad = _checked(rules, rows.join(loaded, rules.key, "left_anti"), limit)
+        merge_new_keys(bad, f"{database}.rejects", ["table_name", "row_json"])
+        append_table(good, name)
+
+
 def outcome_rollup(cases: DataFrame) -> DataFrame:
     """Per party and case category: cases with a known outcome, liberal
     decisions, and the whole-number liberal percentage (ties to even).

@@ -70,6 +70,39 @@ def test_load_routes_rule_breakers_to_rejects(spark):
     assert spark.table(names["cases"]).count() == 4 and spark.table(names["rejects"]).count() == 3
 
 
+def _tables(spark, names):
+    return {table: sorted(map(tuple, spark.table(name).select("*").collect()), key=str) for table, name in names.items()}
+
+
+@pytest.mark.parametrize("stopped_after", [None, "Dan", "Eve"])
+def test_update_adds_missing_cases_and_keeps_judge_ids(spark, stopped_after):
+    # made-up cases; Bob has no party, so his row is refused but his id is taken
+    first = [(5, 2000, "Ann", "P", "f", "r", 1, "t1", 1, "c1", 1), (7, 2001, "Bob", None, "m", "r", 1, "t1", 1, "c1", 0)]
+    later = [
+        (1, 2002, "Eve", "P", "f", "r", 2, "t2", 1, "c1", 1),
+        (2, 2002, "Bob", "Q", "m", "r", 1, "t1", 1, "c1", 1),  # has a party by now
+        (3, 2002, "Dan", "P", "m", "r", 1, "t1", 1, "c1", 1),
+        (4, 2002, "Dan", "P", "m", "r", 1, "t1", 1, None, 1),  # refused
+        (5, 2000, "Zoe", "P", "f", "r", 1, "changed", 1, "changed", 1),  # loaded already
+    ]
+    schema = court.SCHEMAS["case_records"]
+    database = new_database(spark, "court_test")
+    names = court.load_star(spark, court.star_schema(spark.createDataFrame(first, schema)), database)
+    if stopped_after:  # an earlier run had only written one of the two new judges
+        number = {"Eve": 2, "Dan": 3}[stopped_after]
+        gender = {"Eve": "f", "Dan": "m"}[stopped_after]
+        spark.sql(f"INSERT INTO {names['judges']} VALUES ({number}, '{stopped_after}', 'P', '{gender}', 'r')")
+    export = spark.createDataFrame(first + later + later[:1], schema)
+    court.update_star(spark, export, database)
+    tables = _tables(spark, names)
+    judges = {name: number for number, name, *_ in tables["judges"]}
+    assert judges == {"Ann": 0, "Bob": 1, "Eve": 2, "Dan": 3}
+    assert [(case, judge) for case, _, _, judge, *_ in tables["cases"]] == [(1, 2), (2, 1), (3, 3), (5, 0), (7, 1)]
+    assert tables["casetype"] == [(1, "t1"), (2, "t2")]
+    court.update_star(spark, export, database)
+    assert _tables(spark, names) == tables
+
+
 def test_rollup_rounds_half_to_even_and_drops_null_party(spark):
     rows = [(i, 2000, "J", "P", "g", "r", 1, "t", 1, "c", 1 if i < 1 else 0) for i in range(8)]
     rows += [(100, 2000, "J", None, "g", "r", 1, "t", 1, "c", 1), (101, 2000, "K", "Q", "g", "r", 1, "t", 1, "c", None)]
