@@ -1,17 +1,25 @@
 """Structured Streaming jobs: running totals kept current as rows arrive.
 
 Each job reads Parquet files dropped into a landing folder, keeps its state
-in a checkpoint folder, and writes its current result after every
+in a checkpoint folder, and writes what has changed after every
 micro-batch.  Restarting with the same checkpoint resumes where the last run
 stopped: no input file is read twice and no row is counted twice.
 """
 
-from quarry.streaming.aggregates import start_movie_rating_stats, start_sales_event_totals, start_votes_hourly
+from quarry.streaming.aggregates import (
+    compact_totals,
+    read_totals,
+    start_movie_rating_stats,
+    start_sales_event_totals,
+    start_votes_hourly,
+)
 from quarry.streaming.quiet import start_quiet_events
 from quarry.streaming.upsert import read_review_store, start_review_upsert
 
 __all__ = [
+    "compact_totals",
     "read_review_store",
+    "read_totals",
     "start_movie_rating_stats",
     "start_quiet_events",
     "start_review_upsert",

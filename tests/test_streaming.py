@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from quarry.session import new_database
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming import (
+    compact_totals,
     read_review_store,
+    read_totals,
     start_movie_rating_stats,
     start_quiet_events,
     start_review_upsert,
     start_votes_hourly,
 )
+from quarry.streaming.aggregates import write_changes
 from quarry.streaming.quiet import REPORT_SCHEMA
 from quarry.streaming.upsert import compact_review_store, store_rows, write_batch
 
@@ -62,11 +65,33 @@ def test_rating_stream_skips_nan_and_copies(spark):
     start_movie_rating_stats(spark, landing, table, checkpoint).awaitTermination()
     _land(spark, [(1, 7, 4.0, 100), (3, 7, 2.0, 102)], schema, landing)
     start_movie_rating_stats(spark, landing, table, checkpoint).awaitTermination()
-    r = spark.table(table).collect()[0]
+    r, = read_totals(spark, table).collect()
     assert (r.movieId, r.rating_count, r.rating_mean) == (7, 2, 3.0)
     assert abs(r.rating_std - 2 ** 0.5) < 1e-9
 
 
+def test_streams_write_changed_groups_only(spark):
+    landing, checkpoint, _ = _folders()
+    table = f"{new_database(spark, 'stream_test')}.stats"
+    schema = "userId long, movieId long, rating double, timestamp long"
+
+    def run(rows, into):
+        _land(spark, rows, schema, landing)
+        start_movie_rating_stats(spark, landing, into, checkpoint).awaitTermination()
+        return sorted((r.movieId, r.rating_count, r.rating_mean) for r in read_totals(spark, into).collect())
+
+    assert run([(1, 7, 4.0, 100), (1, 8, 1.0, 100)], table) == [(7, 1, 4.0), (8, 1, 1.0)]
+    assert run([(2, 7, 2.0, 101)], table) == [(7, 2, 3.0), (8, 1, 1.0)]
+    assert sorted(r.movieId for r in spark.table(table).collect()) == [7, 7, 8]
+    last = spark.table(table).agg(F.max("batch")).first()[0]
+    replayed = spark.table(table).where(F.col("batch") == last).drop("batch").collect()
+    write_changes(spark.createDataFrame(replayed), table, last)
+    assert spark.table(table).count() == 3
+    compact_totals(spark, table, f"{table}_compact")
+    assert spark.table(f"{table}_compact").count() == 2
+    assert run([(3, 8, 3.0, 102)], f"{table}_compact") == [(7, 2, 3.0), (8, 2, 2.0)]
+
+
 def test_review_upsert_keeps_the_newest_response(spark):
     landing, checkpoint, run = _folders()
     store = os.path.join(run, "store")
@@ -101,7 +126,7 @@ def test_rows_far_older_than_earlier_ones_are_not_dropped(spark):
     start_movie_rating_stats(spark, landing, table, checkpoint).awaitTermination()
     _land(spark, [(2, 9, 1.0, 900_000_000)], schema, landing)  # rated years before the first row
     start_movie_rating_stats(spark, landing, table, checkpoint).awaitTermination()
-    r = spark.table(table).collect()[0]
+    r, = read_totals(spark, table).collect()
     assert (r.rating_count, r.rating_mean) == (2, 3.0)
 
 
