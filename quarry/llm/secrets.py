@@ -10,17 +10,15 @@ written out.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 REACH = 200  # characters between the parts of one credential
 SHORTEST_VALUE = 6
 MASK = "[SECRET]"
+BLOCK = 1000  # characters
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -134,30 +132,40 @@ def listed(spans: Column) -> Column:
 
 
 def mask(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``[SECRET]``, and ``n_chars`` to match if there is one."""
-    found = find_secrets(docs).withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
+    """``docs`` with every secret in ``text`` replaced by ``[SECRET]``, and ``n_chars`` to match if there is one.
+
+    Overlapping secrets share one mask.
+    """
+    spans = find_secrets(docs).select("doc_id", "text_hash", F.inline("spans"))
+    earlier = Window.partitionBy("doc_id", "text_hash").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    # what stays in front of each mask, and where the last secret ends
+    found = spans.groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
+        F.sort_array(F.collect_list(F.when(F.col("start") >= F.col("from"), F.struct("from", F.col("start").alias("to"))))).alias("kept"),
+        F.max("end").alias("last"),
+    )
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     same = F.col("own_id").eqNullSafe(F.col("found_id")) & (F.col("own_hash") == F.col("found_hash"))
-    joined = rows.join(found, same, "left")
-    # only texts that hold a secret go through Python
-    masked = _masked(F.when(F.col("spans").isNotNull(), F.col("row.text")), F.col("spans.start"), F.col("spans.end"))
-    joined = joined.withColumn("masked", F.coalesce(masked, "row.text"))
+    masked = F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(_masked(F.col("row.text"), F.col("kept"), F.col("last")))
+    joined = rows.join(found, same, "left").select("row", masked.alias("masked"))
     new = {"text": F.col("masked")} | ({"n_chars": F.length("masked").cast("bigint")} if "n_chars" in docs.columns else {})
     return joined.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
-@F.pandas_udf(StringType())
-def _masked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-    """Each text with its spans, in order of their starts, masked; overlapping ones share one mask."""
+def _masked(text: Column, kept: Column, last: Column) -> Column:
+    """The ``kept`` stretches of the text with a mask behind each, and what follows ``last``.
+
+    The text is cut into blocks once, so that no stretch is searched for from the text's start.
+    """
+
+    def joined(blocks: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            around = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+            return F.substring(F.array_join(around, ""), (start - first * BLOCK + 1).cast("int"), (end - start).cast("int"))
 
-    def masked(text: str | None, starts: Iterable[int], ends: Iterable[int]) -> str | None:
-        if text is None:
-            return None
-        kept, at = [], 0
-        for start, end in zip(starts, ends, strict=True):
-            if start >= at:
-                kept += text[at:start], MASK
-            at = max(at, end)
-        return "".join([*kept, text[at:]])
+        parts = F.transform(kept, lambda part: F.concat(stretch(part["from"], part["to"]), F.lit(MASK)))
+        return F.concat(F.array_join(parts, ""), stretch(last, F.length(text)))
 
-    return pd.Series([masked(*row) for row in zip(texts, starts, ends, strict=True)], dtype=object)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.transform(F.array(blocks), joined)[0]
