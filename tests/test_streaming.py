@@ -2,12 +2,14 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.session import new_database
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming import (
     compact_totals,
+    quiet,
     read_review_store,
     read_totals,
     start_movie_rating_stats,
@@ -152,3 +154,24 @@ def test_events_that_stop_selling_are_reported_once(spark):
     # it sells again, 30 days apart to the day, and stops again
     assert run_once([sale(6, 1, 3, 1), sale(7, 1, 3, 31)]) == [first]
     assert run_once([sale(8, 1, 6, 1)]) == [first, (1, dt.datetime(2024, 4, 30), dt.datetime(2024, 3, 31), 4, 5)]
+
+
+def test_many_events_are_followed_in_one_table():
+    def table(*rows):
+        return np.array([*rows], quiet._EVENT)
+
+    def follow(known, sales, watermark):
+        known, found = quiet.bring_up_to_date(known, sales, 10_000, watermark)
+        return known, [row[:4] for row in found.tolist()]
+
+    # event, last sale, sales, tickets, start
+    first = table((1, 5_000, 1, 2, 90_000, False), (2, 30_000, 1, 1, 90_000, False), (1, 3_000, 1, 1, 90_000, False), (3, 1_000, 1, 1, 5_000, False))
+    known, found = follow(table(), first, 0)
+    assert found == [] and [row[:4] for row in known.tolist()] == [(1, 5_000, 2, 3), (2, 30_000, 1, 1), (3, 1_000, 1, 1)]
+    # events 1 and 3 fall quiet without a sale of their own, but event 3 has started by then
+    known, found = follow(known, table(), 29)
+    assert found == [(1, 5_000, 2, 3)] and known["reported"].tolist() == [True, False, True]
+    # a late sale counts without a second report; a later one begins anew, and a pause of exactly the length is none
+    more = table((1, 4_000, 1, 1, 90_000, False), (1, 50_000, 1, 1, 90_000, False), (1, 60_000, 1, 1, 90_000, False), (1, 70_001, 1, 1, 90_000, False))
+    known, found = follow(known, more, 29)
+    assert found == [(1, 60_000, 5, 6)] and known.tolist()[0] == (1, 70_001, 6, 7, 90_000, False)
