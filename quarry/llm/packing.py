@@ -3,8 +3,8 @@
 Documents longer than a sequence are first cut into full windows; what is left
 of them, and all shorter documents, is packed best fit decreasing: longest
 piece first, each into the open window with the least room that still holds
-it.  Only piece lengths take part, so texts are tokenised where they are read
-and never move.  Pieces are dealt evenly to groups that are packed on their
+it.  Only piece lengths take part; each piece's token ids are stored once and
+join their place at the end.  Pieces are dealt evenly to groups that are packed on their
 own; a group leaves a handful of windows unfilled, which is nothing beside the
 tens of thousands it fills.
 """
@@ -76,26 +76,29 @@ def token_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, sequence: int = SEQUENCE) -> DataFrame:
     """Each document's token ids, an end id after them, cut into pieces of ``sequence`` ids and a rest.
 
-    Ids themselves are not kept: a piece has its ``start``, ``length`` and
-    checksum.  A null or empty text is the end id alone.
+    A piece has its ``ids``, their checksum, its ``start`` in the document and its
+    ``length``.  A null or empty text is the end id alone.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(vocabulary)
         for batch in batches:
-            rows, owners = [], []
+            rows, owners, every = [], [], [np.empty(0, "<u4")]
             for row, text in enumerate(texts(batch)):
                 ids = np.array([*token_ids(tokenizer, text.decode()), END_OF_DOCUMENT], "<u4")
+                every.append(ids)
                 for start in range(0, len(ids), sequence):
                     piece = ids[start : start + sequence]
                     rows.append((start, len(piece), crc32(piece.tobytes()), len(ids)))
                     owners.append(row)
             numbers = np.array(rows, np.int64).reshape(-1, 4)
-            columns = [batch.column("doc_id").take(pa.array(owners, pa.int64())), *map(pa.array, numbers.T)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            ends = np.cumsum([0, *numbers[:, 1]], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(every).astype(np.int32)))
+            columns = [batch.column("doc_id").take(pa.array(owners, pa.int64())), *map(pa.array, numbers.T), ids]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
+    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -154,8 +157,13 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def pack(
     docs: DataFrame, vocabulary: Vocabulary, sequence: int = SEQUENCE, group_pieces: int = GROUP_PIECES
 ) -> DataFrame:
-    """Every piece of ``docs`` with the ``sequence_id`` that holds it and its ``offset`` there."""
-    pieces = checkpointed(token_pieces(docs, vocabulary, sequence))
+    """Every piece of ``docs`` and its ``ids``, with the ``sequence_id`` that holds it and its ``offset`` there."""
+    return placed(token_pieces(docs, vocabulary, sequence), sequence, group_pieces)
+
+
+def placed(pieces: DataFrame, sequence: int = SEQUENCE, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """``pieces``, which need a ``length``, with the ``sequence_id`` that holds each and its ``offset`` there."""
+    pieces = checkpointed(pieces.withColumn("piece", F.monotonically_increasing_id()))
     groups = pieces.count() // group_pieces + 1
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,11 +172,11 @@ def pack(
             rows = pd.concat(parts, ignore_index=True)
             window, offset = best_fit_decreasing(rows["length"].to_numpy(), sequence)
             rows["sequence_id"] = rows.pop("part").astype("int64") * 2**32 + window
-            yield rows.assign(offset=offset)
+            yield rows.assign(offset=offset)[["piece", "sequence_id", "offset"]]
 
-    dealt = pieces.repartition(groups).withColumn("part", F.spark_partition_id())
-    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    return dealt.mapInPandas(packed, schema)
+    dealt = pieces.select("piece", "length").repartition(groups).withColumn("part", F.spark_partition_id())
+    places = dealt.mapInPandas(packed, "piece long, sequence_id long, offset long")
+    return pieces.join(places, "piece").drop("piece")
 
 
 def read_ranks(folder: str | None = None) -> Vocabulary:

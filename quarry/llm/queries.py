@@ -115,7 +115,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
-    return packing.pack(read(spark, folder, "documents"), packing.read_ranks())
+    pieces = packing.token_pieces(read(spark, folder, "documents"), packing.read_ranks())
+    return packing.placed(pieces.drop("ids"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,6 +169,8 @@ def test_whole_pipeline(spark, folder):
     masked = DOCS[33].replace('Password: "hunter22', "[SECRET]").replace("AKIA" + "Q" * 16, "[SECRET]").replace("0af" * 8, "[SECRET]")
     expected = packing.pack(spark.createDataFrame([(33, masked)], "doc_id long, text string"), packing.read_ranks()).collect()
     assert {piece.doc_tokens for piece in pieces if piece.doc_id == 33} == {expected[0].doc_tokens}
+    ids = [token for piece in sorted(pieces, key=lambda p: p.start) if piece.doc_id == 33 for token in piece.ids]
+    assert packing.encoding(packing.read_ranks()).decode(ids[:-1]) == masked
     places = sorted((piece.sequence_id, piece.offset, piece.length) for piece in pieces)
     for (sequence, offset, length), (following, start, _) in zip(places, places[1:]):
         assert start == (offset + length if sequence == following else 0)

@@ -317,6 +317,18 @@ def test_packing_keeps_every_id_once(spark):
     assert max(filled.values()) <= 128 and filled.total() > 0.97 * 128 * len(filled)
 
 
+def test_packed_sequences_hold_the_texts(spark):
+    ranks = packing.read_ranks()
+    texts = {i: _text(i, 40 * i + 1) for i in range(12)}
+    pieces = packing.pack(_docs(spark, [*texts.items()]), ranks, sequence=128).collect()
+    ids = {i: [] for i in texts}
+    for piece in sorted(pieces, key=lambda p: p.start):
+        assert len(piece.ids) == piece.length
+        ids[piece.doc_id] += piece.ids
+    assert {i: packing.encoding(ranks).decode(own[:-1]) for i, own in ids.items()} == texts
+    assert {own[-1] for own in ids.values()} == {packing.END_OF_DOCUMENT}
+
+
 def test_best_fit_takes_the_tightest_window():
     window, offset = packing.best_fit_decreasing(np.array([6, 5, 4, 3, 10, 2]), 10)
     assert window.tolist() == [1, 2, 1, 2, 0, 2] and offset.tolist() == [0, 0, 6, 5, 0, 8]
