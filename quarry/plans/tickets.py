@@ -472,6 +472,10 @@ def rank_traders(sales: DataFrame, damping: float = 0.85, tolerance: float = 5e-
     """
     distinct = drop_copies(sales, ["sale_id"], ["sale_id", "buyer_id", "seller_id"]).where("buyer_id != seller_id")
     deals = checkpointed(distinct.groupBy("buyer_id", "seller_id").agg(F.count(F.lit(1)).alias("n")))
+    parts = int(deals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # dealt and sorted by buyer once, so that a pass moves scores only
+    by_buyer = deals.repartition(parts, "buyer_id").sortWithinPartitions("buyer_id").persist()
+    by_buyer.count()  # passes can rely on the order only once it is stored
     sides = deals.select("n", F.inline(F.array(
         F.struct(F.col("buyer_id").alias("user_id"), F.lit(1).alias("bought"), F.lit(0).alias("sold")),
         F.struct(F.col("seller_id").alias("user_id"), F.lit(0).alias("bought"), F.lit(1).alias("sold")),
@@ -483,7 +487,7 @@ def rank_traders(sales: DataFrame, damping: float = 0.85, tolerance: float = 5e-
     scores = traders.withColumn("score", F.lit(1.0 / max(count, 1)))
     change = 1.0 if count else 0.0
     while change > tolerance * (1 - damping):
-        given = deals.join(
+        given = by_buyer.join(
             scores.where("purchases > 0").select(F.col("user_id").alias("buyer_id"), (F.col("score") / F.col("purchases")).alias("each")),
             "buyer_id",
         )
@@ -496,6 +500,7 @@ def rank_traders(sales: DataFrame, damping: float = 0.85, tolerance: float = 5e-
         )
         change = following.agg(F.max(F.abs(F.col("score") - F.col("last")) / F.col("score"))).first()[0]
         scores = following.drop("last")
+    by_buyer.unpersist()
     return scores.select("user_id", "score", "purchases", "sales")
 
 

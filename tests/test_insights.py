@@ -1,10 +1,12 @@
 """Jobs that match, merge and rank rows: against reference SQL, and on small rows.  All names are made up."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from quarry.plans import businesses, court, movies, stocks, tickets, votes
+from quarry.session import checkpointed
 from tests.support import assert_same, duck
 
 CASES = [
@@ -109,3 +111,24 @@ def test_ranks_match_many_plain_passes(spark):
     assert {row.user_id: row.score for row in got} == pytest.approx(plain_ranks(deals), rel=1e-3)
     assert {(row.user_id, row.purchases, row.sales) for row in got} >= {(1, 3, 1), (3, 1, 3), (8, 0, 1)}
     assert tickets.rank_traders(spark.createDataFrame([], "sale_id long, buyer_id long, seller_id long")).count() == 0
+
+
+def test_ranking_deals_out_the_sales_once(spark, monkeypatch, capsys):
+    shuffles = []
+
+    def noted(frame):
+        if "last" in frame.columns:
+            frame.explain()
+            plan = capsys.readouterr().out
+            shuffles.append(len(re.findall(r"hashpartitioning\(buyer_id#\d+L?, \d+\), ENSURE", plan)))
+        return checkpointed(frame)
+
+    monkeypatch.setattr(tickets, "checkpointed", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = spark.createDataFrame([(1, 1, 2), (2, 2, 1)], "sale_id long, buyer_id long, seller_id long")
+        assert [row.score for row in tickets.rank_traders(sales).collect()] == pytest.approx([0.5, 0.5])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert set(shuffles) == {1}  # the scores, but not the sales
