event_sales_summary: count buyers apart from the sums

Symptom: event_sales_summary shuffled 59 MB for 0.03 GB of input, about twice what it read.
Evidence: nearly every sale is its own pair of event and buyer, so the distinct count of buyers sent the count and three sums of each event through the shuffle once per sale (30 MB, more than removing the copies).
Fix: pairs of event and buyer are taken straight from two columns of the sales and travel alone; sales without copies are summed per event, and one aggregate joins both. Results are the same.
Effect: at 1 GB of input CPU 215 -> 192 s, shuffle 0.59 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 352 MB; at 6 GB of input CPU 596 -> 538 s, shuffle 3.64 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.15 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 214 -> 202 s, shuffle 0.58 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.19 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 235 -> 352 MB.

@@ -132,14 +132,21 @@ def high_grossing(events: DataFrame, sales: DataFrame, threshold: float = 50000)
 
 def event_summary(events: DataFrame, sales: DataFrame, venues: DataFrame) -> DataFrame:
     """Per event (all events, with or without sales): sales, tickets, gross,
-    commission and distinct buyers, with the venue's name and state."""
+    commission and distinct buyers, with the venue's name and state.
+
+    Counting distinct buyers needs a shuffle of its own.  It carries pairs of
+    event and buyer only: the sums are reduced per event without them.
+    """
+    # buyer_id is not read below, but rows that differ in it are no copies
     s = distinct_sales(sales, ["sale_id", "event_id", "qty_sold", "price_paid", "commission", "buyer_id"])
-    per_event = s.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("sales"),
+    sold = s.select("event_id", "qty_sold", "price_paid", "commission", F.lit(1).alias("sold"))
+    bought = sales.select("event_id", "buyer_id").distinct()
+    per_event = stack_by_name([sold, bought]).groupBy("event_id").agg(
+        F.count("sold").alias("sales"),
         F.sum("qty_sold").alias("tickets"),
         F.sum("price_paid").alias("gross"),
         F.sum("commission").alias("commission"),
-        F.count_distinct("buyer_id").alias("buyers"),
+        F.count("buyer_id").alias("buyers"),
     )
     joined = (
         events.select("event_id", "event_name", "venue_id")

@@ -5,6 +5,7 @@ an event, seller and buyer that do not exist.
 """
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -92,6 +93,34 @@ def test_report_on_small_rows(spark, folder, job):
     assert rows == EXPECTED[job]
 
 
+def test_event_summary_on_odd_rows(spark):
+    def sale(sale_id, buyer, event, qty, price):
+        return (sale_id, 1, 1, buyer, event, qty, price and Decimal(price), None, None)
+
+    sales = [
+        sale(1, 5, 1, 2, "10.00"), sale(1, 5, 1, 2, "10.00"), sale(2, 5, 1, 1, None), sale(3, 6, 1, None, "1.00"),
+        sale(4, None, 2, 1, None), sale(5, None, 2, 1, None), sale(None, 7, 3, 1, "2.00"), sale(6, 8, None, 1, "3.00"),
+    ]
+    events = [(i, 1, "Gig", "music", None) for i in (1, 2, 3, 3, 4, None)]  # event 3 is stored twice
+
+    def summary(sales):
+        frames = [spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in (
+            ("ticket_events", events), ("ticket_sales", sales), ("venues", []))]
+        return [(r.event_id, r.sales, r.tickets, float(r.gross), float(r.commission), r.buyers)
+                for r in tickets.event_summary(*frames).orderBy("event_id").collect()]
+
+    assert summary(sales) == [
+        (None, 0, 0, 0, 0, 0), (1, 3, 3, 11, 0, 2), (2, 2, 2, 0, 0, 0), (3, 1, 1, 2, 0, 1), (3, 1, 1, 2, 0, 1), (4, 0, 0, 0, 0, 0),
+    ]
+    assert {r[1:] for r in summary([])} == {(0, 0, 0, 0, 0)}
+
+
+def test_event_summary_shuffles_buyers_without_sums(spark, folder):
+    plan = tickets.event_sales_summary(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    per_buyer = [found for keys, found in re.findall(r"HashAggregate\(keys=\[(.*?)\], functions=\[(.*?)\]", plan) if "buyer_id" in keys]
+    assert per_buyer and not any(per_buyer)
+
+
 def test_load_splits_sales_into_clean_and_rejected(spark, folder):
     checked = tickets.checked_sales(*[spark.read.parquet(f"{folder}/{n}.parquet") for n in ("ticket_sales", "ticket_events", "venues", "ticket_users")])
     database = new_database(spark, "split_sales")
