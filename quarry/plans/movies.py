@@ -133,26 +133,24 @@ def genre_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     ``genres`` splits on ``|``; each rating counts once for each genre of its
     movie.  Genres whose movies have no ratings keep a row with zero
     ratings and a null mean.
+
+    Ratings are summed per movie before they meet the genres.  Counting
+    distinct raters needs shuffles of its own, which carry no sums; a copy of
+    a rating adds no rater, so copies can stay in there.
     """
     movie_genres = movies.select("movieId", F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre"))
-    per_genre_movies = movie_genres.groupBy("genre").agg(F.count(F.lit(1)).alias("movies"))
-    rated = (
-        known_ratings(ratings)
-        .select("userId", "movieId", "rating")
-        .join(movie_genres, "movieId", "inner")
-        .groupBy("genre")
-        .agg(
-            F.count(F.lit(1)).alias("ratings"),
-            F.avg("rating").alias("rating_mean"),
-            F.count_distinct("userId").alias("raters"),
-        )
-    )
-    return per_genre_movies.join(rated, "genre", "left").select(
-        "genre",
-        "movies",
-        F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings"),
-        "rating_mean",
-        F.coalesce("raters", F.lit(0)).cast("bigint").alias("raters"),
+    per_movie = known_ratings(ratings).groupBy("movieId").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    rated = ratings.where(nan_to_null("rating").isNotNull()).select("userId", "movieId")
+    parts = [
+        movie_genres.select("genre", F.lit(1).alias("listed")),
+        per_movie.join(movie_genres, "movieId").select("genre", "n", "total"),
+        rated.join(movie_genres, "movieId").select("genre", "userId").distinct(),
+    ]
+    return stack_by_name(parts).groupBy("genre").agg(
+        F.count("listed").alias("movies"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("ratings"),
+        (F.sum("total") / F.sum("n")).alias("rating_mean"),
+        F.count("userId").alias("raters"),
     )
 
 

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import equal_width_bins
 from quarry.plans import movies
-from quarry.sources.tables import read_table
+from quarry.sources.tables import SCHEMAS, read_table
 from tests.support import assert_same, duck
 
 CASES = [
@@ -53,6 +54,34 @@ def test_nan_is_missing_in_stats(spark):
     assert (r.rating_count, r.rating_mean, r.rating_std) == (1, 1.0, None)
 
 
+def test_genre_summary_on_odd_rows(spark):
+    nan = float("nan")
+    listed = [
+        (1, "A", "Drama|War|Drama"), (2, "B", "War"), (3, "C", "Noir"), (4, "D", None), (None, "E", "Drama"),
+        (5, "F", "Short"), (5, "F", "Short"),  # a movie stored twice counts twice
+    ]
+    ratings = [
+        (7, 1, 4.0, 10), (7, 1, 4.0, 10), (7, 1, 4.0, 11), (8, 1, 1.0, 10), (7, 2, 2.0, 10), (None, 2, 5.0, 10),
+        (9, 1, nan, 10), (9, 2, None, 10), (7, 3, nan, 10), (7, 4, 3.0, 10), (7, 5, 3.0, 10), (7, 6, 3.0, 10), (7, None, 3.0, 10),
+    ]
+
+    def summary(listed, ratings):
+        frames = spark.createDataFrame(listed, SCHEMAS["movies"]), spark.createDataFrame(ratings, SCHEMAS["ratings"])
+        return [tuple(r) for r in movies.genre_summary(*frames).orderBy("genre").collect()]
+
+    assert summary(listed, ratings) == [
+        ("Drama", 2, 3, 3.0, 2), ("Noir", 1, 0, None, 0), ("Short", 2, 2, 3.0, 1), ("War", 2, 5, 3.2, 2),
+    ]
+    assert summary(listed[:1], []) == [("Drama", 1, 0, None, 0), ("War", 1, 0, None, 0)]
+    assert summary([], ratings) == []
+
+
+def test_genre_summary_shuffles_raters_without_sums(spark, sf001):
+    plan = movies.genre_rating_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    per_rater = [found for keys, found in re.findall(r"HashAggregate\(keys=\[(.*?)\], functions=\[(.*?)\]", plan) if "userId" in keys]
+    assert per_rater and not any(per_rater)
+
+
 def test_epoch_zero_is_midnight_whatever_the_zone(spark):
     df = spark.createDataFrame([(1, 1, 1.0, 0)], "userId long, movieId long, rating double, timestamp long")
     r = movies.review_time_range(df).collect()[0]
